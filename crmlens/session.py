@@ -32,9 +32,12 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write intermediate and output tables below it so that a lost
     executor never takes data with it. It must be set on the session.
     """
-    directory = spark.sparkContext.getCheckpointDir()
+    directory = spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
+        try:
+            directory = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            directory = None
     if not directory:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
     return directory.rstrip("/")
