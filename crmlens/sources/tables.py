@@ -7,7 +7,6 @@ through unchanged after them.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,8 +147,3 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme for local-only helpers."""
-    return path[len("file:") :] if path.startswith("file:") else os.fspath(path)

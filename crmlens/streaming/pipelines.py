@@ -1,0 +1,103 @@
+"""Start the streaming jobs over a folder where raw fact files arrive.
+
+The customer master (or the raw customer table) is built or read once,
+written to the output folder and read back before the stream starts, so
+every micro-batch joins the same static snapshot.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from crmlens.config import DEFAULT_CONFIG, CrmConfig
+from crmlens.operators.customers import customer_360, survivors
+from crmlens.sources.tables import read_table, write_table
+from crmlens.streaming import jobs
+
+
+def static_master(spark: SparkSession, raw_dir: str, out_dir: str, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Build customer_360 from raw_customers once, write it and read it back."""
+    path = f"{out_dir}/customer_360"
+    write_table(customer_360(read_table(spark, raw_dir, "raw_customers"), config), path)
+    return spark.read.parquet(path)
+
+
+def start_clean_interactions(
+    spark: SparkSession, source_dir: str, raw_dir: str, out_dir: str, available_now: bool = True,
+    files_per_trigger: int | None = None, config: CrmConfig = DEFAULT_CONFIG,
+) -> StreamingQuery:
+    ids = survivors(static_master(spark, raw_dir, out_dir, config))
+    arrivals = jobs.read_arrivals(spark, source_dir, "raw_interactions", files_per_trigger)
+    return jobs.append_stream(
+        jobs.clean_interactions_stream(arrivals, ids),
+        f"{out_dir}/clean_interactions",
+        f"{out_dir}/_checkpoints/clean_interactions",
+        available_now,
+    )
+
+
+def start_clean_transactions(
+    spark: SparkSession, source_dir: str, raw_dir: str, out_dir: str, available_now: bool = True,
+    files_per_trigger: int | None = None, config: CrmConfig = DEFAULT_CONFIG,
+) -> StreamingQuery:
+    ids = survivors(static_master(spark, raw_dir, out_dir, config))
+    arrivals = jobs.read_arrivals(spark, source_dir, "raw_transactions", files_per_trigger)
+    return jobs.append_stream(
+        jobs.clean_transactions_stream(arrivals, ids, config),
+        f"{out_dir}/clean_transactions",
+        f"{out_dir}/_checkpoints/clean_transactions",
+        available_now,
+    )
+
+
+def start_test_drive_followups(
+    spark: SparkSession, source_dir: str, raw_dir: str, out_dir: str, available_now: bool = True,
+    files_per_trigger: int | None = None, config: CrmConfig = DEFAULT_CONFIG,
+) -> StreamingQuery:
+    c360 = static_master(spark, raw_dir, out_dir, config)
+    arrivals = jobs.read_arrivals(spark, source_dir, "raw_transactions", files_per_trigger)
+    return jobs.append_stream(
+        jobs.test_drive_followups_stream(arrivals, c360, config),
+        f"{out_dir}/test_drive_followups",
+        f"{out_dir}/_checkpoints/test_drive_followups",
+        available_now,
+    )
+
+
+def start_shadow_profiles(
+    spark: SparkSession, source_dir: str, raw_dir: str, out_dir: str, available_now: bool = True,
+    files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    customers_path = f"{out_dir}/raw_customers"
+    write_table(read_table(spark, raw_dir, "raw_customers"), customers_path)
+    customers = spark.read.parquet(customers_path)
+    arrivals = jobs.read_arrivals(spark, source_dir, "raw_interactions", files_per_trigger)
+    return jobs.start_shadow_profiles(
+        jobs.shadow_profile_updates(arrivals, customers),
+        f"{out_dir}/shadow_profile_changes",
+        f"{out_dir}/_checkpoints/shadow_profiles",
+        available_now,
+    )
+
+
+def shadow_profiles_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    return jobs.latest_profiles(spark, f"{out_dir}/shadow_profile_changes")
+
+
+def start_campaign_response(
+    spark: SparkSession, source_dir: str, raw_dir: str, out_dir: str, available_now: bool = True,
+    files_per_trigger: int | None = None, config: CrmConfig = DEFAULT_CONFIG,
+) -> StreamingQuery:
+    ids = survivors(static_master(spark, raw_dir, out_dir, config))
+    campaigns_path = f"{out_dir}/raw_campaigns"
+    write_table(read_table(spark, raw_dir, "raw_campaigns"), campaigns_path)
+    campaigns = spark.read.parquet(campaigns_path)
+    arrivals = jobs.read_arrivals(spark, source_dir, "raw_interactions", files_per_trigger)
+    return jobs.start_campaign_response(
+        jobs.campaign_count_updates(arrivals, ids, campaigns, config),
+        campaigns,
+        f"{out_dir}/campaign_channel_response",
+        f"{out_dir}/_checkpoints/campaign_response",
+        available_now,
+    )
