@@ -85,11 +85,28 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def approx_column_profile(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """column_profile with HyperLogLog++ distinct estimates (relative std. dev. `rsd`).
+def _sketch_input(df: DataFrame, col: str):
+    """A column value the HLL sketch accepts (integers, strings) with equality kept.
 
-    No shuffle of values: each task keeps a fixed-size sketch per column, so
-    the cost stays flat however many distinct values a column has.
+    Other types go through their text form; -0.0 is folded into 0.0 first,
+    as distinct counting treats them as one value.
+    """
+    dtype = dict(df.dtypes)[col]
+    c = F.col(col)
+    if dtype in ("bigint", "int", "string"):
+        return c
+    if dtype in ("double", "float"):
+        return F.when(c == 0, F.lit(0.0)).otherwise(c).cast("string")
+    return c.cast("string")
+
+
+def approx_column_profile(tables: dict[str, DataFrame], lg_config_k: int = 14) -> DataFrame:
+    """column_profile with HyperLogLog distinct estimates.
+
+    Each task keeps one fixed-size sketch per column (2^lg_config_k
+    buckets, about 0.8% relative error at 14) and sketches are merged after
+    the scan, so no value is shuffled and the cost stays flat however many
+    distinct values a column holds.
     """
     out = None
     for name, df in tables.items():
@@ -97,7 +114,10 @@ def approx_column_profile(tables: dict[str, DataFrame], rsd: float = 0.01) -> Da
         stats = df.agg(
             F.count(F.lit(1)).alias("row_count"),
             *[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"_null_{i}") for i, c in enumerate(cols)],
-            *[F.approx_count_distinct(F.col(c), rsd).alias(f"_dist_{i}") for i, c in enumerate(cols)],
+            *[
+                F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, c), lg_config_k)).alias(f"_dist_{i}")
+                for i, c in enumerate(cols)
+            ],
         )
         prof = _unpivot_stats(stats, name, cols, "approx_distinct_count")
         out = prof if out is None else out.unionByName(prof)
