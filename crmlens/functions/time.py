@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
-_EPOCH = dt.datetime(1970, 1, 1)
 
 
 def _col(c: Column | str) -> Column:
@@ -26,8 +25,21 @@ def ntz_literal(value: dt.datetime) -> Column:
 
 
 def epoch_micros(col: Column | str) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a timestamp_ntz, zone-free."""
-    return F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH), _col(col))
+    """Microseconds since 1970-01-01 00:00 of a timestamp_ntz, zone-free.
+
+    Built from the calendar date and the wall-clock parts, which Spark reads
+    from a timestamp_ntz without any zone; timestampdiff or unix_micros
+    would first convert it to a zoned timestamp in the session zone.
+    """
+    t = _col(col)
+    day = F.unix_date(t.cast("date")).cast("long")
+    seconds = F.extract(F.lit("SECOND"), t)
+    return (
+        day * F.lit(MICROS_PER_DAY)
+        + F.hour(t).cast("long") * F.lit(3_600_000_000)
+        + F.minute(t).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
 
 
 def floor_days(micros: Column) -> Column:
@@ -47,7 +59,7 @@ def days_between(start: Column | str, end: Column | str) -> Column:
     Whole elapsed days, not calendar midnights: an event six hours after the
     reference instant gives -1, and two visits 23 hours apart give 0.
     """
-    return floor_days(F.timestamp_diff("MICROSECOND", _col(start), _col(end)))
+    return floor_days(epoch_micros(end) - epoch_micros(start))
 
 
 def as_event_time(col: Column | str) -> Column:

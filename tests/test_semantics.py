@@ -90,10 +90,12 @@ def test_days_floor_and_zone_independence(spark):
             got = [r.d for r in df.select(days_between("t", as_of).alias("d")).collect()]
             assert got == [-1, 180, 0, None], zone
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        gap = spark.sql(
-            "SELECT TIMESTAMP_NTZ'2024-03-10 01:30:00' AS a, TIMESTAMP_NTZ'2024-03-11 01:29:59' AS b"
-        ).select(days_between("a", "b").alias("d")).first().d
-        assert gap == 0
+        # 02:30 on 2024-03-10 does not exist in that zone; the day count must not shift it.
+        pairs = spark.createDataFrame(
+            [(T(2024, 3, 10, 2, 30), T(2024, 3, 11, 2, 30)), (T(2024, 11, 3, 0, 30), T(2024, 11, 3, 23, 45))],
+            "a timestamp_ntz, b timestamp_ntz",
+        )
+        assert [r.d for r in pairs.select(days_between("a", "b").alias("d")).collect()] == [1, 0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
 
