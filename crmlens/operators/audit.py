@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from crmlens.config import DEFAULT_CONFIG, CrmConfig
 from crmlens.functions import ntz_literal
 from crmlens.operators.facts import count_orphans
+from crmlens.operators.joins import keep_keys
 from crmlens.operators.reports import (
     interaction_channel_rates,
     service_after_first_purchase,
@@ -88,7 +89,7 @@ def converted_customer_count(
     """
     converted = service_after_first_purchase(transactions, config)
     if customer_ids is not None:
-        converted = converted.join(customer_ids.select(KEY), KEY, "left_semi")
+        converted = keep_keys(converted, customer_ids)
     return converted.agg(F.count_distinct(KEY).alias("converted_customers"))
 
 
@@ -102,7 +103,7 @@ def inactive_customer_count(
         .agg(F.max("interaction_date").alias("_latest"))
     )
     if customer_ids is not None:
-        latest = latest.join(customer_ids.select(KEY), KEY, "left_semi")
+        latest = keep_keys(latest, customer_ids)
     return latest.agg(
         F.count(F.when(F.col("_latest") < ntz_literal(config.inactive_cutoff), F.lit(1))).alias(
             "inactive_customers"

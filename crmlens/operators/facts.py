@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmlens.config import DEFAULT_CONFIG, CrmConfig
-from crmlens.operators.joins import HOT_KEY_ROWS, skew_safe_join
+from crmlens.operators.joins import HOT_KEY_ROWS, drop_keys, skew_safe_join
 
 KEY = "customer_id"
 
@@ -87,7 +87,7 @@ def count_orphans(facts: DataFrame, customers: DataFrame, key: str = KEY) -> Dat
     anti join, however skewed the facts are.
     """
     per_key = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    missing = per_key.join(customers.select(key).distinct(), key, "left_anti")
+    missing = drop_keys(per_key, customers, key)
     return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("orphans"))
 
 

@@ -82,3 +82,24 @@ def lookup_join(
     if fits_in(lookup, max_broadcast_rows):
         return facts.join(F.broadcast(lookup), key, how)
     return skew_safe_join(facts, lookup, key, how, min_rows=min_rows)
+
+
+def keep_keys(per_key: DataFrame, ids: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Rows of a per-key result (one row per key) whose key is in `ids`.
+
+    An inner join with the distinct ids, not a semi join: Catalyst pushes a
+    semi join below the aggregate that built `per_key`, which would match
+    every raw fact row (and a hot key's rows in one task) instead of one
+    row per key.
+    """
+    return per_key.join(ids.select(key).distinct(), key, "inner")
+
+
+def drop_keys(per_key: DataFrame, ids: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Rows of a per-key result whose key is NULL or not in `ids`.
+
+    A left join and a NULL test rather than an anti join, for the same
+    reason as keep_keys: the anti join would be pushed below the aggregate.
+    """
+    flagged = ids.select(key).distinct().withColumn("_in_ids", F.lit(True))
+    return per_key.join(flagged, key, "left").where(F.col("_in_ids").isNull()).drop("_in_ids")

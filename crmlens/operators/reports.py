@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crmlens.config import DEFAULT_CONFIG, CrmConfig
 from crmlens.functions import days_between, ntz_literal
-from crmlens.operators.joins import HOT_KEY_ROWS, MAX_BROADCAST_ROWS, lookup_join, skew_safe_join
+from crmlens.operators.joins import HOT_KEY_ROWS, MAX_BROADCAST_ROWS, drop_keys, keep_keys, lookup_join, skew_safe_join
 
 KEY = "customer_id"
 
@@ -83,7 +83,7 @@ def campaign_attribution(
         lookup_join(linked, periods, "campaign_id", "inner", max_broadcast_rows, hot_key_rows)
     ).select("campaign_id", "campaign_channel", "interaction_id", "interaction_date", "outcome")
     matched = pairs.select("campaign_id").distinct()
-    idle = periods.join(matched, "campaign_id", "left_anti").select(
+    idle = drop_keys(periods, matched, "campaign_id").select(
         "campaign_id",
         "campaign_channel",
         F.lit(None).cast("long").alias("interaction_id"),
@@ -118,7 +118,7 @@ def campaign_interaction_counts(
     if customer_ids is None:
         return pairs.groupBy("campaign_id").agg(*measures)
     per_customer = pairs.groupBy("campaign_id", KEY).agg(*measures)
-    kept = per_customer.join(customer_ids.select(KEY), KEY, "left_semi")
+    kept = keep_keys(per_customer, customer_ids)
     return kept.groupBy("campaign_id").agg(
         F.sum("linked").cast("long").alias("linked"), F.sum("positive").cast("long").alias("positive")
     )
@@ -230,7 +230,7 @@ def interaction_channel_rates(
     else:
         per_customer = kept.groupBy("channel", KEY).agg(*measures)
         counts = (
-            per_customer.join(customer_ids.select(KEY), KEY, "left_semi")
+            keep_keys(per_customer, customer_ids)
             .groupBy("channel")
             .agg(F.sum("_n").alias("_n"), F.sum("_pos").alias("_pos"))
         )
@@ -258,7 +258,7 @@ def top_spender_in_state(
     )
     in_state = c360.where(F.col("state") == config.audit_state).select(KEY)
     return (
-        sums.join(in_state, KEY, "left_semi")
+        keep_keys(sums, in_state)
         .orderBy(F.desc("total_purchase_amount"), F.asc(KEY))
         .limit(1)
     )

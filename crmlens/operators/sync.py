@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crmlens.config import DEFAULT_CONFIG, CrmConfig
 from crmlens.operators.customers import customer_360, normalize_contacts
+from crmlens.operators.joins import drop_keys, keep_keys
 
 KEY = "customer_id"
 CUSTOMER_FIELDS = ("email", "phone", "created_at", "birth_date", "state", "segment")
@@ -33,7 +34,7 @@ def customer_sync_upsert(customers: DataFrame, sync: DataFrame) -> DataFrame:
     """
     cols = [c for c in customers.columns if c != KEY]
     synced = latest_sync_records(sync).select(KEY, *cols, F.col("synced_at").alias("last_synced_at"))
-    unsynced = customers.join(synced.select(KEY), KEY, "left_anti").select(
+    unsynced = drop_keys(customers, synced, KEY).select(
         KEY, *cols, F.lit(None).cast("timestamp_ntz").alias("last_synced_at")
     )
     return synced.unionByName(unsynced)
@@ -64,7 +65,7 @@ def shadow_profiles(interactions: DataFrame, customers: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("interaction_count"),
         )
     )
-    unknown = per_id.join(customers.select(KEY), KEY, "left_anti")
+    unknown = drop_keys(per_id, customers, KEY)
     return unknown.select(KEY, "first_seen", "interaction_count", F.lit(True).alias("is_shadow"))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crmlens.operators import features as feat
+from crmlens.operators.joins import keep_keys
 from crmlens.plans import sqlparts as sp
 from crmlens.plans.inputs import RawInputs, raw_inputs
 
@@ -17,7 +18,7 @@ KEY = "customer_id"
 
 
 def _for_survivors(raw: RawInputs, per_customer: DataFrame) -> DataFrame:
-    return per_customer.join(raw.survivor_ids, KEY, "left_semi")
+    return keep_keys(per_customer, raw.survivor_ids)
 
 
 def churn_features(spark: SparkSession, raw_dir: str) -> DataFrame:

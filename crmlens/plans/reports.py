@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crmlens.operators import reports as rep
+from crmlens.operators.joins import keep_keys
 from crmlens.plans import sqlparts as sp
 from crmlens.plans.inputs import raw_inputs
 
@@ -17,13 +18,13 @@ KEY = "customer_id"
 
 def first_purchase(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = raw_inputs(spark, raw_dir)
-    return rep.first_purchase(raw.transactions, raw.config).join(raw.survivor_ids, KEY, "left_semi")
+    return keep_keys(rep.first_purchase(raw.transactions, raw.config), raw.survivor_ids)
 
 
 def service_after_first_purchase(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = raw_inputs(spark, raw_dir)
     converted = rep.service_after_first_purchase(raw.transactions, raw.config)
-    return converted.join(raw.survivor_ids, KEY, "left_semi")
+    return keep_keys(converted, raw.survivor_ids)
 
 
 def campaign_attribution(spark: SparkSession, raw_dir: str) -> DataFrame:
