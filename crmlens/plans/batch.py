@@ -9,6 +9,7 @@ overwrite: a rerun after a stop replaces each output.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,17 +70,24 @@ def refresh_refined_layer(
     for name in OPTIONAL_RAW_TABLES:
         if name not in tables:
             log.warning("optional table %s is missing", name)
-    _report_quality(spark, tables, out_dir)
-
-    c360 = _write_and_read(spark, customer_360(tables["raw_customers"], config), f"{out_dir}/customer_360")
-    ids = survivors(c360)
-    ci = _write_and_read(
-        spark, clean_interactions(tables["raw_interactions"], ids), f"{out_dir}/clean_interactions"
-    )
-    ct = _write_and_read(
-        spark, clean_transactions(tables["raw_transactions"], ids, config), f"{out_dir}/clean_transactions"
-    )
-    features = _write_and_read(spark, churn_features(ids, ci, ct, config), f"{out_dir}/churn_features")
+    # Independent writes are submitted together so their stages share the
+    # cluster; each is still a separate, restartable job.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        quality = pool.submit(_report_quality, spark, tables, out_dir)
+        c360 = _write_and_read(spark, customer_360(tables["raw_customers"], config), f"{out_dir}/customer_360")
+        ids = survivors(c360)
+        ci_job = pool.submit(
+            _write_and_read,
+            spark,
+            clean_interactions(tables["raw_interactions"], ids),
+            f"{out_dir}/clean_interactions",
+        )
+        ct = _write_and_read(
+            spark, clean_transactions(tables["raw_transactions"], ids, config), f"{out_dir}/clean_transactions"
+        )
+        ci = ci_job.result()
+        features = _write_and_read(spark, churn_features(ids, ci, ct, config), f"{out_dir}/churn_features")
+        quality.result()
     return {"customer_360": c360, "clean_interactions": ci, "clean_transactions": ct, "churn_features": features}
 
 
@@ -113,10 +121,12 @@ def run_reports(
         "inactive_customers": rep.inactive_customers(c360, ci, config),
         "top_customers_per_state": rep.top_customers_per_state(c360, ct, config),
     }
+    paths = {name: f"{out_dir}/{name}" for name in REPORTS}
+    with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
+        written = dict(zip(REPORTS, pool.map(lambda n: _write_and_read(spark, results[n], paths[n]), REPORTS)))
     counts = None
     for name in REPORTS:
-        written = _write_and_read(spark, results[name], f"{out_dir}/{name}")
-        row = written.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
+        row = written[name].agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
             F.lit(name).alias("report_name"), "row_count"
         )
         counts = row if counts is None else counts.unionByName(row)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crmlens.config import DEFAULT_CONFIG, CrmConfig
 from crmlens.functions import as_event_time
 from crmlens.operators.facts import flag_zero_purchases, null_negative_durations
-from crmlens.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
+from crmlens.operators.joins import MAX_BROADCAST_ROWS, fits_in
 from crmlens.operators.reports import _campaign_periods, _in_period, channel_response_from_counts
 from crmlens.sources.tables import RAW_SCHEMAS, write_table
 
@@ -28,9 +29,22 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+def prepared_static(df: DataFrame, key: str, max_broadcast_rows: int) -> DataFrame:
+    """A static table joined in every micro-batch, prepared once.
+
+    Broadcast when it provably holds at most `max_broadcast_rows` rows.
+    Otherwise it is hash-partitioned on the key and persisted, so each
+    micro-batch shuffles only its own new rows to meet it rather than
+    shuffling the whole static table again.
+    """
+    if fits_in(df, max_broadcast_rows):
+        return F.broadcast(df)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, key).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _static_ids(ids: DataFrame, max_broadcast_rows: int) -> DataFrame:
-    # Joined again in every micro-batch: broadcast when provably small.
-    return bounded_broadcast(ids.select(KEY).distinct(), max_broadcast_rows)
+    return prepared_static(ids.select(KEY).distinct(), KEY, max_broadcast_rows)
 
 
 def clean_interactions_stream(
@@ -80,7 +94,7 @@ def test_drive_followups_stream(
     once = stamped.where(
         (F.col("transaction_type") == config.test_drive_type) & F.col("transaction_date").isNotNull()
     ).dropDuplicatesWithinWatermark(["transaction_id"])
-    emails = bounded_broadcast(c360.select(KEY, "email"), max_broadcast_rows)
+    emails = prepared_static(c360.select(KEY, "email"), KEY, max_broadcast_rows)
     due = F.col("transaction_date") + F.make_dt_interval(F.lit(0), F.lit(config.followup_delay_hours))
     return once.join(emails, KEY, "left").select(
         "transaction_id",
@@ -151,7 +165,7 @@ def campaign_count_updates(
 ) -> DataFrame:
     """Running in-period interaction counts per campaign over cleaned arrivals."""
     cleaned = clean_interactions_stream(arrivals, survivor_ids, max_broadcast_rows)
-    periods = bounded_broadcast(_campaign_periods(campaigns), max_broadcast_rows)
+    periods = prepared_static(_campaign_periods(campaigns), "campaign_id", max_broadcast_rows)
     pairs = _in_period(cleaned.where(F.col("campaign_id").isNotNull()).join(periods, "campaign_id", "inner"))
     return pairs.groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("linked"),
