@@ -111,6 +111,19 @@ def inactive_customer_count(
     )
 
 
+class AuditFailed(AssertionError):
+    """Raised by assert_audit when one or more checks did not pass."""
+
+
+def assert_audit(report: DataFrame) -> list:
+    """Collect an audit report (a handful of rows) and raise if any check failed."""
+    rows = report.collect()
+    failed = [r.check_name for r in rows if r.passed is False]
+    if failed:
+        raise AuditFailed(f"audit checks failed: {', '.join(failed)}")
+    return rows
+
+
 def _as_text_row(name: str, observed: Column, expected: Column, passed: Column) -> list[Column]:
     return [
         F.lit(name).alias("check_name"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crmlens.config import DEFAULT_CONFIG, CrmConfig
 from crmlens.functions import normalize_email_col, normalize_phone_col
+from crmlens.operators.joins import HOT_KEY_ROWS, skew_safe_join
 
 KEY = "customer_id"
 
@@ -65,11 +66,33 @@ def customer_360(customers: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> Da
     more, survivor included. Extra input columns are carried through.
     """
     cleaned = normalize_contacts(customers, config)
+    unmerged = None
+    if config.keep_null_emails:
+        unmerged = cleaned.where(F.col("email").isNull()).withColumn("is_duplicate_email", F.lit(False))
+        cleaned = cleaned.where(F.col("email").isNotNull())
     picked = _pick_survivors(cleaned)
     out_cols = [
         F.col("email") if c == "email" else F.col(f"_survivor.{c}").alias(c) for c in customers.columns
     ]
-    return picked.select(*out_cols, (F.col("_members") > 1).alias("is_duplicate_email"))
+    merged = picked.select(*out_cols, (F.col("_members") > 1).alias("is_duplicate_email"))
+    return merged if unmerged is None else merged.unionByName(unmerged)
+
+
+def email_group_key_of(email: Column) -> Column:
+    """A never-NULL key of an email group in which NULL is one value of its own."""
+    return F.coalesce(F.concat(F.lit("v:"), email), F.lit("n:"))
+
+
+def flag_duplicate_emails(customers: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Every raw customer with is_duplicate_email: its normalised email is shared.
+
+    Group sizes are counted in a partial aggregate and joined back on a
+    NULL-safe group key; the largest groups (a placeholder address, the
+    NULL group) are joined through a broadcast, not sent to one task.
+    """
+    keyed = customers.withColumn("_group", email_group_key_of(normalize_email_col("email")))
+    sizes = keyed.groupBy("_group").agg((F.count(F.lit(1)) > 1).alias("is_duplicate_email"))
+    return skew_safe_join(keyed, sizes, "_group", "inner", min_rows=hot_key_rows).drop("_group")
 
 
 def survivors(c360: DataFrame) -> DataFrame:

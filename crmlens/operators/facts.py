@@ -31,6 +31,36 @@ def find_orphans(
     return skew_safe_join(facts, ids, key, "left_anti", min_rows=hot_key_rows)
 
 
+def select_transactions(
+    transactions: DataFrame, transaction_type: str, positive_only: bool = False
+) -> DataFrame:
+    """Transactions of one exact type; with positive_only, only amounts > 0 (revenue rows)."""
+    cond = F.col("transaction_type") == transaction_type
+    if positive_only:
+        cond = cond & (F.col("amount") > 0)
+    return transactions.where(cond)
+
+
+def select_interactions(
+    interactions: DataFrame, since=None, linked_only: bool = False, outcome: str | None = None
+) -> DataFrame:
+    """Interactions at or after `since` (a timestamp_ntz column or literal), linked to a
+    campaign, and/or with an exact outcome; each condition applies only when given."""
+    cond = F.lit(True)
+    if since is not None:
+        cond = cond & (F.col("interaction_date") >= since)
+    if linked_only:
+        cond = cond & F.col("campaign_id").isNotNull()
+    if outcome is not None:
+        cond = cond & (F.col("outcome") == outcome)
+    return interactions.where(cond)
+
+
+def with_customer_attributes(facts: DataFrame, c360: DataFrame, columns: list[str]) -> DataFrame:
+    """Facts of master customers with the given master columns (an inner join)."""
+    return facts.join(c360.select(KEY, *columns), KEY, "inner")
+
+
 def null_negative_durations(interactions: DataFrame, col: str = "duration_seconds") -> DataFrame:
     """Negative durations become NULL; zero and NULL stay; the row is kept."""
     return interactions.withColumn(col, F.when(F.col(col) >= 0, F.col(col)))

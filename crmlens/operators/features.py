@@ -125,8 +125,11 @@ def _avg_service_gap(services: Column, day_sum: Column) -> Column:
     return F.when(services >= 2, day_sum.cast("double") / (services - 1).cast("double"))
 
 
-def _response_rate(linked: Column, positive: Column) -> Column:
-    return F.when(positive > 0, positive.cast("double") / linked.cast("double"))
+def _response_rate(linked: Column, positive: Column, zero_without_positive: bool = False) -> Column:
+    rate = positive.cast("double") / linked.cast("double")
+    if zero_without_positive:
+        return F.when(linked > 0, rate)
+    return F.when(positive > 0, rate)
 
 
 def features_from_aggregates(
@@ -148,7 +151,9 @@ def features_from_aggregates(
         F.coalesce(F.col("purchase_count"), F.lit(0)).cast("long").alias("purchase_count"),
         days_between("last_purchase_date", as_of).alias("days_since_last_purchase"),
         F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(28,2)").alias("total_revenue"),
-        _response_rate(F.col("linked"), F.col("linked_positive")).alias("campaign_response_rate"),
+        _response_rate(F.col("linked"), F.col("linked_positive"), config.zero_rate_without_positive).alias(
+            "campaign_response_rate"
+        ),
         F.when(F.col("test_drives") > 0, 1).otherwise(0).cast("int").alias("has_test_drive"),
         _avg_service_gap(F.col("services"), F.col("service_day_sum")).alias("avg_days_between_services"),
         *extra,
@@ -198,7 +203,8 @@ def campaign_response_rate(interactions: DataFrame, config: CrmConfig = DEFAULT_
         F.count(F.lit(1)).alias("_linked"),
         _count_if(F.col("outcome") == config.positive_outcome).alias("_pos"),
     )
-    return agg.select(KEY, _response_rate(F.col("_linked"), F.col("_pos")).alias("campaign_response_rate"))
+    rate = _response_rate(F.col("_linked"), F.col("_pos"), config.zero_rate_without_positive)
+    return agg.select(KEY, rate.alias("campaign_response_rate"))
 
 
 def _typed(transactions: DataFrame, ttype: str) -> DataFrame:

@@ -26,6 +26,25 @@ def first_purchase(transactions: DataFrame, config: CrmConfig = DEFAULT_CONFIG)
     return purchases.groupBy(KEY).agg(F.min("transaction_date").alias("first_purchase_date"))
 
 
+def events_after_anchor(
+    anchors: DataFrame,
+    events: DataFrame,
+    days: int,
+    anchor_col: str,
+    time_col: str,
+    key: str = KEY,
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Events of each key with anchor < time <= anchor + `days` days.
+
+    `anchors` holds one row per key. An equi-join on the key with the range
+    as a residual condition (never a nested loop), skew-safe on the key.
+    """
+    t, a = F.col(time_col), F.col(anchor_col)
+    pairs = skew_safe_join(events, anchors, key, "inner", min_rows=hot_key_rows)
+    return pairs.where((t > a) & (t <= a + F.make_dt_interval(F.lit(days))))
+
+
 def service_after_first_purchase(
     transactions: DataFrame, config: CrmConfig = DEFAULT_CONFIG, hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
@@ -40,14 +59,11 @@ def service_after_first_purchase(
     services = transactions.where(
         (F.col("transaction_type") == config.service_type) & F.col("transaction_date").isNotNull()
     ).select(KEY, "transaction_date")
-    t = F.col("transaction_date")
-    fp = F.col("first_purchase_date")
-    window_end = fp + F.make_dt_interval(F.lit(config.service_days))
-    pairs = skew_safe_join(services, anchors, KEY, "inner", min_rows=hot_key_rows)
-    return (
-        pairs.where((t > fp) & (t <= window_end))
-        .groupBy(KEY, "first_purchase_date")
-        .agg(F.min(t).alias("first_service_after_purchase_date"))
+    pairs = events_after_anchor(
+        anchors, services, config.service_days, "first_purchase_date", "transaction_date", KEY, hot_key_rows
+    )
+    return pairs.groupBy(KEY, "first_purchase_date").agg(
+        F.min("transaction_date").alias("first_service_after_purchase_date")
     )
 
 

@@ -23,7 +23,8 @@ from crmlens.operators.features import churn_features
 from crmlens.operators.profile import quality_report
 from crmlens.plans import sqlparts as sp
 from crmlens.session import job_dir
-from crmlens.sources.tables import OPTIONAL_RAW_TABLES, load_raw_tables, read_table, write_table
+from crmlens.sources.csv import read_csv_table, write_csv_table
+from crmlens.sources.tables import OPTIONAL_RAW_TABLES, REFINED_SCHEMAS, load_raw_tables, read_table, write_table
 
 log = logging.getLogger("crmlens.batch")
 
@@ -36,7 +37,11 @@ REPORTS = (
 )
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def _write_and_read(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write a table and read it back; refined tables may also be CSV exports."""
+    if fmt == "csv":
+        write_csv_table(df, path)
+        return read_csv_table(spark, path, REFINED_SCHEMAS[path.rstrip("/").rsplit("/", 1)[-1]])
     write_table(df, path)
     return spark.read.parquet(path)
 
@@ -59,12 +64,13 @@ def _report_quality(spark: SparkSession, tables: dict[str, DataFrame], out_dir:
 
 
 def refresh_refined_layer(
-    spark: SparkSession, raw_dir: str, out_dir: str, config: CrmConfig = DEFAULT_CONFIG
+    spark: SparkSession, raw_dir: str, out_dir: str, config: CrmConfig = DEFAULT_CONFIG, fmt: str = "parquet"
 ) -> dict[str, DataFrame]:
     """Load, profile, clean and build features; write the four refined tables.
 
     Fails at once when a required raw table is missing; a missing campaign
-    table is only reported. Returns the written tables, read back.
+    table is only reported. `fmt` is parquet or csv (headed exports).
+    Returns the written tables, read back.
     """
     tables = load_raw_tables(spark, raw_dir)
     for name in OPTIONAL_RAW_TABLES:
@@ -74,19 +80,22 @@ def refresh_refined_layer(
     # cluster; each is still a separate, restartable job.
     with ThreadPoolExecutor(max_workers=2) as pool:
         quality = pool.submit(_report_quality, spark, tables, out_dir)
-        c360 = _write_and_read(spark, customer_360(tables["raw_customers"], config), f"{out_dir}/customer_360")
+        c360 = _write_and_read(
+            spark, customer_360(tables["raw_customers"], config), f"{out_dir}/customer_360", fmt
+        )
         ids = survivors(c360)
         ci_job = pool.submit(
             _write_and_read,
             spark,
             clean_interactions(tables["raw_interactions"], ids),
             f"{out_dir}/clean_interactions",
+            fmt,
         )
         ct = _write_and_read(
-            spark, clean_transactions(tables["raw_transactions"], ids, config), f"{out_dir}/clean_transactions"
+            spark, clean_transactions(tables["raw_transactions"], ids, config), f"{out_dir}/clean_transactions", fmt
         )
         ci = ci_job.result()
-        features = _write_and_read(spark, churn_features(ids, ci, ct, config), f"{out_dir}/churn_features")
+        features = _write_and_read(spark, churn_features(ids, ci, ct, config), f"{out_dir}/churn_features", fmt)
         quality.result()
     return {"customer_360": c360, "clean_interactions": ci, "clean_transactions": ct, "churn_features": features}
 
@@ -99,7 +108,10 @@ def crm_refresh_batch(
     return refresh_refined_layer(spark, raw_dir, out, config)["churn_features"]
 
 
-def read_refined(spark: SparkSession, refined_dir: str) -> dict[str, DataFrame]:
+def read_refined(spark: SparkSession, refined_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The four refined tables written by the refresh, read back by name."""
+    if fmt == "csv":
+        return {n: read_csv_table(spark, f"{refined_dir}/{n}", REFINED_SCHEMAS[n]) for n in REFINED_TABLES}
     return {name: spark.read.parquet(f"{refined_dir}/{name}") for name in REFINED_TABLES}
 
 

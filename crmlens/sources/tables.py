@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     DateType,
     DecimalType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -81,6 +82,17 @@ REFINED_SCHEMAS: dict[str, StructType] = {
     "clean_transactions": StructType(
         RAW_SCHEMAS["raw_transactions"].fields + [StructField("amount_flag", BooleanType(), True)]
     ),
+    "churn_features": _schema(
+        ("customer_id", LongType()),
+        ("recency_days", LongType()),
+        ("interaction_count_90d", LongType()),
+        ("purchase_count", LongType()),
+        ("days_since_last_purchase", LongType()),
+        ("total_revenue", DecimalType(28, 2)),
+        ("campaign_response_rate", DoubleType()),
+        ("has_test_drive", IntegerType()),
+        ("avg_days_between_services", DoubleType()),
+    ),
 }
 
 

@@ -70,3 +70,10 @@ def test_every_check_runs_after_a_failure(outputs):
     c360, ci, ct, f = outputs
     rows = audit.audit_report(c360.limit(0), ci, ct, f).collect()
     assert len(rows) == 10
+
+
+def test_assert_audit_raises_on_request(outputs):
+    c360, ci, ct, f = outputs
+    assert len(audit.assert_audit(audit.audit_report(c360, ci, ct, f))) == 10
+    with pytest.raises(audit.AuditFailed):
+        audit.assert_audit(audit.audit_report(c360, ci, ct, f.where("customer_id <> 7")))

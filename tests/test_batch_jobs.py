@@ -61,3 +61,13 @@ def test_reports_and_audit_read_the_written_tables(spark, data_root, tmp_path):
                  "revenue_reconciles"):
         assert audit[name].passed is True
     assert audit["converted_customers"].expected is None
+
+
+def test_refined_layer_as_csv_exports(spark, data_root, tmp_path):
+    raw_dir = f"{data_root}/sf0.001"
+    out = str(tmp_path / "csv")
+    written = batch.refresh_refined_layer(spark, raw_dir, out, fmt="csv")
+    assert multiset(written["churn_features"]) == multiset(features.churn_features(spark, raw_dir))
+    assert multiset(batch.read_refined(spark, out, "csv")["clean_interactions"]) == multiset(
+        cleaning.clean_interactions(spark, raw_dir)
+    )

@@ -173,3 +173,41 @@ def test_percent_rounds_half_up(spark):
     df = spark.createDataFrame([(201, 20000), (1, 8), (1, 3), (2, 3)], "p long, n long")
     got = [r.x for r in df.select(reports.response_rate_pct(F.col("p"), F.col("n")).alias("x")).collect()]
     assert got == [Decimal("1.01"), Decimal("12.50"), Decimal("33.33"), Decimal("66.67")]
+
+
+def test_every_member_of_a_shared_email_is_flagged(spark):
+    from tests.fixtures import golden_tables
+
+    flagged = customers.flag_duplicate_emails(golden_tables(spark)["raw_customers"], hot_key_rows=2)
+    got = {r.customer_id: r.is_duplicate_email for r in flagged.collect()}
+    assert got == {1: True, 2: True, 3: True, 4: True, 5: False, 6: False, 7: False, 8: False}
+    df = cust(spark, [(1, None, None, None, "SP"), (2, None, None, None, "SP"), (3, "x@y", None, None, "SP")])
+    got = {r.customer_id: r.is_duplicate_email for r in customers.flag_duplicate_emails(df).collect()}
+    assert got == {1: True, 2: True, 3: False}
+
+
+def test_options_for_null_emails_and_zero_rates(spark):
+    import dataclasses
+
+    from crmlens.config import DEFAULT_CONFIG
+
+    df = cust(spark, [(1, None, None, T(2020, 1, 1), "SP"), (2, None, None, T(2019, 1, 1), "SP")])
+    keep = dataclasses.replace(DEFAULT_CONFIG, keep_null_emails=True)
+    assert sorted(r.customer_id for r in customers.customer_360(df, keep).collect()) == [1, 2]
+    rows = [(1, 1, T(2024, 1, 1), "email", 5, "no_answer", 1.0, None, T(2024, 1, 1))]
+    ix = spark.createDataFrame(rows, RAW_SCHEMAS["raw_interactions"])
+    zero = dataclasses.replace(DEFAULT_CONFIG, zero_rate_without_positive=True)
+    assert features.campaign_response_rate(ix, zero).first().campaign_response_rate == 0.0
+    assert features.campaign_response_rate(ix).first().campaign_response_rate is None
+
+
+def test_selectors(spark):
+    tx = tx_df(spark, [(1, T(2024, 1, 1), "purchase", "5"), (1, T(2024, 1, 1), "purchase", "0"),
+                       (1, T(2024, 1, 1), "service", "5")])
+    assert facts.select_transactions(tx, "purchase").count() == 2
+    assert facts.select_transactions(tx, "purchase", positive_only=True).count() == 1
+    rows = [(1, 1, T(2024, 3, 3), "email", 5, "interested", 1.0, None, T(2024, 1, 1)),
+            (2, 1, T(2024, 3, 2), "email", None, "interested", 1.0, None, T(2024, 1, 1))]
+    ix = spark.createDataFrame(rows, RAW_SCHEMAS["raw_interactions"])
+    assert facts.select_interactions(ix, since=ntz_literal(T(2024, 3, 3))).count() == 1
+    assert facts.select_interactions(ix, linked_only=True, outcome="interested").count() == 1
