@@ -33,10 +33,15 @@ def _check(name: str, observed: Column, expected: Column) -> list[Column]:
     ]
 
 
+def check_unique(df: DataFrame, column: str, check_name: str | None = None) -> DataFrame:
+    """Distinct non-NULL values of `column` against rows; any NULL or repeat fails it."""
+    agg = df.agg(F.count_distinct(column).alias("_d"), F.count(F.lit(1)).alias("_n"))
+    return agg.select(*_check(check_name or f"{column}_unique", F.col("_d"), F.col("_n")))
+
+
 def check_email_unique(c360: DataFrame) -> DataFrame:
     """Distinct non-NULL emails against master rows; a NULL email makes it fail."""
-    agg = c360.agg(F.count_distinct("email").alias("_d"), F.count(F.lit(1)).alias("_n"))
-    return agg.select(*_check("email_unique", F.col("_d"), F.col("_n")))
+    return check_unique(c360, "email", "email_unique")
 
 
 def check_no_orphans(c360: DataFrame, interactions: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -37,25 +37,35 @@ def survivor_order(created_at: str = "created_at", key: str = KEY) -> list[Colum
     return [F.col(created_at).isNull(), F.col(created_at), F.col(key)]
 
 
-def _pick_survivors(customers: DataFrame) -> DataFrame:
-    """One row per email group: member count and the whole survivor row as a struct.
-
-    min() over a struct whose leading fields are the survivor order picks the
-    survivor in an aggregate rather than a window. The aggregate runs
-    partially before the shuffle, so a hot email (the NULL group, a shared
-    placeholder address) reaches the reducer as one row per map task instead
-    of the whole group landing in one task.
+def keep_first_per_group(df: DataFrame, group: str, order: list[Column]) -> DataFrame:
+    """One row per value of `group` (NULL is one value): the first row in `order`.
+
+    Returns `group`, `_members` (the group size) and `_survivor`, a struct
+    holding the chosen row. min() over a struct led by the sort key picks
+    it in a partial aggregate, so a hot group (the NULL group, a shared
+    placeholder) reaches the reducer as one row per map task instead of
+    landing whole in one task as a window would.
     """
-    payload = [c for c in customers.columns if c != "email"]
-    ordered = F.struct(
-        *[c.alias(f"_o{i}") for i, c in enumerate(survivor_order())],
-        *[F.col(c) for c in payload],
-    )
-    return customers.groupBy("email").agg(
-        F.count(F.lit(1)).alias("_members"), F.min(ordered).alias("_survivor")
+    payload = [c for c in df.columns if c != group]
+    ordered = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c) for c in payload])
+    return df.groupBy(group).agg(F.count(F.lit(1)).alias("_members"), F.min(ordered).alias("_survivor"))
+
+
+def dedup_keep_earliest(
+    df: DataFrame, group: str = "email", order_by: str = "created_at", tiebreak: str = KEY
+) -> DataFrame:
+    """Whole rows, one per `group` value: earliest `order_by`, NULL last, ties to the lowest `tiebreak`."""
+    picked = keep_first_per_group(df, group, survivor_order(order_by, tiebreak))
+    return picked.select(
+        *[F.col(group) if c == group else F.col(f"_survivor.{c}").alias(c) for c in df.columns]
     )
 
 
+def _pick_survivors(customers: DataFrame) -> DataFrame:
+    """Email groups with member count and survivor row (see keep_first_per_group)."""
+    return keep_first_per_group(customers, "email", survivor_order())
+
+
 def customer_360(customers: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
     """The deduplicated customer master.
 

@@ -53,19 +53,20 @@ def skew_safe_join(
 
     `right` must hold at most one row per key (a customer master, a
     per-customer aggregate, a campaign table); `how` is one of inner, left,
-    left_semi or left_anti. Rows of the hot keys of `left` join a broadcast of
-    the few matching `right` rows in place, with no shuffle; all other rows
-    take the ordinary shuffle join. NULL keys always take the ordinary path,
-    where they match nothing.
+    left_semi or left_anti. The hot keys of `left` (at most max_hot_keys, so
+    the list reaching the driver is bounded) are found first. Their rows
+    join a broadcast of the few matching `right` rows where they lie, with
+    no shuffle; all other rows, NULL keys included, take the ordinary
+    shuffle join. With no hot key the result is the ordinary join.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    hot = F.broadcast(hot_keys(left, key, min_rows, max_hot_keys))
-    hot_left = left.join(hot, key, "left_semi")
-    cold_left = left.join(hot, key, "left_anti")
-    hot_right = right.join(hot, key, "left_semi")
-    hot_part = hot_left.join(F.broadcast(hot_right), key, how)
-    cold_part = cold_left.join(right, key, how)
+    hot = [row[0] for row in hot_keys(left, key, min_rows, max_hot_keys).collect()]
+    if not hot:
+        return left.join(right, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = left.where(is_hot).join(F.broadcast(right.where(is_hot)), key, how)
+    cold_part = left.where(~is_hot | F.col(key).isNull()).join(right, key, how)
     return hot_part.unionByName(cold_part)
 
 

@@ -210,6 +210,17 @@ def positive_purchase_totals(transactions: DataFrame, config: CrmConfig = DEFAUL
     return qualifying.groupBy(KEY).agg(F.sum("amount").cast("decimal(28,2)").alias("total_purchase_amount"))
 
 
+def rank_within_group(df: DataFrame, group: str, measure: str, top_n: int, rank_col: str = "rank") -> DataFrame:
+    """Rows ranked 1..top_n by `measure` descending within `group`, ties sharing a rank.
+
+    rank() has gaps (1, 1, 3), so a group can keep more than top_n rows. The
+    filter on the rank becomes a per-partition group limit before the shuffle
+    on `group`, so a dominant group sends only its local leaders to one task.
+    """
+    ranked = df.withColumn(rank_col, F.rank().over(Window.partitionBy(group).orderBy(F.desc(measure))))
+    return ranked.where(F.col(rank_col) <= top_n)
+
+
 def top_customers_per_state(
     c360: DataFrame, transactions: DataFrame, config: CrmConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -221,9 +232,8 @@ def top_customers_per_state(
     leaders, not all its customers, to one task.
     """
     totals = positive_purchase_totals(transactions, config).join(c360.select(KEY, "state"), KEY, "inner")
-    by_state = Window.partitionBy("state").orderBy(F.desc("total_purchase_amount"))
-    ranked = totals.withColumn("rank_in_state", F.rank().over(by_state))
-    return ranked.where(F.col("rank_in_state") <= config.top_n).select(
+    ranked = rank_within_group(totals, "state", "total_purchase_amount", config.top_n, "rank_in_state")
+    return ranked.select(
         "state", KEY, "total_purchase_amount", F.col("rank_in_state").cast("int")
     )
 

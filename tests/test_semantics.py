@@ -211,3 +211,19 @@ def test_selectors(spark):
     ix = spark.createDataFrame(rows, RAW_SCHEMAS["raw_interactions"])
     assert facts.select_interactions(ix, since=ntz_literal(T(2024, 3, 3))).count() == 1
     assert facts.select_interactions(ix, linked_only=True, outcome="interested").count() == 1
+
+
+def test_generic_dedup_rank_and_uniqueness(spark):
+    from crmlens.operators import audit
+
+    df = spark.createDataFrame(
+        [(1, "a", T(2020, 1, 1)), (2, "a", None), (3, "a", T(2020, 1, 1)), (4, None, None)],
+        "customer_id long, email string, created_at timestamp_ntz",
+    )
+    kept = sorted(r.customer_id for r in customers.dedup_keep_earliest(df).collect())
+    assert kept == [1, 4]
+    totals = spark.createDataFrame([("x", 1, 5), ("x", 2, 5), ("x", 3, 4), ("x", 4, 3), ("y", 5, 1)], "g string, k long, v long")
+    ranked = sorted((r.g, r.k, r.rank) for r in reports.rank_within_group(totals, "g", "v", 3).collect())
+    assert ranked == [("x", 1, 1), ("x", 2, 1), ("x", 3, 3), ("y", 5, 1)]
+    assert audit.check_unique(df, "customer_id").first().passed is True
+    assert audit.check_unique(df, "email").first().passed is False
