@@ -67,13 +67,18 @@ def service_after_first_purchase(
     )
 
 
-def _campaign_periods(campaigns: DataFrame) -> DataFrame:
+def campaign_periods(campaigns: DataFrame) -> DataFrame:
+    """Campaign id, its channel as campaign_channel, and its period bounds."""
     return campaigns.select(
         "campaign_id", F.col("channel").alias("campaign_channel"), "start_date", "end_date"
     ).where(F.col("campaign_id").isNotNull())
 
 
-def _in_period(pairs: DataFrame) -> DataFrame:
+def in_period(pairs: DataFrame) -> DataFrame:
+    """Pairs whose interaction lies in the campaign period, both ends inclusive.
+
+    NULL dates and periods ending before they start keep nothing.
+    """
     t = F.col("interaction_date")
     return pairs.where((t >= F.col("start_date")) & (t <= F.col("end_date")))
 
@@ -91,11 +96,11 @@ def campaign_attribution(
     interactions are matched where they lie; the idle campaigns are found
     from the distinct matched ids, not from the pairs themselves.
     """
-    periods = _campaign_periods(campaigns)
+    periods = campaign_periods(campaigns)
     linked = interactions.where(F.col("campaign_id").isNotNull()).select(
         "campaign_id", "interaction_id", "interaction_date", "outcome"
     )
-    pairs = _in_period(
+    pairs = in_period(
         lookup_join(linked, periods, "campaign_id", "inner", max_broadcast_rows, hot_key_rows)
     ).select("campaign_id", "campaign_channel", "interaction_id", "interaction_date", "outcome")
     matched = pairs.select("campaign_id").distinct()
@@ -123,10 +128,10 @@ def campaign_interaction_counts(
     are first counted per (campaign, customer), and only those counts meet
     the customer ids, never the interaction rows.
     """
-    periods = _campaign_periods(campaigns)
+    periods = campaign_periods(campaigns)
     cols = ["campaign_id", "interaction_date", "outcome"] + ([KEY] if customer_ids is not None else [])
     linked = interactions.where(F.col("campaign_id").isNotNull()).select(*cols)
-    pairs = _in_period(lookup_join(linked, periods, "campaign_id", "inner", max_broadcast_rows, hot_key_rows))
+    pairs = in_period(lookup_join(linked, periods, "campaign_id", "inner", max_broadcast_rows, hot_key_rows))
     measures = [
         F.count(F.lit(1)).alias("linked"),
         _count_if(F.col("outcome") == config.positive_outcome).alias("positive"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crmlens.config import DEFAULT_CONFIG, CrmConfig
 from crmlens.operators.customers import customer_360, normalize_contacts
-from crmlens.operators.joins import drop_keys, keep_keys
+from crmlens.operators.joins import drop_keys
 
 KEY = "customer_id"
 CUSTOMER_FIELDS = ("email", "phone", "created_at", "birth_date", "state", "segment")

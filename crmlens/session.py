@@ -16,6 +16,26 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition sizing for a cluster reading `input_bytes` with `total_cores` task slots.
+
+    Scan splits and post-shuffle partitions aim at `target_partition_bytes`
+    so a task's working set fits executor memory; the initial shuffle
+    partition count covers the input at that size (and at least three waves
+    of tasks), and AQE coalesces it down where stages turn out smaller.
+    Partitions five times the median and above the target are treated as
+    skewed and split.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(app_name: str = "crmlens", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """A session with the recommended settings; `conf` entries override them."""
     builder = SparkSession.builder.appName(app_name)

@@ -11,7 +11,7 @@ from crmlens.config import DEFAULT_CONFIG, CrmConfig
 from crmlens.functions import as_event_time
 from crmlens.operators.facts import flag_zero_purchases, null_negative_durations
 from crmlens.operators.joins import MAX_BROADCAST_ROWS, fits_in
-from crmlens.operators.reports import _campaign_periods, _in_period, channel_response_from_counts
+from crmlens.operators.reports import campaign_periods, in_period, channel_response_from_counts
 from crmlens.sources.tables import RAW_SCHEMAS, write_table
 
 KEY = "customer_id"
@@ -165,8 +165,8 @@ def campaign_count_updates(
 ) -> DataFrame:
     """Running in-period interaction counts per campaign over cleaned arrivals."""
     cleaned = clean_interactions_stream(arrivals, survivor_ids, max_broadcast_rows)
-    periods = prepared_static(_campaign_periods(campaigns), "campaign_id", max_broadcast_rows)
-    pairs = _in_period(cleaned.where(F.col("campaign_id").isNotNull()).join(periods, "campaign_id", "inner"))
+    periods = prepared_static(campaign_periods(campaigns), "campaign_id", max_broadcast_rows)
+    pairs = in_period(cleaned.where(F.col("campaign_id").isNotNull()).join(periods, "campaign_id", "inner"))
     return pairs.groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("linked"),
         F.count(F.when(F.col("outcome") == config.positive_outcome, F.lit(1))).alias("positive"),

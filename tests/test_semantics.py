@@ -227,3 +227,11 @@ def test_generic_dedup_rank_and_uniqueness(spark):
     assert ranked == [("x", 1, 1), ("x", 2, 1), ("x", 3, 3), ("y", 5, 1)]
     assert audit.check_unique(df, "customer_id").first().passed is True
     assert audit.check_unique(df, "email").first().passed is False
+
+
+def test_scale_conf_sizes_partitions():
+    from crmlens.session import scale_conf
+
+    conf = scale_conf(100 << 40, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert int(scale_conf(1 << 30, 64)["spark.sql.shuffle.partitions"]) == 192
