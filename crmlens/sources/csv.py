@@ -5,9 +5,10 @@ positional schema. Fields that are exactly a missing-value token become
 NULL, declared columns are cast by name with try_cast (a value that does
 not parse becomes NULL), and unknown extra columns pass through as text.
 
-Quoted fields may hold line breaks, so files are parsed in multi-line mode,
-which reads each file in one task: exports at scale should be split into
-many files (Spark writes one per task).
+Quoted fields may hold line breaks, so files are parsed in multi-line mode
+by default, which reads each file in one task. Exports known to hold no line
+breaks inside fields can be read with multi_line=False, which splits large
+files across tasks; otherwise exports at scale should be many files.
 """
 
 from __future__ import annotations
@@ -72,13 +73,14 @@ def bind_csv_columns(text: DataFrame, schema: StructType) -> DataFrame:
     return text.select(*declared, *extra)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
     """Read one headed CSV export (a file or a folder of part files)."""
-    text = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    options = {**CSV_READ_OPTIONS, "multiLine": "true" if multi_line else "false"}
+    text = spark.read.options(**options).csv(path)
     return bind_csv_columns(text, schema)
 
 
-def load_raw_csv_tables(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
+def load_raw_csv_tables(spark: SparkSession, csv_dir: str, multi_line: bool = True) -> dict[str, DataFrame]:
     """Load the raw CSV exports `<name>.csv` of a folder.
 
     A missing customers, interactions or transactions export fails at once;
@@ -91,7 +93,7 @@ def load_raw_csv_tables(spark: SparkSession, csv_dir: str) -> dict[str, DataFram
             if name in REQUIRED_RAW_TABLES:
                 raise FileNotFoundError(f"required export {name} not found at {path}")
             continue
-        tables[name] = read_csv_table(spark, path, RAW_SCHEMAS[name])
+        tables[name] = read_csv_table(spark, path, RAW_SCHEMAS[name], multi_line)
     return tables
 
 
