@@ -9,6 +9,9 @@ split the work:
 * ``skew_safe_join`` finds the heaviest keys of the large side (a bounded
   top-k list), joins their rows through a broadcast of the matching lookup
   rows, and sends only the remaining keys through the shuffle join.
+* ``keep_keys`` and ``drop_keys`` restrict a per-key result (one row per
+  key, already aggregated) to a key set, in a form the optimizer keeps
+  above the aggregate.
 """
 
 from __future__ import annotations

@@ -2,8 +2,10 @@
 
 Every table a job writes is read back before the next step uses it, so the
 next step starts from files in the shared folder rather than from a long
-lineage, and a lost executor never forces the whole chain to rerun. Writes
-overwrite: a rerun after a stop replaces each output.
+lineage, and a lost executor never forces the whole chain to rerun. Tables
+are versioned: each run writes new versions and readers take the latest
+complete one, so a rerun after a stop replaces every output without
+deleting or appending to anything.
 """
 
 from __future__ import annotations
@@ -23,8 +25,15 @@ from crmlens.operators.features import churn_features
 from crmlens.operators.profile import quality_report
 from crmlens.plans import sqlparts as sp
 from crmlens.session import job_dir
-from crmlens.sources.csv import read_csv_table, write_csv_table
-from crmlens.sources.tables import OPTIONAL_RAW_TABLES, REFINED_SCHEMAS, load_raw_tables, read_table, write_table
+from crmlens.sources.csv import read_csv_table, read_latest_csv, write_csv_table
+from crmlens.sources.tables import (
+    OPTIONAL_RAW_TABLES,
+    REFINED_SCHEMAS,
+    load_raw_tables,
+    read_latest,
+    read_table,
+    write_table,
+)
 
 log = logging.getLogger("crmlens.batch")
 
@@ -37,21 +46,19 @@ REPORTS = (
 )
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write a table and read it back; refined tables may also be CSV exports."""
+def _write_and_read(spark: SparkSession, df: DataFrame, table: str, fmt: str = "parquet") -> DataFrame:
+    """Write a new version of a table and read that version back (Parquet or CSV)."""
     if fmt == "csv":
-        write_csv_table(df, path)
-        return read_csv_table(spark, path, REFINED_SCHEMAS[path.rstrip("/").rsplit("/", 1)[-1]])
-    write_table(df, path)
-    return spark.read.parquet(path)
+        version = write_csv_table(df, table)
+        return read_csv_table(spark, version, REFINED_SCHEMAS[table.rstrip("/").rsplit("/", 1)[-1]])
+    return spark.read.parquet(write_table(df, table))
 
 
 def _report_quality(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> None:
     """Write and log the quality report; a failure here is logged, never raised."""
     try:
-        path = f"{out_dir}/quality_report"
-        write_table(quality_report(tables), path)
-        for row in spark.read.parquet(path).collect():  # one row per raw table
+        version = write_table(quality_report(tables), f"{out_dir}/quality_report")
+        for row in spark.read.parquet(version).collect():  # one row per raw table
             log.info(
                 "quality %s: %s rows, %s NULL cells, orphans %s",
                 row.table_name,
@@ -111,8 +118,8 @@ def crm_refresh_batch(
 def read_refined(spark: SparkSession, refined_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """The four refined tables written by the refresh, read back by name."""
     if fmt == "csv":
-        return {n: read_csv_table(spark, f"{refined_dir}/{n}", REFINED_SCHEMAS[n]) for n in REFINED_TABLES}
-    return {name: spark.read.parquet(f"{refined_dir}/{name}") for name in REFINED_TABLES}
+        return {n: read_latest_csv(spark, f"{refined_dir}/{n}", REFINED_SCHEMAS[n]) for n in REFINED_TABLES}
+    return {name: read_latest(spark, f"{refined_dir}/{name}") for name in REFINED_TABLES}
 
 
 def run_reports(

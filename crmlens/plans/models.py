@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crmlens.models import churn
 from crmlens.plans.inputs import raw_inputs
 from crmlens.session import job_dir
+from crmlens.sources.tables import new_version_path, write_table
 
 
 def churn_model_train(
@@ -15,20 +16,20 @@ def churn_model_train(
 ) -> DataFrame:
     """Train the churn model on 80% of the labelled customers and report on the rest.
 
-    The fitted pipeline is saved below `out_dir`. Returns (metric, value)
+    The fitted pipeline is saved as a new version below `out_dir`/model. Returns (metric, value)
     rows: held-out AUC, example counts, churn share and the coefficient of
     every standardised input.
     """
     raw = raw_inputs(spark, raw_dir)
     out = out_dir or job_dir(spark, "churn_model_train")
-    examples_path = f"{out}/examples"
-    churn.labelled_examples(raw.survivor_ids, raw.interactions, raw.transactions, raw.config).write.mode(
-        "overwrite"
-    ).parquet(examples_path)
-    examples = spark.read.parquet(examples_path)
+    examples_version = write_table(
+        churn.labelled_examples(raw.survivor_ids, raw.interactions, raw.transactions, raw.config),
+        f"{out}/examples",
+    )
+    examples = spark.read.parquet(examples_version)
     train, test = examples.randomSplit([1.0 - test_share, test_share], seed=seed)
     model = churn.train_churn_model(train)
-    model.write().overwrite().save(f"{out}/model")
+    model.write().save(new_version_path(f"{out}/model"))
     counts = examples.agg(
         F.count(F.lit(1)).alias("n"), F.avg("label").alias("share")
     ).first()

@@ -16,9 +16,8 @@ from crmlens.sources.tables import write_table
 KEY = "customer_id"
 
 
-def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    write_table(df, path)
-    return spark.read.parquet(path)
+def _written(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    return spark.read.parquet(write_table(df, table))
 
 
 def customer_sync_upsert(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:

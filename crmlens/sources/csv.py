@@ -21,6 +21,7 @@ from crmlens.sources.tables import (
     OPTIONAL_RAW_TABLES,
     RAW_SCHEMAS,
     REQUIRED_RAW_TABLES,
+    latest_version,
     path_exists,
     write_table,
 )
@@ -97,16 +98,29 @@ def load_raw_csv_tables(spark: SparkSession, csv_dir: str, multi_line: bool = Tr
     return tables
 
 
-def write_csv_table(df: DataFrame, path: str) -> None:
-    """Write a headed CSV export: quotes doubled, NULL as an empty field."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+def export_csv(df: DataFrame, path: str) -> None:
+    """Write a headed CSV export to a new folder: quotes doubled, NULL as an empty field."""
+    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def write_csv_table(df: DataFrame, table: str) -> str:
+    """Write `df` as a new CSV version of a versioned table; returns the version path."""
+    return write_table(df, table, "csv", CSV_WRITE_OPTIONS)
+
+
+def read_latest_csv(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The latest complete CSV version of a versioned table, typed by `schema`."""
+    return read_csv_table(spark, latest_version(spark, table), schema)
 
 
 def convert_to_parquet(spark: SparkSession, tables: dict[str, DataFrame], parquet_dir: str) -> dict[str, DataFrame]:
-    """Write each table as Parquet with its declared types and read it back."""
+    """Write each table as a new Parquet version with its declared types and read it back.
+
+    The versioned tables live at <parquet_dir>/<name>.parquet, where the raw
+    table reader finds their latest version.
+    """
     out = {}
     for name, df in tables.items():
-        path = f"{parquet_dir.rstrip('/')}/{name}.parquet"
-        write_table(df, path)
+        path = write_table(df, f"{parquet_dir.rstrip('/')}/{name}.parquet")
         out[name] = spark.read.parquet(path)
     return out

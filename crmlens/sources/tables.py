@@ -7,6 +7,8 @@ through unchanged after them.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,16 +119,80 @@ def table_path(directory: str, name: str, fmt: str = "parquet") -> str:
     return f"{directory.rstrip('/')}/{name}.{fmt}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _fs_and_path(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+# Versioned tables: every write goes to a new folder <table>/v=<time>-<id> and
+# readers take the latest complete one (with Spark's _SUCCESS marker). A rerun
+# therefore replaces a table for its readers without deleting anything, and a
+# write stopped half way is never read.
+VERSION_PREFIX = "v="
+
+
+def new_version_path(table: str) -> str:
+    return f"{table.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def subfolders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Folders directly below `path` whose name starts with `prefix`, by name."""
+    fs, hadoop_path = _fs_and_path(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    found = [
+        str(status.getPath().toString())
+        for status in fs.listStatus(hadoop_path)
+        if status.isDirectory() and status.getPath().getName().startswith(prefix)
+    ]
+    return sorted(found, key=lambda p: p.rsplit("/", 1)[-1])
+
+
+def complete_versions(spark: SparkSession, table: str) -> list[str]:
+    """Complete version folders of a versioned table, oldest first."""
+    return [v for v in subfolders(spark, table, VERSION_PREFIX) if path_exists(spark, f"{v}/_SUCCESS")]
+
+
+def latest_version(spark: SparkSession, table: str) -> str:
+    versions = complete_versions(spark, table)
+    if not versions:
+        raise FileNotFoundError(f"no complete version of table {table}")
+    return versions[-1]
+
+
+def is_versioned(spark: SparkSession, table: str) -> bool:
+    return bool(complete_versions(spark, table))
+
+
+def write_table(df: DataFrame, table: str, fmt: str = "parquet", options: dict | None = None) -> str:
+    """Write `df` as a new version of `table` and return the version's path.
+
+    Nothing existing is overwritten or deleted.
+    """
+    path = new_version_path(table)
+    df.write.mode("errorifexists").format(fmt).options(**(options or {})).save(path)
+    return path
+
+
+def read_latest(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame:
+    """The latest complete version of a table written by write_table."""
+    return spark.read.format(fmt).load(latest_version(spark, table))
+
+
 def read_table(spark: SparkSession, directory: str, name: str) -> DataFrame:
-    """Read one raw Parquet table by name and conform it to its declared schema."""
-    df = spark.read.parquet(table_path(directory, name))
+    """Read one raw Parquet table by name and conform it to its declared schema.
+
+    The table may be a plain Parquet file or folder, or a versioned table
+    (as written by the Parquet conversion), whose latest version is read.
+    """
+    path = table_path(directory, name)
+    df = read_latest(spark, path) if is_versioned(spark, path) else spark.read.parquet(path)
     schema = RAW_SCHEMAS.get(name)
     return conform(df, schema) if schema is not None else df
 
@@ -144,18 +210,9 @@ def load_raw_tables(
     tables: dict[str, DataFrame] = {}
     for name in names:
         path = table_path(directory, name)
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             if name in REQUIRED_RAW_TABLES:
                 raise FileNotFoundError(f"required table {name} not found at {path}")
             continue
         tables[name] = read_table(spark, directory, name)
     return tables
-
-
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Overwrite a table at `path`; a rerun replaces it, never appends."""
-    df.write.mode("overwrite").format(fmt).save(path)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, path)

@@ -12,7 +12,7 @@ from crmlens.functions import as_event_time
 from crmlens.operators.facts import flag_zero_purchases, null_negative_durations
 from crmlens.operators.joins import MAX_BROADCAST_ROWS, fits_in
 from crmlens.operators.reports import campaign_periods, in_period, channel_response_from_counts
-from crmlens.sources.tables import RAW_SCHEMAS, write_table
+from crmlens.sources.tables import RAW_SCHEMAS, complete_versions, subfolders, write_table
 
 KEY = "customer_id"
 
@@ -123,20 +123,29 @@ def shadow_profile_updates(
 
 
 def write_changes(changes_dir: str):
-    """foreachBatch sink: each micro-batch's rows go to their own batch folder.
+    """foreachBatch sink: each micro-batch's rows become a versioned table of their own.
 
-    Overwriting the folder of a batch id makes a replayed batch idempotent.
+    A batch replayed after a restart finds its complete version and writes
+    nothing; a version left half-written by a stop is never read.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{changes_dir}/batch={batch_id}")
+        target = f"{changes_dir}/batch={batch_id:012d}"
+        if complete_versions(batch.sparkSession, target):
+            return
+        write_table(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), target)
 
     return sink
 
 
 def latest_profiles(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """The current shadow profile table: the latest emitted row of every id."""
-    changes = spark.read.parquet(f"{changes_dir}/batch=*")
+    """The current shadow profile table: the latest emitted row of every id.
+
+    The change folders are listed on the driver (one entry per micro-batch)
+    and read together; the per-id pick is an aggregate on the cluster.
+    """
+    versions = [v for b in subfolders(spark, changes_dir, "batch=") for v in complete_versions(spark, b)[:1]]
+    changes = spark.read.parquet(*versions)
     latest = changes.groupBy(KEY).agg(
         F.max_by(F.struct("first_seen", "interaction_count"), "batch_id").alias("_p")
     )
@@ -184,8 +193,9 @@ def start_campaign_response(
     """Rewrite the per-channel report after every micro-batch.
 
     The aggregate runs in complete mode, whose state holds one row per
-    campaign, so each batch rebuilds the small report from all counts;
-    campaigns without interactions still count towards their channel.
+    campaign, so each batch rebuilds the small report from all counts and
+    writes it as a new version of the report table; campaigns without
+    interactions still count towards their channel.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -12,15 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crmlens.config import DEFAULT_CONFIG, CrmConfig
 from crmlens.operators.customers import customer_360, survivors
-from crmlens.sources.tables import read_table, write_table
+from crmlens.sources.tables import read_latest, read_table, write_table
 from crmlens.streaming import jobs
 
 
 def static_master(spark: SparkSession, raw_dir: str, out_dir: str, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
     """Build customer_360 from raw_customers once, write it and read it back."""
-    path = f"{out_dir}/customer_360"
-    write_table(customer_360(read_table(spark, raw_dir, "raw_customers"), config), path)
-    return spark.read.parquet(path)
+    version = write_table(customer_360(read_table(spark, raw_dir, "raw_customers"), config), f"{out_dir}/customer_360")
+    return spark.read.parquet(version)
 
 
 def start_clean_interactions(
@@ -69,9 +68,7 @@ def start_shadow_profiles(
     spark: SparkSession, source_dir: str, raw_dir: str, out_dir: str, available_now: bool = True,
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    customers_path = f"{out_dir}/raw_customers"
-    write_table(read_table(spark, raw_dir, "raw_customers"), customers_path)
-    customers = spark.read.parquet(customers_path)
+    customers = spark.read.parquet(write_table(read_table(spark, raw_dir, "raw_customers"), f"{out_dir}/raw_customers"))
     arrivals = jobs.read_arrivals(spark, source_dir, "raw_interactions", files_per_trigger)
     return jobs.start_shadow_profiles(
         jobs.shadow_profile_updates(arrivals, customers),
@@ -85,14 +82,16 @@ def shadow_profiles_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return jobs.latest_profiles(spark, f"{out_dir}/shadow_profile_changes")
 
 
+def campaign_response_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_latest(spark, f"{out_dir}/campaign_channel_response")
+
+
 def start_campaign_response(
     spark: SparkSession, source_dir: str, raw_dir: str, out_dir: str, available_now: bool = True,
     files_per_trigger: int | None = None, config: CrmConfig = DEFAULT_CONFIG,
 ) -> StreamingQuery:
     ids = survivors(static_master(spark, raw_dir, out_dir, config))
-    campaigns_path = f"{out_dir}/raw_campaigns"
-    write_table(read_table(spark, raw_dir, "raw_campaigns"), campaigns_path)
-    campaigns = spark.read.parquet(campaigns_path)
+    campaigns = spark.read.parquet(write_table(read_table(spark, raw_dir, "raw_campaigns"), f"{out_dir}/raw_campaigns"))
     arrivals = jobs.read_arrivals(spark, source_dir, "raw_interactions", files_per_trigger)
     return jobs.start_campaign_response(
         jobs.campaign_count_updates(arrivals, ids, campaigns, config),

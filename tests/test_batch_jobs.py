@@ -7,6 +7,7 @@ import shutil
 import pytest
 
 from crmlens.plans import batch, cleaning, features
+from crmlens.sources.tables import complete_versions, read_latest
 
 
 def multiset(df):
@@ -23,8 +24,9 @@ def test_refresh_writes_the_refined_layer(spark, data_root, tmp_path):
     assert multiset(written["clean_transactions"]) == multiset(cleaning.clean_transactions(spark, raw_dir))
     first = written["clean_interactions"].count()
     batch.crm_refresh_batch(spark, raw_dir, out)
-    assert spark.read.parquet(f"{out}/clean_interactions").count() == first
-    assert spark.read.parquet(f"{out}/quality_report").count() == 4
+    assert read_latest(spark, f"{out}/clean_interactions").count() == first
+    assert len(complete_versions(spark, f"{out}/clean_interactions")) == 2
+    assert read_latest(spark, f"{out}/quality_report").count() == 4
 
 
 def test_missing_required_table_fails_at_once(spark, data_root, tmp_path):
@@ -43,7 +45,7 @@ def test_missing_campaigns_is_only_reported(spark, data_root, tmp_path):
         shutil.copy(f"{data_root}/sf0.001/{name}.parquet", raw / f"{name}.parquet")
     out = str(tmp_path / "out")
     assert batch.crm_refresh_batch(spark, str(raw), out).count() > 0
-    assert spark.read.parquet(f"{out}/quality_report").count() == 3
+    assert read_latest(spark, f"{out}/quality_report").count() == 3
 
 
 def test_reports_and_audit_read_the_written_tables(spark, data_root, tmp_path):
@@ -54,7 +56,7 @@ def test_reports_and_audit_read_the_written_tables(spark, data_root, tmp_path):
         spark, raw_dir, str(tmp_path / "reports"), refined_dir=refined).collect()}
     assert set(counts) == set(batch.REPORTS)
     for name, n in counts.items():
-        assert spark.read.parquet(f"{tmp_path}/reports/reports/{name}").count() == n
+        assert read_latest(spark, f"{tmp_path}/reports/reports/{name}").count() == n
     audit = {r.check_name: r for r in batch.crm_output_audit(spark, raw_dir, str(tmp_path / "a"), refined_dir=refined).collect()}
     assert len(audit) == 10
     for name in ("no_orphan_interactions", "no_orphan_transactions", "no_negative_durations", "feature_grain",

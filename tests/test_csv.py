@@ -9,7 +9,7 @@ import pytest
 
 from crmlens.plans import conversion
 from crmlens.sources.csv import load_raw_csv_tables, read_csv_table
-from crmlens.sources.tables import RAW_SCHEMAS
+from crmlens.sources.tables import RAW_SCHEMAS, read_latest, read_table
 
 # Made-up export rows: reordered columns, an extra column, every NULL token,
 # a quoted comma, a doubled quote, a line break inside a field and a bad date.
@@ -68,11 +68,11 @@ def test_profile_after_loading_and_parquet_round_trip(spark, tmp_path):
     counts = {r.table_name: r.row_count for r in conversion.parquet_table_conversion(spark, str(csv_dir), parquet_dir).collect()}
     assert counts == {"raw_customers": 4, "raw_interactions": 2, "raw_transactions": 2}
     for name, df in tables.items():
-        back = spark.read.parquet(f"{parquet_dir}/{name}.parquet")
+        back = read_latest(spark, f"{parquet_dir}/{name}.parquet")
         assert back.schema == df.schema
         assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
     conversion.parquet_table_conversion(spark, str(csv_dir), parquet_dir)
-    assert spark.read.parquet(f"{parquet_dir}/raw_customers.parquet").count() == 4
+    assert read_table(spark, parquet_dir, "raw_customers").count() == 4
 
 
 def test_missing_required_export_fails(spark, tmp_path):
