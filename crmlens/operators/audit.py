@@ -59,10 +59,17 @@ def check_non_negative_duration(interactions: DataFrame) -> DataFrame:
 
 
 def check_feature_grain(features: DataFrame, c360: DataFrame) -> DataFrame:
-    """Feature rows against master rows; only counts are compared."""
-    f = features.agg(F.count(F.lit(1)).alias("_f"))
-    c = c360.agg(F.count(F.lit(1)).alias("_c"))
-    return f.crossJoin(c).select(*_check("feature_grain", F.col("_f"), F.col("_c")))
+    """Feature rows against master rows; only counts are compared.
+
+    Both tables feed one aggregate through a union of row markers.
+    """
+    marks = features.select(F.lit(1).alias("_f"), F.lit(0).alias("_c")).unionByName(
+        c360.select(F.lit(0).alias("_f"), F.lit(1).alias("_c"))
+    )
+    totals = marks.agg(
+        F.coalesce(F.sum("_f"), F.lit(0)).alias("_f"), F.coalesce(F.sum("_c"), F.lit(0)).alias("_c")
+    )
+    return totals.select(*_check("feature_grain", F.col("_f"), F.col("_c")))
 
 
 def reconcile_revenue(
@@ -70,12 +77,19 @@ def reconcile_revenue(
 ) -> DataFrame:
     """Summed feature revenue against the positive purchase total of the facts."""
     money = "decimal(38,2)"
-    observed = features.agg(F.coalesce(F.sum("total_revenue"), F.lit(0)).cast(money).alias("observed"))
     positive = (F.col("transaction_type") == config.purchase_type) & (F.col("amount") > 0)
-    expected = transactions.agg(
-        F.coalesce(F.sum(F.when(positive, F.col("amount"))), F.lit(0)).cast(money).alias("expected")
+    amounts = features.select(
+        F.col("total_revenue").cast(money).alias("_obs"), F.lit(None).cast(money).alias("_exp")
+    ).unionByName(
+        transactions.where(positive).select(
+            F.lit(None).cast(money).alias("_obs"), F.col("amount").cast(money).alias("_exp")
+        )
+    )
+    totals = amounts.agg(
+        F.coalesce(F.sum("_obs"), F.lit(0)).cast(money).alias("observed"),
+        F.coalesce(F.sum("_exp"), F.lit(0)).cast(money).alias("expected"),
     )
-    return observed.crossJoin(expected).select(
+    return totals.select(
         F.lit("revenue_reconciles").alias("check_name"),
         "observed",
         "expected",

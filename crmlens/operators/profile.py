@@ -35,17 +35,25 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """
     rows = []
     for name, df in tables.items():
-        prof = table_profile(df, name)
+        rows.append(table_profile(df, name).withColumn("orphan_rows", F.lit(None).cast("long")))
         if name == "raw_interactions" and "raw_customers" in tables:
-            orphans = count_orphans(df, tables["raw_customers"])
-            prof = prof.crossJoin(orphans).withColumnRenamed("orphans", "orphan_rows")
-        else:
-            prof = prof.withColumn("orphan_rows", F.lit(None).cast("long"))
-        rows.append(prof)
-    out = rows[0]
+            rows.append(
+                count_orphans(df, tables["raw_customers"]).select(
+                    F.lit(name).alias("table_name"),
+                    F.lit(None).cast("long").alias("row_count"),
+                    F.lit(None).cast("long").alias("null_cells"),
+                    F.col("orphans").alias("orphan_rows"),
+                )
+            )
+    parts = rows[0]
     for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        parts = parts.unionByName(r)
+    # One profile row and at most one orphan row per table, folded together.
+    return parts.groupBy("table_name").agg(
+        F.max("row_count").alias("row_count"),
+        F.max("null_cells").alias("null_cells"),
+        F.max("orphan_rows").alias("orphan_rows"),
+    )
 
 
 def _unpivot_stats(stats: DataFrame, table_name: str, columns: list[str], value_name: str) -> DataFrame:
