@@ -103,6 +103,8 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
     A declared column missing from the input becomes a typed NULL column.
     """
+    if [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     present = set(df.columns)
     declared = [f.name for f in schema.fields]
     cols = [
@@ -119,10 +121,17 @@ def table_path(directory: str, name: str, fmt: str = "parquet") -> str:
     return f"{directory.rstrip('/')}/{name}.{fmt}"
 
 
+_HADOOP: dict = {}
+
+
 def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+    """The Hadoop FileSystem of `path` and the path itself (handles cached per session)."""
+    key = id(spark.sparkContext)
+    if key not in _HADOOP:
+        _HADOOP[key] = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path, spark.sparkContext._jsc.hadoopConfiguration())
+    path_class, conf = _HADOOP[key]
+    hadoop_path = path_class(path)
+    return hadoop_path.getFileSystem(conf), hadoop_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -130,6 +139,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _fs_and_path(spark, path)
+    return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
 # Versioned tables: every write goes to a new folder <table>/v=<time>-<id> and
 # readers take the latest complete one (with Spark's _SUCCESS marker). A rerun
 # therefore replaces a table for its readers without deleting anything, and a
@@ -144,7 +158,7 @@ def new_version_path(table: str) -> str:
 def subfolders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     """Folders directly below `path` whose name starts with `prefix`, by name."""
     fs, hadoop_path = _fs_and_path(spark, path)
-    if not fs.exists(hadoop_path):
+    if not fs.exists(hadoop_path) or not fs.getFileStatus(hadoop_path).isDirectory():
         return []
     found = [
         str(status.getPath().toString())
@@ -192,7 +206,8 @@ def read_table(spark: SparkSession, directory: str, name: str) -> DataFrame:
     (as written by the Parquet conversion), whose latest version is read.
     """
     path = table_path(directory, name)
-    df = read_latest(spark, path) if is_versioned(spark, path) else spark.read.parquet(path)
+    versioned = _is_directory(spark, path) and is_versioned(spark, path)
+    df = read_latest(spark, path) if versioned else spark.read.parquet(path)
     schema = RAW_SCHEMAS.get(name)
     return conform(df, schema) if schema is not None else df
 
