@@ -27,6 +27,14 @@ def duplicate_email_groups(spark: SparkSession, raw_dir: str) -> DataFrame:
     return cust.duplicate_email_groups(raw_inputs(spark, raw_dir).customers)
 
 
+def duplicate_email_flags(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every raw customer, normalised, with is_duplicate_email set when its email
+    is shared; losers of deduplication are kept here, unlike in customer_360."""
+    raw = raw_inputs(spark, raw_dir)
+    flagged = cust.flag_duplicate_emails(cust.normalize_contacts(raw.customers, raw.config))
+    return flagged.select(*raw.customers.columns, "is_duplicate_email")
+
+
 def clean_interactions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return raw_inputs(spark, raw_dir).clean_interactions
 
@@ -58,6 +66,10 @@ SELECT email, max(members) AS customer_count,
        max(CASE WHEN rn = 1 THEN customer_id END) AS survivor_customer_id
 FROM ranked WHERE members > 1 GROUP BY email"""
 
+DUPLICATE_EMAIL_FLAGS_SQL = f"""WITH {sp.master_ctes()}
+SELECT customer_id, email, phone, created_at, birth_date, state, segment, members > 1 AS is_duplicate_email
+FROM ranked"""
+
 CLEAN_INTERACTIONS_SQL = f"WITH {sp.CLEAN_CTES} SELECT * FROM ci"
 
 CLEAN_TRANSACTIONS_SQL = f"WITH {sp.CLEAN_CTES} SELECT * FROM ct"
