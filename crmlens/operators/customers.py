@@ -23,13 +23,11 @@ def normalize_phones(customers: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -
 
 
 def normalize_contacts(customers: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The customer rows with email and phone normalised in place."""
-    return customers.withColumns(
-        {
-            "email": normalize_email_col("email"),
-            "phone": normalize_phone_col("phone", config.phone_digits),
-        }
-    )
+    """The customer rows with email and phone (where present) normalised in place."""
+    updates = {"email": normalize_email_col("email")}
+    if "phone" in customers.columns:
+        updates["phone"] = normalize_phone_col("phone", config.phone_digits)
+    return customers.withColumns(updates)
 
 
 def survivor_order(created_at: str = "created_at", key: str = KEY) -> list[Column]:
@@ -73,7 +71,9 @@ def customer_360(customers: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> Da
     (all NULL emails forming one group) collapse to the member with the
     earliest created_at, NULL last, ties to the lowest customer_id. The
     survivor keeps its own values; is_duplicate_email marks groups of two or
-    more, survivor included. Extra input columns are carried through.
+    more, survivor included. Extra input columns are carried through; only
+    customer_id, email and created_at are required, so callers that need few
+    attributes can project first and shuffle narrower rows.
     """
     cleaned = normalize_contacts(customers, config)
     unmerged = None

@@ -13,12 +13,12 @@ KEY = "customer_id"
 
 
 def check_email_unique(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return audit.check_email_unique(raw_inputs(spark, raw_dir).c360)
+    return audit.check_email_unique(raw_inputs(spark, raw_dir).master())
 
 
 def check_no_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = raw_inputs(spark, raw_dir)
-    return audit.check_no_orphans(raw.c360, raw.clean_interactions, raw.clean_transactions)
+    return audit.check_no_orphans(raw.master(), raw.clean_interactions, raw.clean_transactions)
 
 
 def check_non_negative_duration(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def check_non_negative_duration(spark: SparkSession, raw_dir: str) -> DataFrame:
 def check_feature_grain(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = raw_inputs(spark, raw_dir)
     features = churn_features(raw.survivor_ids, raw.interactions, raw.transactions, raw.config)
-    return audit.check_feature_grain(features, raw.c360)
+    return audit.check_feature_grain(features, raw.master())
 
 
 def reconcile_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -48,13 +48,25 @@ class RawInputs:
 
     @property
     def c360(self) -> DataFrame:
+        """The full customer master."""
         if "_c360" not in self._cache:
             self._cache["_c360"] = customer_360(self.customers, self.config)
         return self._cache["_c360"]
 
+    def master(self, *columns: str) -> DataFrame:
+        """The customer master with only the given attribute columns.
+
+        Deduplication needs just the id, email and created_at; projecting
+        first keeps the dedup shuffle narrow.
+        """
+        needed = ["customer_id", "email", "created_at", *[c for c in columns if c not in ("email", "created_at")]]
+        return customer_360(self.customers.select(*needed), self.config)
+
     @property
     def survivor_ids(self) -> DataFrame:
-        return survivors(self.c360)
+        if "_ids" not in self._cache:
+            self._cache["_ids"] = survivors(self.master())
+        return self._cache["_ids"]
 
     @property
     def clean_interactions(self) -> DataFrame:

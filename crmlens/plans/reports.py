@@ -39,12 +39,12 @@ def campaign_channel_response(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def inactive_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = raw_inputs(spark, raw_dir)
-    return rep.inactive_customers(raw.c360, raw.interactions, raw.config)
+    return rep.inactive_customers(raw.master("segment"), raw.interactions, raw.config)
 
 
 def top_customers_per_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = raw_inputs(spark, raw_dir)
-    return rep.top_customers_per_state(raw.c360, raw.transactions, raw.config)
+    return rep.top_customers_per_state(raw.master("state"), raw.transactions, raw.config)
 
 
 def interaction_channel_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def top_response_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def top_spender_in_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = raw_inputs(spark, raw_dir)
-    return rep.top_spender_in_state(raw.c360, raw.transactions, raw.config)
+    return rep.top_spender_in_state(raw.master("state"), raw.transactions, raw.config)
 
 
 # Reference SQL (DuckDB) of the plans above, over the raw tables as views.

@@ -78,7 +78,7 @@ def churn_features_with_shadows(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def test_drive_followups(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = raw_inputs(spark, raw_dir)
-    return followups.test_drive_followups(raw.transactions, raw.c360, raw.config)
+    return followups.test_drive_followups(raw.transactions, raw.master(), raw.config)
 
 
 # Reference SQL (DuckDB) of the plans above, over the raw tables as views.
