@@ -63,17 +63,17 @@ def test_churn_features(golden):
 
 def test_reports(golden):
     ct, ci, c360 = golden["ct"], golden["ci"], golden["c360"]
-    q1 = reports.service_after_first_purchase(ct, hot_key_rows=2).collect()
-    assert [tuple(r) for r in q1] == [(1, dt.datetime(2023, 1, 1), dt.datetime(2024, 1, 1))]
-    q2 = rows(
+    converted = reports.service_after_first_purchase(ct, hot_key_rows=2).collect()
+    assert [tuple(r) for r in converted] == [(1, dt.datetime(2023, 1, 1), dt.datetime(2024, 1, 1))]
+    channels = rows(
         reports.campaign_channel_response(golden["raw_campaigns"], ci),
         "channel", "campaigns_in_channel", "total_linked_interactions", "positive_responses", "response_rate_pct",
     )
-    assert q2 == [("email", 2, 2, 1, Decimal("50.00")), ("print", 1, 0, 0, None), ("sms", 1, 1, 0, Decimal("0.00"))]
-    q3 = reports.inactive_customers(c360, ci).collect()
-    assert [tuple(r) for r in q3] == [(5, "fleet", 180)]
-    q4 = rows(reports.top_customers_per_state(c360, ct), "state", "customer_id", "total_purchase_amount", "rank_in_state")
-    assert q4 == [
+    assert channels == [("email", 2, 2, 1, Decimal("50.00")), ("print", 1, 0, 0, None), ("sms", 1, 1, 0, Decimal("0.00"))]
+    inactive = reports.inactive_customers(c360, ci).collect()
+    assert [tuple(r) for r in inactive] == [(5, "fleet", 180)]
+    top = rows(reports.top_customers_per_state(c360, ct), "state", "customer_id", "total_purchase_amount", "rank_in_state")
+    assert top == [
         ("SP", 1, Decimal("100.00"), 1),
         ("SP", 4, Decimal("100.00"), 1),
         ("SP", 5, Decimal("80.00"), 3),
