@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000  # a campaign-sized row is under 100 bytes, so at most ~100 MB
 
 
 def fits_in(df: DataFrame, max_rows: int) -> bool:
