@@ -14,3 +14,14 @@ def test_approx_profile_close_to_exact(spark, data_root):
         a = approx[key]
         assert (a.row_count, a.null_count) == (e.row_count, e.null_count)
         assert abs(a.approx_distinct_count - e.distinct_count) <= 0.05 * e.distinct_count, key
+
+
+def test_empty_and_all_null_columns_give_zero(spark):
+    from crmlens.operators.profile import approx_column_profile, column_profile
+
+    df = spark.createDataFrame([(1, None, None), (2, None, None)], "a long, b string, c double")
+    for profile, column in ((approx_column_profile, "approx_distinct_count"), (column_profile, "distinct_count")):
+        got = {r.column_name: (r.row_count, r.null_count, r[column]) for r in profile({"t": df}).collect()}
+        assert got == {"a": (2, 0, 2), "b": (2, 2, 0), "c": (2, 2, 0)}
+        empty = {r.column_name: r[column] for r in profile({"t": df.limit(0)}).collect()}
+        assert empty == {"a": 0, "b": 0, "c": 0}
