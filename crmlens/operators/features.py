@@ -251,33 +251,38 @@ def avg_days_between_services(transactions: DataFrame, config: CrmConfig = DEFAU
     )
 
 
+SERVICE_GAP_BUCKET_MICROS = 3_600_000_000  # one hour
+
+
 def service_gaps(transactions: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every dated service visit with the previous visit of the same customer.
 
-    Windows are partitioned by (customer, day), so a customer's history is
-    never sorted in one task: within a day the previous visit comes from a
-    lag, and the first visit of a day takes the last visit of the previous
-    service day from a per-day aggregate (one row per customer-day).
-    Visits at one instant are consecutive; all but the first of them get
-    that instant as previous.
+    Windows are partitioned by (customer, hour), so a customer's history is
+    never sorted in one task: within an hour the previous visit comes from a
+    lag, and the first visit of an hour takes the last visit of the
+    customer's previous busy hour from a per-hour aggregate (one row per
+    customer-hour, so that window is bounded by the hours in the data's
+    time span). Visits at one instant are consecutive; all but the first of
+    them get that instant as previous.
     """
     t = F.col("transaction_date")
+    bucket = F.floor(epoch_micros(t) / F.lit(SERVICE_GAP_BUCKET_MICROS)).cast("long")
     services = (
         _typed(transactions, config.service_type)
         .where(t.isNotNull())
         .select(KEY, "transaction_date")
-        .withColumn("_day", floor_days(epoch_micros(t)))
+        .withColumn("_bucket", bucket)
     )
-    daily = services.groupBy(KEY, "_day").agg(F.max("transaction_date").alias("_day_last"))
-    prev_day = daily.select(
+    per_bucket = services.groupBy(KEY, "_bucket").agg(F.max("transaction_date").alias("_bucket_last"))
+    prev_bucket = per_bucket.select(
         KEY,
-        "_day",
-        F.lag("_day_last").over(Window.partitionBy(KEY).orderBy("_day")).alias("_prev_day_last"),
+        "_bucket",
+        F.lag("_bucket_last").over(Window.partitionBy(KEY).orderBy("_bucket")).alias("_prev_bucket_last"),
     )
-    in_day = Window.partitionBy(KEY, "_day").orderBy("transaction_date")
-    rows = services.withColumn("_prev_in_day", F.lag("transaction_date").over(in_day))
-    previous = F.coalesce(F.col("_prev_in_day"), F.col("_prev_day_last"))
-    return rows.join(prev_day, [KEY, "_day"], "inner").select(
+    in_bucket = Window.partitionBy(KEY, "_bucket").orderBy("transaction_date")
+    rows = services.withColumn("_prev_in_bucket", F.lag("transaction_date").over(in_bucket))
+    previous = F.coalesce(F.col("_prev_in_bucket"), F.col("_prev_bucket_last"))
+    return rows.join(prev_bucket, [KEY, "_bucket"], "inner").select(
         KEY,
         "transaction_date",
         previous.alias("previous_service_date"),

@@ -74,3 +74,32 @@ def test_first_service_after_purchase_hot_customer(spark):
         if ok:
             expected[cid] = min(ok)
     assert got == expected
+
+
+def test_service_gaps_match_brute_force(spark):
+    rng = random.Random(5)
+    base = dt.datetime(2023, 6, 1)
+    rows = []
+    for cid in range(1, 15):
+        for _ in range(rng.randint(1, 30)):
+            rows.append((cid, base + dt.timedelta(minutes=rng.randint(0, 60 * 24 * 6))))
+    rows += [rows[0], rows[0], rows[3]]
+    tx = spark.createDataFrame(
+        [(i, cid, t, "service", Decimal("1.00"), t) for i, (cid, t) in enumerate(rows)], RAW_SCHEMAS["raw_transactions"]
+    )
+    got = [
+        (r.customer_id, r.transaction_date, r.previous_service_date, r.gap_days)
+        for r in features.service_gaps(tx).collect()
+    ]
+    expected = []
+    by_customer: dict[int, list[dt.datetime]] = {}
+    for cid, t in rows:
+        by_customer.setdefault(cid, []).append(t)
+    for cid, times in by_customer.items():
+        times.sort()
+        previous = None
+        for t in times:
+            gap = None if previous is None else (t - previous) // dt.timedelta(days=1)
+            expected.append((cid, t, previous, gap))
+            previous = t
+    assert sorted(map(repr, got)) == sorted(map(repr, expected))
