@@ -4,6 +4,12 @@
     python -m crmlens reports  --raw RAW_DIR --refined REFINED_DIR --out REPORTS_DIR
     python -m crmlens audit    --raw RAW_DIR --refined REFINED_DIR [--fail-on-error]
     python -m crmlens convert  --csv CSV_DIR --out PARQUET_DIR
+    python -m crmlens stream   JOB --source ARRIVALS_DIR --raw RAW_DIR --out OUT_DIR [--once]
+
+JOB is one of clean-interactions, clean-transactions, test-drive-followups,
+shadow-profiles or campaign-response. Without --once the stream keeps
+running on a one-minute trigger; with it, it processes what has arrived and
+stops. Either way it resumes from OUT_DIR/_checkpoints.
 
 Spark settings come from spark-submit or the environment as usual; the
 session also needs spark.checkpoint.dir naming a shared folder.
@@ -17,6 +23,15 @@ import logging
 from crmlens.operators.audit import assert_audit
 from crmlens.plans import batch, conversion
 from crmlens.session import build_session
+from crmlens.streaming import runners
+
+STREAMS = {
+    "clean-interactions": runners.start_clean_interactions,
+    "clean-transactions": runners.start_clean_transactions,
+    "test-drive-followups": runners.start_test_drive_followups,
+    "shadow-profiles": runners.start_shadow_profiles,
+    "campaign-response": runners.start_campaign_response,
+}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -37,6 +52,13 @@ def main(argv: list[str] | None = None) -> int:
     convert = sub.add_parser("convert", help="convert raw CSV exports to Parquet tables")
     convert.add_argument("--csv", required=True)
     convert.add_argument("--out", required=True)
+    stream = sub.add_parser("stream", help="run a streaming job over arriving raw fact files")
+    stream.add_argument("job", choices=sorted(STREAMS))
+    stream.add_argument("--source", required=True)
+    stream.add_argument("--raw", required=True)
+    stream.add_argument("--out", required=True)
+    stream.add_argument("--once", action="store_true")
+    stream.add_argument("--files-per-trigger", type=int, default=None)
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -54,6 +76,11 @@ def main(argv: list[str] | None = None) -> int:
             report.show(truncate=False)
     elif args.command == "convert":
         conversion.parquet_table_conversion(spark, args.csv, args.out).show(truncate=False)
+    elif args.command == "stream":
+        query = STREAMS[args.job](
+            spark, args.source, args.raw, args.out, available_now=args.once, files_per_trigger=args.files_per_trigger
+        )
+        query.awaitTermination()
     return 0
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from crmlens.__main__ import main
 from crmlens.operators.audit import AuditFailed
-from crmlens.plans import batch
+from crmlens.plans import batch, cleaning
 from crmlens.sources.tables import read_latest
 
 
@@ -29,3 +31,15 @@ def test_audit_can_fail_the_run(spark, data_root, tmp_path):
     with pytest.raises(AuditFailed):
         main(["audit", "--raw", raw, "--refined", refined, "--fail-on-error"])
     assert main(["audit", "--raw", raw, "--refined", refined]) == 0
+
+
+def test_stream_catch_up_run(spark, data_root, tmp_path):
+    source = tmp_path / "arrivals"
+    source.mkdir()
+    shutil.copy(f"{data_root}/sf0.001/raw_transactions.parquet", source / "part-0.parquet")
+    out = str(tmp_path / "out")
+    raw = f"{data_root}/sf0.001"
+    assert main(["stream", "clean-transactions", "--source", str(source), "--raw", raw, "--out", out, "--once"]) == 0
+    assert sorted(map(repr, spark.read.parquet(f"{out}/clean_transactions").collect())) == sorted(
+        map(repr, cleaning.clean_transactions(spark, raw).collect())
+    )
