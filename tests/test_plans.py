@@ -55,3 +55,19 @@ def test_master_dedup_aggregates_before_the_shuffle(spark, raw_dir):
 def test_campaign_lookup_is_broadcast(spark, raw_dir):
     text = plan_text(reports.campaign_channel_response(spark, raw_dir))
     assert "BroadcastHashJoin" in text
+
+
+def test_hot_keys_skip_the_shuffle(spark):
+    from crmlens.operators.joins import skew_safe_join
+
+    left = spark.createDataFrame([(1, i) for i in range(50)] + [(k, k) for k in range(2, 30)], "k long, v long")
+    right = spark.createDataFrame([(k, f"r{k}") for k in range(1, 30)], "k long, w string")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        joined = skew_safe_join(left, right, "k", "inner", min_rows=10)
+        text = plan_text(joined)
+        assert "BroadcastHashJoin" in text and "SortMergeJoin" in text
+        assert joined.count() == 78
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
