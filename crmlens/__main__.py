@@ -81,6 +81,7 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.source, args.raw, args.out, available_now=args.once, files_per_trigger=args.files_per_trigger
         )
         query.awaitTermination()
+        runners.release_static()
     return 0
 
 

@@ -29,18 +29,30 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+_PERSISTED: list[DataFrame] = []
+
+
 def prepared_static(df: DataFrame, key: str, max_broadcast_rows: int) -> DataFrame:
     """A static table joined in every micro-batch, prepared once.
 
     Broadcast when it provably holds at most `max_broadcast_rows` rows.
     Otherwise it is hash-partitioned on the key and persisted, so each
     micro-batch shuffles only its own new rows to meet it rather than
-    shuffling the whole static table again.
+    shuffling the whole static table again; release_static() frees it once
+    the stream has stopped.
     """
     if fits_in(df, max_broadcast_rows):
         return F.broadcast(df)
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(partitions, key).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = df.repartition(partitions, key).persist(StorageLevel.MEMORY_AND_DISK)
+    _PERSISTED.append(prepared)
+    return prepared
+
+
+def release_static() -> None:
+    """Unpersist the static tables prepared for streams that have since stopped."""
+    while _PERSISTED:
+        _PERSISTED.pop().unpersist()
 
 
 def _static_ids(ids: DataFrame, max_broadcast_rows: int) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The customer master (or the raw customer table) is built or read once,
 written to the output folder and read back before the stream starts, so
-every micro-batch joins the same static snapshot.
+every micro-batch joins the same static snapshot. Call release_static()
+after a stream stops to free a static side that had to be persisted.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from crmlens.config import DEFAULT_CONFIG, CrmConfig
 from crmlens.operators.customers import customer_360, survivors
 from crmlens.sources.tables import read_latest, read_table, write_table
 from crmlens.streaming import jobs
+from crmlens.streaming.jobs import release_static as release_static
 
 
 def static_master(spark: SparkSession, raw_dir: str, out_dir: str, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
