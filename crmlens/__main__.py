@@ -4,7 +4,7 @@
     python -m crmlens reports  --raw RAW_DIR --refined REFINED_DIR --out REPORTS_DIR
     python -m crmlens audit    --raw RAW_DIR --refined REFINED_DIR [--fail-on-error]
     python -m crmlens convert  --csv CSV_DIR --out PARQUET_DIR
-    python -m crmlens stream   JOB --source ARRIVALS_DIR --raw RAW_DIR --out OUT_DIR [--once]
+    python -m crmlens stream   JOB --source ARRIVALS_DIR --raw RAW_DIR --out OUT_DIR [--once] [--rocksdb-state]
 
 JOB is one of clean-interactions, clean-transactions, test-drive-followups,
 shadow-profiles or campaign-response. Without --once the stream keeps
@@ -59,6 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--out", required=True)
     stream.add_argument("--once", action="store_true")
     stream.add_argument("--files-per-trigger", type=int, default=None)
+    stream.add_argument("--rocksdb-state", action="store_true", help="keep streaming state in RocksDB")
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -77,6 +78,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "convert":
         conversion.parquet_table_conversion(spark, args.csv, args.out).show(truncate=False)
     elif args.command == "stream":
+        if args.rocksdb_state:
+            runners.use_rocksdb_state(spark)
         query = STREAMS[args.job](
             spark, args.source, args.raw, args.out, available_now=args.once, files_per_trigger=args.files_per_trigger
         )

@@ -18,6 +18,20 @@ from crmlens.streaming import jobs
 from crmlens.streaming.jobs import release_static as release_static
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spilled to local disk, checkpointed).
+
+    For stateful streams whose state outgrows executor memory (shadow
+    profiles keep one entry per unknown id). Set it before a query first
+    starts: its checkpoint records the provider, and a restart must use the
+    same one.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def static_master(spark: SparkSession, raw_dir: str, out_dir: str, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
     """Build customer_360 from raw_customers once, write it and read it back."""
     version = write_table(customer_360(read_table(spark, raw_dir, "raw_customers"), config), f"{out_dir}/customer_360")
