@@ -11,15 +11,36 @@ import duckdb
 RAW_VIEWS = ("raw_customers", "raw_interactions", "raw_transactions", "raw_campaigns", "customer_sync")
 
 
-def duckdb_rows(sf_dir: str, sql: str, views=RAW_VIEWS):
+SPARK_TYPE_OF = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "TIMESTAMP": "timestamp_ntz",
+    "DATE": "date",
+    "BOOLEAN": "boolean",
+}
+
+
+def _connect(sf_dir: str, views=RAW_VIEWS):
     con = duckdb.connect()
     for name in views:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf_dir}/{name}.parquet')")
-    cur = con.execute(sql)
+    return con
+
+
+def duckdb_rows(sf_dir: str, sql: str, views=RAW_VIEWS):
+    cur = _connect(sf_dir, views).execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 
 
+def duckdb_types(sf_dir: str, sql: str, views=RAW_VIEWS):
+    """(column, Spark type name) of the SQL's result, as DuckDB describes it."""
+    described = _connect(sf_dir, views).execute(f"DESCRIBE {sql}").fetchall()
+    return [(col, SPARK_TYPE_OF.get(dtype, dtype.lower())) for col, dtype, *_ in described]
+
+
 def _norm(v):
     if v is None:
         return ("~null",)
@@ -49,9 +70,10 @@ def spark_rows(df):
 
 
 def assert_same(df, sf_dir: str, sql: str, ordered_by: str | None = None):
-    """Same columns and the same multiset of rows (floats to 9 digits)."""
+    """Same columns and types, and the same multiset of rows (floats to 9 digits)."""
     cols, expected = duckdb_rows(sf_dir, sql)
     assert list(df.columns) == cols, (list(df.columns), cols)
+    assert df.dtypes == duckdb_types(sf_dir, sql), (df.dtypes, duckdb_types(sf_dir, sql))
     got = spark_rows(df)
     assert len(got) == len(expected), (len(got), len(expected))
     g, e = normalized(got), normalized(expected)

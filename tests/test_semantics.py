@@ -235,3 +235,22 @@ def test_scale_conf_sizes_partitions():
     conf = scale_conf(100 << 40, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert int(scale_conf(1 << 30, 64)["spark.sql.shuffle.partitions"]) == 192
+
+
+def test_null_state_ranks_as_its_own_group_and_empty_evidence_has_no_row(spark):
+    master = spark.createDataFrame(
+        [(1, None), (2, None), (3, "SP"), (4, "sp")], "customer_id long, state string"
+    )
+    tx = tx_df(spark, [
+        (1, T(2024, 1, 1), "purchase", "10"),
+        (2, T(2024, 1, 1), "purchase", "20"),
+        (3, T(2024, 1, 1), "purchase", "5"),
+        (4, T(2024, 1, 1), "purchase", "7"),
+    ])
+    got = sorted(
+        (r.state or "", r.customer_id, r.rank_in_state) for r in reports.top_customers_per_state(master, tx).collect()
+    )
+    assert got == [("", 1, 2), ("", 2, 1), ("SP", 3, 1), ("sp", 4, 1)]
+    assert reports.top_spender_in_state(master.where("state = 'RJ'"), tx).count() == 0
+    empty_rates = spark.createDataFrame([], "channel string, response_rate double")
+    assert reports.top_response_channel(empty_rates).count() == 0
