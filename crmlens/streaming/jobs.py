@@ -150,20 +150,64 @@ def write_changes(changes_dir: str):
     return sink
 
 
-def latest_profiles(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """The current shadow profile table: the latest emitted row of every id.
+def _batch_id(folder: str) -> int:
+    return int(folder.rstrip("/").rsplit("batch=", 1)[-1])
 
-    The change folders are listed on the driver (one entry per micro-batch)
-    and read together; the per-id pick is an aggregate on the cluster.
-    """
-    versions = [v for b in subfolders(spark, changes_dir, "batch=") for v in complete_versions(spark, b)[:1]]
-    changes = spark.read.parquet(*versions)
+
+def _latest_per_id(changes: DataFrame) -> DataFrame:
     latest = changes.groupBy(KEY).agg(
-        F.max_by(F.struct("first_seen", "interaction_count"), "batch_id").alias("_p")
-    )
-    return latest.select(
-        KEY, "_p.first_seen", "_p.interaction_count", F.lit(True).alias("is_shadow")
+        F.max_by(F.struct("first_seen", "interaction_count", "batch_id"), "batch_id").alias("_p")
     )
+    return latest.select(KEY, "_p.first_seen", "_p.interaction_count", "_p.batch_id")
+
+
+def _profile_changes(spark: SparkSession, changes_dir: str, snapshot_table: str | None) -> DataFrame | None:
+    """The latest snapshot (if any) plus the change batches written after it."""
+    parts = []
+    through = -1
+    if snapshot_table is not None and complete_versions(spark, snapshot_table):
+        snapshot = spark.read.parquet(complete_versions(spark, snapshot_table)[-1])
+        parts.append(snapshot)
+        through = snapshot.agg(F.max("batch_id")).first()[0]
+        through = -1 if through is None else through
+    newer = [b for b in subfolders(spark, changes_dir, "batch=") if _batch_id(b) > through]
+    versions = [v for b in newer for v in complete_versions(spark, b)[:1]]
+    if versions:
+        parts.append(spark.read.parquet(*versions).select(KEY, "first_seen", "interaction_count", "batch_id"))
+    if not parts:
+        return None
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def latest_profiles(spark: SparkSession, changes_dir: str, snapshot_table: str | None = None) -> DataFrame:
+    """The current shadow profile table: the latest emitted row of every id.
+
+    Reads the latest compacted snapshot (see compact_profiles) and only the
+    change batches written after it, so the number of folders read stays
+    bounded by the batches since the last compaction.
+    """
+    changes = _profile_changes(spark, changes_dir, snapshot_table)
+    if changes is None:
+        return spark.createDataFrame(
+            [], "customer_id bigint, first_seen timestamp_ntz, interaction_count bigint, is_shadow boolean"
+        )
+    return _latest_per_id(changes).select(KEY, "first_seen", "interaction_count", F.lit(True).alias("is_shadow"))
+
+
+def compact_profiles(spark: SparkSession, changes_dir: str, snapshot_table: str) -> str | None:
+    """Fold the change batches into a new version of the snapshot table.
+
+    The snapshot keeps each id's latest row with its batch_id, so later reads
+    start from it; nothing is deleted, old batches and versions stay for
+    storage retention to expire. Returns the new version's path.
+    """
+    changes = _profile_changes(spark, changes_dir, snapshot_table)
+    if changes is None:
+        return None
+    return write_table(_latest_per_id(changes), snapshot_table)
 
 
 def start_shadow_profiles(

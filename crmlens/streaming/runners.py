@@ -95,7 +95,13 @@ def start_shadow_profiles(
 
 
 def shadow_profiles_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return jobs.latest_profiles(spark, f"{out_dir}/shadow_profile_changes")
+    """The current shadow profiles: the latest snapshot plus the changes after it."""
+    return jobs.latest_profiles(spark, f"{out_dir}/shadow_profile_changes", f"{out_dir}/shadow_profiles")
+
+
+def compact_shadow_profiles(spark: SparkSession, out_dir: str) -> str | None:
+    """Fold the shadow profile changes into a new snapshot version (run periodically)."""
+    return jobs.compact_profiles(spark, f"{out_dir}/shadow_profile_changes", f"{out_dir}/shadow_profiles")
 
 
 def campaign_response_table(spark: SparkSession, out_dir: str) -> DataFrame:
