@@ -173,15 +173,23 @@ def complete_versions(spark: SparkSession, table: str) -> list[str]:
     return [v for v in subfolders(spark, table, VERSION_PREFIX) if path_exists(spark, f"{v}/_SUCCESS")]
 
 
+def latest_version_or_none(spark: SparkSession, table: str) -> str | None:
+    """The newest complete version of a table, checking from the newest down."""
+    for version in reversed(subfolders(spark, table, VERSION_PREFIX)):
+        if path_exists(spark, f"{version}/_SUCCESS"):
+            return version
+    return None
+
+
 def latest_version(spark: SparkSession, table: str) -> str:
-    versions = complete_versions(spark, table)
-    if not versions:
+    version = latest_version_or_none(spark, table)
+    if version is None:
         raise FileNotFoundError(f"no complete version of table {table}")
-    return versions[-1]
+    return version
 
 
 def is_versioned(spark: SparkSession, table: str) -> bool:
-    return bool(complete_versions(spark, table))
+    return latest_version_or_none(spark, table) is not None
 
 
 def write_table(df: DataFrame, table: str, fmt: str = "parquet", options: dict | None = None) -> str:

@@ -12,7 +12,7 @@ from crmlens.functions import as_event_time
 from crmlens.operators.facts import flag_zero_purchases, null_negative_durations
 from crmlens.operators.joins import MAX_BROADCAST_ROWS, fits_in
 from crmlens.operators.reports import campaign_periods, in_period, channel_response_from_counts
-from crmlens.sources.tables import RAW_SCHEMAS, complete_versions, subfolders, write_table
+from crmlens.sources.tables import RAW_SCHEMAS, latest_version_or_none, subfolders, write_table
 
 KEY = "customer_id"
 
@@ -143,7 +143,7 @@ def write_changes(changes_dir: str):
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         target = f"{changes_dir}/batch={batch_id:012d}"
-        if complete_versions(batch.sparkSession, target):
+        if latest_version_or_none(batch.sparkSession, target) is not None:
             return
         write_table(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), target)
 
@@ -165,13 +165,14 @@ def _profile_changes(spark: SparkSession, changes_dir: str, snapshot_table: str
     """The latest snapshot (if any) plus the change batches written after it."""
     parts = []
     through = -1
-    if snapshot_table is not None and complete_versions(spark, snapshot_table):
-        snapshot = spark.read.parquet(complete_versions(spark, snapshot_table)[-1])
+    latest_snapshot = latest_version_or_none(spark, snapshot_table) if snapshot_table is not None else None
+    if latest_snapshot is not None:
+        snapshot = spark.read.parquet(latest_snapshot)
         parts.append(snapshot)
         through = snapshot.agg(F.max("batch_id")).first()[0]
         through = -1 if through is None else through
     newer = [b for b in subfolders(spark, changes_dir, "batch=") if _batch_id(b) > through]
-    versions = [v for b in newer for v in complete_versions(spark, b)[:1]]
+    versions = [v for v in (latest_version_or_none(spark, b) for b in newer) if v is not None]
     if versions:
         parts.append(spark.read.parquet(*versions).select(KEY, "first_seen", "interaction_count", "batch_id"))
     if not parts:
