@@ -49,7 +49,7 @@ def skew_safe_join(
     right: DataFrame,
     key: str,
     how: str = "inner",
-    min_rows: int = HOT_KEY_ROWS,
+    min_rows: int | None = HOT_KEY_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
     """Equi-join on `key` that never sends a hot key's rows through one shuffle task.
@@ -60,10 +60,13 @@ def skew_safe_join(
     the list reaching the driver is bounded) are found first. Their rows
     join a broadcast of the few matching `right` rows where they lie, with
     no shuffle; all other rows, NULL keys included, take the ordinary
-    shuffle join. With no hot key the result is the ordinary join.
+    shuffle join. With no hot key, or with min_rows None (a caller that
+    knows its keys are balanced), the result is the ordinary join.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
+    if min_rows is None:
+        return left.join(right, key, how)
     hot = [row[0] for row in hot_keys(left, key, min_rows, max_hot_keys).collect()]
     if not hot:
         return left.join(right, key, how)
