@@ -34,7 +34,7 @@ SKETCH = 32
 RAREST = 22  # a pair at the threshold shares 11 or more of 32 retained hashes but for one in 20,000
 LEAST_ESTIMATE = 45  # percent; 3.9 standard deviations of the estimate below the threshold
 LONG_LIST = 32
-BLOCK_MEMBERS = 512
+BLOCK_MEMBERS = 1024
 BLOCK_SHINGLES = 1 << 20
 COLUMNS = 4096
 
