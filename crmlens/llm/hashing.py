@@ -12,6 +12,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
 SLICE_BYTES = 4 << 20
@@ -41,7 +42,7 @@ def _powers(n: int, factor: int) -> np.ndarray:
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Row ranges of at most SLICE_BYTES of text each, or of one row."""
-    sizes = np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0), dtype=np.int64))
+    sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64))
     at = 0
     while at < len(texts):
         end = int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + SLICE_BYTES, "right"))
@@ -50,7 +51,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
 
 def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(data, starts, ends, bounds): all bytes, each word's place in them, and the first word of every text, with the number of words last."""
-    texts = pa.compute.fill_null(texts.cast(pa.large_binary()), b"")
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ _FOLD[128:] = np.arange(128, 256)
 
 def gram_counts(texts: pa.Array) -> Iterator[np.ndarray]:
     """How often each hashed n-gram occurs in each text, for some texts at a time."""
-    texts = pa.compute.fill_null(texts.cast(pa.large_binary()), b"")
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     for first, last in text_slices(texts):
         for low in range(first, last, ROWS):
             part = texts.slice(low, min(ROWS, last - low))

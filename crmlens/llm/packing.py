@@ -9,8 +9,10 @@ drawn from.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,28 @@ OUT_BYTES = 8 << 20
 PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
+# How byte-level BPE splits text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _ranked(definition: str):
+    """A faster encoder with the same ids, or None for a tokenizer that isn't plain byte-level BPE in rank order."""
+    import tiktoken
+
+    spec = json.loads(definition)
+    vocab, merges = spec["model"].get("vocab"), spec["model"].get("merges") or []
+    merged = [vocab.get("".join(m if isinstance(m, list) else m.split(" ")), -1) for m in merges]
+    before = spec.get("pre_tokenizer") or {}
+    if before.get("type") != "ByteLevel" or before.get("add_prefix_space") or spec.get("normalizer") or merged != sorted(merged):
+        return None
+    # Vocabularies write printable bytes as themselves and the others, in order, as the characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(printable)))}
+    special = {t["content"] for t in spec.get("added_tokens", [])}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocab.items() if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 class ChunkTokenizer:
     """A byte-level BPE tokenizer that encodes each distinct chunk of text once.
 
@@ -42,6 +66,8 @@ class ChunkTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.ranked = _ranked(definition)
+        self.special = [t["content"] for t in json.loads(definition).get("added_tokens", [])]
         self._clear()
 
     def _clear(self) -> None:
@@ -50,7 +76,10 @@ class ChunkTokenizer:
         self.ends = np.zeros(1 << 16, np.int64)  # ends[k + 1] ends chunk k, ends[0] is 0
 
     def _learn(self, chunks: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        if self.ranked and not any(token in chunk for token in self.special for chunk in chunks):
+            found = [self.ranked.encode_ordinary(chunk) for chunk in chunks]
+        else:
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
         n, lengths = len(self.known), np.fromiter(map(len, found), np.int64, len(found))
         while len(self.ends) < n + len(found) + 1:
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
@@ -87,6 +116,12 @@ class ChunkTokenizer:
         return self.ids[np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)]
 
 
+@lru_cache(1)
+def chunk_tokenizer(definition: str) -> ChunkTokenizer:
+    """The tokenizer of this process, which later tasks find with its chunks."""
+    return ChunkTokenizer(definition)
+
+
 def piece_lengths(n: int, longest: int = MAX_LENGTH) -> list[int]:
     """Powers of two, longest first, that sum to n; only the longest may repeat."""
     return [longest] * (n // longest) + [1 << k for k in range(longest.bit_length() - 2, -1, -1) if n % longest >> k & 1]
@@ -94,7 +129,7 @@ def piece_lengths(n: int, longest: int = MAX_LENGTH) -> list[int]:
 
 def _packer(definition: str, longest: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ChunkTokenizer(definition)
+        tokenizer = chunk_tokenizer(definition)
         schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())])
         rows: list[tuple] = []
         held = 0
