@@ -27,8 +27,6 @@ class CrmConfig:
     test_drive_type: str = "test_drive"
     audit_state: str = "SP"
     followup_delay_hours: int = 2
-    # Re-deliveries of one event arrive at most this long after the first copy.
-    redelivery_window: str = "3 days"
     # Customers without an email are merged into one record unless this is set.
     keep_null_emails: bool = False
     # A customer with linked interactions but no positive one gets NULL, or 0 if set.

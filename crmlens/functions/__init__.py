@@ -3,7 +3,6 @@
 from crmlens.functions.text import WHITESPACE, normalize_email_col, normalize_phone_col
 from crmlens.functions.time import (
     MICROS_PER_DAY,
-    as_event_time,
     days_between,
     epoch_micros,
     floor_days,
@@ -19,5 +18,4 @@ __all__ = [
     "epoch_micros",
     "floor_days",
     "ntz_literal",
-    "as_event_time",
 ]

@@ -45,12 +45,9 @@ def epoch_micros(col: Column | str) -> Column:
 def floor_days(micros: Column) -> Column:
     """floor(micros / 24 hours) as a bigint, exact for any sign.
 
-    decimal(20,0) / decimal(11,0) keeps 12 fractional digits, enough that a
-    remainder of one microsecond short of a day never rounds up to a day.
+    The rest of a day is taken off first, so that the quotient is whole.
     """
-    return F.floor(
-        micros.cast("decimal(20,0)") / F.lit(MICROS_PER_DAY).cast("decimal(11,0)")
-    ).cast("long")
+    return F.round((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("long")
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:
@@ -60,12 +57,3 @@ def days_between(start: Column | str, end: Column | str) -> Column:
     reference instant gives -1, and two visits 23 hours apart give 0.
     """
     return floor_days(epoch_micros(end) - epoch_micros(start))
-
-
-def as_event_time(col: Column | str) -> Column:
-    """A zoned timestamp with the same wall-clock reading as a UTC instant.
-
-    Watermarks need TIMESTAMP, not TIMESTAMP_NTZ; going through epoch
-    microseconds keeps the conversion monotone in every session zone.
-    """
-    return F.timestamp_micros(epoch_micros(col))

@@ -4,7 +4,7 @@ Spark's shuffle joins send every row of a key to one task. CRM facts are
 skewed (a fleet account, a NULL or placeholder key), so the joins here
 split the work:
 
-* ``bounded_broadcast`` broadcasts a lookup table only after checking that
+* ``lookup_join`` broadcasts a lookup table only after checking that
   it holds at most a given number of rows; larger tables are shuffled.
 * ``skew_safe_join`` finds the heaviest keys of the large side (a bounded
   top-k list), joins their rows through a broadcast of the matching lookup
@@ -25,13 +25,8 @@ MAX_BROADCAST_ROWS = 1_000_000  # a campaign-sized row is under 100 bytes, so at
 
 
 def fits_in(df: DataFrame, max_rows: int) -> bool:
-    """True when `df` has at most `max_rows` rows; reads at most max_rows + 1 rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A broadcast hint on `df` if its row count is within `max_rows`, else `df` as is."""
-    return F.broadcast(df) if fits_in(df, max_rows) else df
+    """True when `df` has at most `max_rows` rows, counted where they lie."""
+    return df.count() <= max_rows
 
 
 def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> DataFrame:

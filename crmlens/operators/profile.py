@@ -96,13 +96,16 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
 def _sketch_input(df: DataFrame, col: str):
     """A column value the HLL sketch accepts (integers, strings) with equality kept.
 
-    Other types go through their text form; -0.0 is folded into 0.0 first,
+    The sketch passes over empty strings, so strings get a constant first
+    character. Other types go through their text form; -0.0 is folded into 0.0 first,
     as distinct counting treats them as one value.
     """
     dtype = dict(df.dtypes)[col]
     c = F.col(col)
-    if dtype in ("bigint", "int", "string"):
+    if dtype in ("bigint", "int"):
         return c
+    if dtype == "string":
+        return F.concat(F.lit("="), c)
     if dtype in ("double", "float"):
         return F.when(c == 0, F.lit(0.0)).otherwise(c).cast("string")
     return c.cast("string")

@@ -1,40 +1,47 @@
-"""Plans for the single audit checks and evidence over freshly built refined tables."""
+"""Plans for the single audit checks over the written refined tables, and for audit evidence."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crmlens.operators import audit
-from crmlens.operators.features import churn_features
 from crmlens.plans import sqlparts as sp
+from crmlens.plans.batch import read_refined, refresh_refined_layer
 from crmlens.plans.inputs import raw_inputs
+from crmlens.session import job_dir
 
 KEY = "customer_id"
 
 
+def _refined(spark: SparkSession, raw_dir: str, refined_dir: str | None) -> dict[str, DataFrame]:
+    """The refined tables as written in refined_dir, or by a refresh of their own when none is given."""
+    if refined_dir is None:
+        refined_dir = job_dir(spark, "audit", fresh=True)
+        refresh_refined_layer(spark, raw_dir, refined_dir)
+    return read_refined(spark, refined_dir)
+
+
 def check_email_unique(spark: SparkSession, raw_dir: str) -> DataFrame:
     return audit.check_email_unique(raw_inputs(spark, raw_dir).master())
 
 
-def check_no_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = raw_inputs(spark, raw_dir)
-    return audit.check_no_orphans(raw.master(), raw.clean_interactions, raw.clean_transactions)
+def check_no_orphans(spark: SparkSession, raw_dir: str, refined_dir: str | None = None) -> DataFrame:
+    t = _refined(spark, raw_dir, refined_dir)
+    return audit.check_no_orphans(t["customer_360"], t["clean_interactions"], t["clean_transactions"])
 
 
-def check_non_negative_duration(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return audit.check_non_negative_duration(raw_inputs(spark, raw_dir).clean_interactions)
+def check_non_negative_duration(spark: SparkSession, raw_dir: str, refined_dir: str | None = None) -> DataFrame:
+    return audit.check_non_negative_duration(_refined(spark, raw_dir, refined_dir)["clean_interactions"])
 
 
-def check_feature_grain(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = raw_inputs(spark, raw_dir)
-    features = churn_features(raw.survivor_ids, raw.interactions, raw.transactions, raw.config)
-    return audit.check_feature_grain(features, raw.master())
+def check_feature_grain(spark: SparkSession, raw_dir: str, refined_dir: str | None = None) -> DataFrame:
+    t = _refined(spark, raw_dir, refined_dir)
+    return audit.check_feature_grain(t["churn_features"], t["customer_360"])
 
 
-def reconcile_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = raw_inputs(spark, raw_dir)
-    features = churn_features(raw.survivor_ids, raw.interactions, raw.transactions, raw.config)
-    return audit.reconcile_revenue(features, raw.clean_transactions, raw.config)
+def reconcile_revenue(spark: SparkSession, raw_dir: str, refined_dir: str | None = None) -> DataFrame:
+    t = _refined(spark, raw_dir, refined_dir)
+    return audit.reconcile_revenue(t["churn_features"], t["clean_transactions"])
 
 
 def converted_customer_count(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -88,9 +95,6 @@ SELECT 'revenue_reconciles' AS check_name, observed, expected,
        CAST(abs(observed - expected) AS DECIMAL(38,2)) AS gap, round(observed, 2) = round(expected, 2) AS passed
 FROM sums"""
 
-CONVERTED_CUSTOMER_COUNT_SQL = f"""WITH {sp.CLEAN_CTES}, {sp.FIRST_PURCHASE_CTE}
-SELECT count(DISTINCT customer_id) AS converted_customers FROM converted"""
-
 INACTIVE_CUSTOMER_COUNT_SQL = f"""WITH {sp.CLEAN_CTES},
 latest AS (SELECT customer_id, max(interaction_date) AS m FROM ci WHERE customer_id IS NOT NULL GROUP BY customer_id)
 SELECT count(*) FILTER (WHERE m < {sp.INACTIVE_CUTOFF}) AS inactive_customers FROM latest"""

@@ -197,61 +197,3 @@ _SPINE = "(SELECT customer_id FROM c360)"
 
 CRM_REFRESH_BATCH_SQL = f"""WITH {sp.CLEAN_CTES}, {sp.feature_ctes(_SPINE, 'ci', 'ct')}
 SELECT * FROM features"""
-
-CRM_REPORTS_BATCH_SQL = f"""WITH {sp.CLEAN_CTES}, {sp.FIRST_PURCHASE_CTE}, {sp.CAMPAIGN_PAIRS_CTE},
-channels AS ({sp.CHANNEL_RESPONSE_SELECT}),
-inactive AS (
-  SELECT c.customer_id FROM c360 c JOIN ci i ON i.customer_id = c.customer_id
-  GROUP BY c.customer_id HAVING max(i.interaction_date) < {sp.INACTIVE_CUTOFF}
-),
-state_ranks AS (
-  SELECT c.state, c.customer_id,
-         rank() OVER (PARTITION BY c.state ORDER BY sum(t.amount) DESC) AS rank_in_state
-  FROM c360 c JOIN ct t ON t.customer_id = c.customer_id
-  WHERE t.transaction_type = 'purchase' AND t.amount > 0
-  GROUP BY c.state, c.customer_id
-)
-SELECT 'service_after_first_purchase' AS report_name, (SELECT count(*) FROM converted) AS row_count
-UNION ALL SELECT 'campaign_channel_response', (SELECT count(*) FROM channels)
-UNION ALL SELECT 'inactive_customers', (SELECT count(*) FROM inactive)
-UNION ALL SELECT 'top_customers_per_state', (SELECT count(*) FROM state_ranks WHERE rank_in_state <= 3)"""
-
-CRM_OUTPUT_AUDIT_SQL = f"""WITH {sp.CLEAN_CTES}, {sp.feature_ctes(_SPINE, 'ci', 'ct')}, {sp.FIRST_PURCHASE_CTE},
-orphans AS (
-  SELECT (SELECT count(*) FROM ci WHERE customer_id IS NULL
-            OR customer_id NOT IN (SELECT customer_id FROM c360)) AS oi,
-         (SELECT count(*) FROM ct WHERE customer_id IS NULL
-            OR customer_id NOT IN (SELECT customer_id FROM c360)) AS ot
-),
-money AS (
-  SELECT CAST(coalesce((SELECT sum(total_revenue) FROM features), 0) AS DECIMAL(38,2)) AS observed,
-         CAST(coalesce((SELECT sum(amount) FROM ct WHERE transaction_type = 'purchase' AND amount > 0), 0)
-              AS DECIMAL(38,2)) AS expected
-),
-rates AS (
-  SELECT channel, count(*) FILTER (WHERE outcome = 'interested') / count(*) AS response_rate
-  FROM ci WHERE campaign_id IS NOT NULL AND channel IS NOT NULL GROUP BY channel
-),
-latest AS (SELECT customer_id, max(interaction_date) AS m FROM ci GROUP BY customer_id),
-spender AS (
-  SELECT c.customer_id, coalesce(sum(t.amount), 0) AS total
-  FROM c360 c JOIN ct t ON t.customer_id = c.customer_id
-  WHERE c.state = 'SP' AND t.transaction_type = 'purchase' GROUP BY c.customer_id
-)
-SELECT 'email_unique' AS check_name, CAST(count(DISTINCT email) AS VARCHAR) AS observed,
-       CAST(count(*) AS VARCHAR) AS expected, count(DISTINCT email) = count(*) AS passed FROM c360
-UNION ALL SELECT 'no_orphan_interactions', CAST(oi AS VARCHAR), '0', oi = 0 FROM orphans
-UNION ALL SELECT 'no_orphan_transactions', CAST(ot AS VARCHAR), '0', ot = 0 FROM orphans
-UNION ALL SELECT 'no_negative_durations', CAST(count(*) FILTER (WHERE duration_seconds < 0) AS VARCHAR), '0',
-       count(*) FILTER (WHERE duration_seconds < 0) = 0 FROM ci
-UNION ALL SELECT 'feature_grain', CAST((SELECT count(*) FROM features) AS VARCHAR),
-       CAST((SELECT count(*) FROM c360) AS VARCHAR), (SELECT count(*) FROM features) = (SELECT count(*) FROM c360)
-UNION ALL SELECT 'revenue_reconciles', CAST(observed AS VARCHAR), CAST(expected AS VARCHAR),
-       round(observed, 2) = round(expected, 2) FROM money
-UNION ALL SELECT 'converted_customers', CAST(count(DISTINCT customer_id) AS VARCHAR), NULL, NULL FROM converted
-UNION ALL SELECT 'top_response_channel',
-       (SELECT channel FROM rates ORDER BY response_rate DESC, channel LIMIT 1), NULL, NULL
-UNION ALL SELECT 'inactive_customers', CAST(count(*) FILTER (WHERE m < {sp.INACTIVE_CUTOFF}) AS VARCHAR), NULL, NULL
-       FROM latest
-UNION ALL SELECT 'top_sp_spender',
-       (SELECT CAST(customer_id AS VARCHAR) FROM spender ORDER BY total DESC, customer_id LIMIT 1), NULL, NULL"""

@@ -63,33 +63,6 @@ def top_spender_in_state(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) of the plans above, over the raw tables as views.
 
-FIRST_PURCHASE_SQL = f"WITH {sp.CLEAN_CTES}, {sp.FIRST_PURCHASE_CTE} SELECT * FROM fp"
-
-SERVICE_AFTER_FIRST_PURCHASE_SQL = f"WITH {sp.CLEAN_CTES}, {sp.FIRST_PURCHASE_CTE} SELECT * FROM converted"
-
-CAMPAIGN_ATTRIBUTION_SQL = f"""WITH {sp.CLEAN_CTES}, {sp.CAMPAIGN_PAIRS_CTE}
-SELECT campaign_id, channel AS campaign_channel, interaction_id, interaction_date, outcome FROM pairs"""
-
-CAMPAIGN_CHANNEL_RESPONSE_SQL = f"WITH {sp.CLEAN_CTES}, {sp.CAMPAIGN_PAIRS_CTE} {sp.CHANNEL_RESPONSE_SELECT}"
-
-INACTIVE_CUSTOMERS_SQL = f"""WITH {sp.CLEAN_CTES}
-SELECT c.customer_id, c.segment,
-       {sp.days('max(i.interaction_date)', sp.AS_OF)} AS days_since_last_interaction
-FROM c360 c JOIN ci i ON i.customer_id = c.customer_id
-GROUP BY c.customer_id, c.segment
-HAVING max(i.interaction_date) < {sp.INACTIVE_CUTOFF}
-ORDER BY days_since_last_interaction DESC, c.customer_id"""
-
-TOP_CUSTOMERS_PER_STATE_SQL = f"""WITH {sp.CLEAN_CTES},
-ranked_totals AS (
-  SELECT c.state, c.customer_id, CAST(sum(t.amount) AS DECIMAL(28,2)) AS total_purchase_amount,
-         CAST(rank() OVER (PARTITION BY c.state ORDER BY sum(t.amount) DESC) AS INTEGER) AS rank_in_state
-  FROM c360 c JOIN ct t ON t.customer_id = c.customer_id
-  WHERE t.transaction_type = 'purchase' AND t.amount > 0
-  GROUP BY c.state, c.customer_id
-)
-SELECT * FROM ranked_totals WHERE rank_in_state <= 3"""
-
 _CHANNEL_RATES = """SELECT channel, count(*) FILTER (WHERE outcome = 'interested') / count(*) AS response_rate
 FROM ci WHERE campaign_id IS NOT NULL AND channel IS NOT NULL GROUP BY channel"""
 

@@ -13,6 +13,9 @@ files across tasks; otherwise exports at scale should be many files.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,6 +24,8 @@ from crmlens.sources.tables import (
     OPTIONAL_RAW_TABLES,
     RAW_SCHEMAS,
     REQUIRED_RAW_TABLES,
+    data_files,
+    hadoop_file,
     latest_version,
     path_exists,
     write_table,
@@ -74,11 +79,28 @@ def bind_csv_columns(text: DataFrame, schema: StructType) -> DataFrame:
     return text.select(*declared, *extra)
 
 
+def csv_header(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """The column names in the first line of a CSV file, decompressed by its extension."""
+    jvm = spark.sparkContext._jvm
+    fs, hadoop_path = hadoop_file(spark, file)
+    stream = fs.open(hadoop_path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(hadoop_path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        return tuple(next(csv.reader([reader.readLine() or ""]), ()))
+    finally:
+        reader.close()
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
     """Read one headed CSV export (a file or a folder of part files)."""
     options = {**CSV_READ_OPTIONS, "multiLine": "true" if multi_line else "false"}
-    text = spark.read.options(**options).csv(path)
-    return bind_csv_columns(text, schema)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in data_files(spark, path):
+        by_header.setdefault(csv_header(spark, file), []).append(file)
+    # Spark binds all files of one read by the first one's header.
+    same = [spark.read.options(**options).csv(files) for files in by_header.values()] or [spark.read.options(**options).csv(path)]
+    return bind_csv_columns(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), same), schema)
 
 
 def load_raw_csv_tables(spark: SparkSession, csv_dir: str, multi_line: bool = True) -> dict[str, DataFrame]:

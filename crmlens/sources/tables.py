@@ -124,7 +124,7 @@ def table_path(directory: str, name: str, fmt: str = "parquet") -> str:
 _HADOOP: dict = {}
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def hadoop_file(spark: SparkSession, path: str):
     """The Hadoop FileSystem of `path` and the path itself (handles cached per session)."""
     key = id(spark.sparkContext)
     if key not in _HADOOP:
@@ -134,13 +134,22 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(conf), hadoop_path
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files of a table: `path` itself, or what lies directly in that folder and isn't hidden."""
+    fs, hadoop_path = hadoop_file(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    found = [s for s in fs.listStatus(hadoop_path) if s.isFile() and s.getPath().getName()[0] not in "._"]
+    return sorted(s.getPath().toString() for s in found)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _fs_and_path(spark, path)
+    fs, hadoop_path = hadoop_file(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _fs_and_path(spark, path)
+    fs, hadoop_path = hadoop_file(spark, path)
     return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
 
 
@@ -157,7 +166,7 @@ def new_version_path(table: str) -> str:
 
 def subfolders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     """Folders directly below `path` whose name starts with `prefix`, by name."""
-    fs, hadoop_path = _fs_and_path(spark, path)
+    fs, hadoop_path = hadoop_file(spark, path)
     if not fs.exists(hadoop_path) or not fs.getFileStatus(hadoop_path).isDirectory():
         return []
     found = [

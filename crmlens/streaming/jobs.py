@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crmlens.config import DEFAULT_CONFIG, CrmConfig
-from crmlens.functions import as_event_time
 from crmlens.operators.facts import flag_zero_purchases, null_negative_durations
 from crmlens.operators.joins import MAX_BROADCAST_ROWS, fits_in
 from crmlens.operators.reports import campaign_periods, in_period, channel_response_from_counts
@@ -96,16 +95,13 @@ def test_drive_followups_stream(
 ) -> DataFrame:
     """One follow-up per test-drive transaction_id as transactions arrive.
 
-    Re-deliveries arrive within the configured window after the first copy;
-    dropDuplicatesWithinWatermark keeps each id in state for that long
-    (measured on arrival time) and then forgets it, so state stays bounded.
+    The ids of all test drives that have a follow-up stay in the stream's state,
+    so a drive gets one however late it arrives, and a re-delivery none however
+    late it comes. State grows by one id for each test drive.
     """
-    stamped = arrivals.withColumn("_arrived", as_event_time("received_at")).withWatermark(
-        "_arrived", config.redelivery_window
-    )
-    once = stamped.where(
+    once = arrivals.where(
         (F.col("transaction_type") == config.test_drive_type) & F.col("transaction_date").isNotNull()
-    ).dropDuplicatesWithinWatermark(["transaction_id"])
+    ).dropDuplicates(["transaction_id"])
     emails = prepared_static(c360.select(KEY, "email"), KEY, max_broadcast_rows)
     due = F.col("transaction_date") + F.make_dt_interval(F.lit(0), F.lit(config.followup_delay_hours))
     return once.join(emails, KEY, "left").select(
@@ -255,6 +251,10 @@ def start_campaign_response(
     interactions still count towards their channel.
     """
 
+    if latest_version_or_none(campaigns.sparkSession, report_path) is None:  # readers find idle channels before anything arrives
+        idle = campaigns.sparkSession.createDataFrame([], "campaign_id bigint, linked bigint, positive bigint")
+        write_table(channel_response_from_counts(campaigns, idle), report_path)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_table(channel_response_from_counts(campaigns, batch), report_path)
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crmlens.config import DEFAULT_CONFIG, CrmConfig
 from crmlens.operators.customers import customer_360, survivors
-from crmlens.sources.tables import read_latest, read_table, write_table
+from crmlens.sources.tables import latest_version_or_none, read_latest, read_table, write_table
 from crmlens.streaming import jobs
 from crmlens.streaming.jobs import release_static as release_static
 
@@ -32,10 +32,14 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
+def static_table(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """`df` written when a stream first starts; every restart reads that same version."""
+    return spark.read.parquet(latest_version_or_none(spark, table) or write_table(df, table))
+
+
 def static_master(spark: SparkSession, raw_dir: str, out_dir: str, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
     """Build customer_360 from raw_customers once, write it and read it back."""
-    version = write_table(customer_360(read_table(spark, raw_dir, "raw_customers"), config), f"{out_dir}/customer_360")
-    return spark.read.parquet(version)
+    return static_table(spark, customer_360(read_table(spark, raw_dir, "raw_customers"), config), f"{out_dir}/customer_360")
 
 
 def start_clean_interactions(
@@ -84,7 +88,7 @@ def start_shadow_profiles(
     spark: SparkSession, source_dir: str, raw_dir: str, out_dir: str, available_now: bool = True,
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    customers = spark.read.parquet(write_table(read_table(spark, raw_dir, "raw_customers"), f"{out_dir}/raw_customers"))
+    customers = static_table(spark, read_table(spark, raw_dir, "raw_customers"), f"{out_dir}/raw_customers")
     arrivals = jobs.read_arrivals(spark, source_dir, "raw_interactions", files_per_trigger)
     return jobs.start_shadow_profiles(
         jobs.shadow_profile_updates(arrivals, customers),
@@ -113,7 +117,7 @@ def start_campaign_response(
     files_per_trigger: int | None = None, config: CrmConfig = DEFAULT_CONFIG,
 ) -> StreamingQuery:
     ids = survivors(static_master(spark, raw_dir, out_dir, config))
-    campaigns = spark.read.parquet(write_table(read_table(spark, raw_dir, "raw_campaigns"), f"{out_dir}/raw_campaigns"))
+    campaigns = static_table(spark, read_table(spark, raw_dir, "raw_campaigns"), f"{out_dir}/raw_campaigns")
     arrivals = jobs.read_arrivals(spark, source_dir, "raw_interactions", files_per_trigger)
     return jobs.start_campaign_response(
         jobs.campaign_count_updates(arrivals, ids, campaigns, config),
