@@ -36,7 +36,8 @@ LEAST_ESTIMATE = 45  # percent; 3.9 standard deviations of the estimate below th
 LONG_LIST = 32
 BLOCK_MEMBERS = 1024
 BLOCK_SHINGLES = 1 << 20
-COLUMNS = 4096
+COLUMNS = 1024
+ROWS = 256
 
 
 def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -108,10 +109,11 @@ def _block_links(members: pd.DataFrame) -> pd.DataFrame:
         has = np.zeros((len(sets), COLUMNS), np.float32)
         has[owner[low:high], column[low:high] - at] = 1
         common += has @ has.T
-    linked = _similar(common.astype(np.int64), sizes[:, None], sizes[None, :])
+    strips = range(0, len(sets), ROWS)
+    linked = [_similar(common[i : i + ROWS].astype(np.int64), sizes[i : i + ROWS, None], sizes[None, :]) for i in strips]
     root = np.arange(len(sets))
     while True:
-        least = np.where(linked, root[None, :], len(sets)).min(axis=1)
+        least = np.concatenate([np.where(strip, root[None, :], len(sets)).min(axis=1) for strip in linked])
         least = np.minimum(root, least)
         least = least[least]
         if (least == root).all():
