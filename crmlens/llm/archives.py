@@ -13,7 +13,7 @@ import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlens.llm.tables import read
@@ -30,14 +30,19 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 DATE = "1970-01-01T00:00:00Z"  # of records whose capture time isn't known
 
 
+def named(pages: DataFrame) -> DataFrame:
+    """`pages` with record_name, which tells apart rows that share a page_id but not their url and html."""
+    return pages.withColumn("record_name", F.concat_ws(":", F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.hex(F.xxhash64("url", "html"))))
+
+
 def revisits(pages: DataFrame) -> DataFrame:
-    """(page_id, refers_to) of pages whose payload a page with a larger id has too.
+    """(record_name, refers_to) of pages whose payload a page with a larger id has too.
 
-    Only ids and digests are grouped and joined, not payloads.
+    Only names and digests are grouped and joined, not payloads.
     """
-    sizes = pages.select("page_id", F.octet_length("html").alias("size"), F.sha1(F.col("html").cast("binary")).alias("digest")).where(F.col("size") >= LEAST_REVISITED)
-    last = sizes.groupBy("digest", "size").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return sizes.join(last, ["digest", "size"]).where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    sizes = pages.select("record_name", "page_id", F.octet_length("html").alias("size"), F.sha1(F.col("html").cast("binary")).alias("digest")).where(F.col("size") >= LEAST_REVISITED)
+    last = sizes.groupBy("digest", "size").agg(F.max(F.struct("page_id", "record_name")).alias("last"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return sizes.join(last, ["digest", "size"]).where("page_id < last.page_id").select("record_name", F.col("last.record_name").alias("refers_to")).distinct()
 
 
 def _record(headers: list[tuple[str, object]], block: str) -> str:
@@ -45,32 +50,36 @@ def _record(headers: list[tuple[str, object]], block: str) -> str:
     return CRLF.join(lines) + END + block
 
 
-def page_records(page_id: int, url: str | None, html: str, digest: str, refers_to: int | None) -> Iterator[str]:
+def page_records(name: str, url: str | None, html: str, digest: str, refers_to: str | None) -> Iterator[str]:
     """The records of a page, without the blank lines that end them."""
-    name = f"<{URN}{page_id}>"
-    common = [("WARC-Target-URI", "".join((url or "").split()) or f"{URN}{page_id}"), ("WARC-Date", DATE)]
+    urn = f"{URN}{name}"
+    common = [("WARC-Target-URI", "".join((url or "").split()) or urn), ("WARC-Date", DATE)]
     status = f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}"
     kind = [("Content-Type", "application/http; msgtype=response"), ("WARC-Payload-Digest", f"sha1:{digest}")]
     if refers_to is not None:
         block = f"{status}Content-Length: {len(html.encode())}{END}"
-        yield _record([("WARC-Type", "revisit"), ("WARC-Record-ID", name), *common, *kind, ("WARC-Profile", PROFILE), ("WARC-Refers-To", f"<{URN}{refers_to}>")], block)
+        yield _record([("WARC-Type", "revisit"), ("WARC-Record-ID", f"<{urn}>"), *common, *kind, ("WARC-Profile", PROFILE), ("WARC-Refers-To", f"<{URN}{refers_to}>")], block)
         return
     chunks = (html[i : i + CHUNK_CHARS] for i in range(0, len(html), CHUNK_CHARS))
     body = "".join(f"{len(c.encode()):x}{CRLF}{c}{CRLF}" for c in chunks)
     block = f"{status}Transfer-Encoding: chunked{END}{body}0{END}"
     parts = [block[i : i + SEGMENT_CHARS] for i in range(0, len(block), SEGMENT_CHARS)]
     first = ("WARC-Segment-Number", 1 if len(parts) > 1 else None)
-    yield _record([("WARC-Type", "response"), ("WARC-Record-ID", name), *common, *kind, first], parts[0])
+    yield _record([("WARC-Type", "response"), ("WARC-Record-ID", f"<{urn}>"), *common, *kind, first], parts[0])
     for number, part in enumerate(parts[1:], 2):
         total = len(block.encode()) if number == len(parts) else None
-        own = [("WARC-Segment-Number", number), ("WARC-Segment-Origin-ID", name), ("WARC-Segment-Total-Length", total)]
-        yield _record([("WARC-Type", "continuation"), ("WARC-Record-ID", f"<{URN}{page_id}:{number}>"), *common, *own], part)
+        own = [("WARC-Segment-Number", number), ("WARC-Segment-Origin-ID", f"<{urn}>"), ("WARC-Segment-Total-Length", total)]
+        yield _record([("WARC-Type", "continuation"), ("WARC-Record-ID", f"<{urn}:{number}>"), *common, *own], part)
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Write pages (page_id, url, html) to gzipped archives in a new folder. A NULL html is an empty payload."""
-    pages = pages.select("page_id", F.col("url").cast("string").alias("url"), F.coalesce("html", F.lit("")).alias("html"))
-    rows = pages.join(revisits(pages), "page_id", "left").select("page_id", "url", "html", F.sha1(F.col("html").cast("binary")).alias("digest"), "refers_to")
+    """Write pages (page_id, url, html) to gzipped archives in a new folder.
+
+    A NULL html is an empty payload. Rows may share a page_id or lack one;
+    repeated rows are written as often as they occur, under one record name.
+    """
+    pages = named(pages.select("page_id", F.col("url").cast("string").alias("url"), F.coalesce("html", F.lit("")).alias("html")))
+    rows = pages.join(revisits(pages), "record_name", "left").select("record_name", "url", "html", F.sha1(F.col("html").cast("binary")).alias("digest"), "refers_to")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,7 +122,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Columns: record_id, record_type, target_uri, refers_to, payload (NULL for
     revisits and for records whose segments don't add up to their total
     length), payload_length and payload_digest as stated for the full payload,
-    and complete.
+    and complete. A record that is stored several times gives as many rows.
     """
     fields = ["record_id", "record_type", "target_uri", "refers_to", "payload_digest"]
     part = "origin string, number int, total long, block binary, " + ", ".join(f"{f} string" for f in fields)
@@ -147,8 +156,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     read_ = spark.read.format("binaryFile").load(path).select("content").mapInArrow(segments, part)
     whole = read_.where("number is null").select(*fields, F.lit(None).cast("long").alias("total"), F.array("block").alias("blocks"))
-    ordered = F.array_sort(F.collect_list(F.struct("number", "block")))
-    joined = read_.where("number is not null").groupBy("origin").agg(*(F.max(f).alias(f) for f in fields), F.max("total").alias("total"), F.transform(ordered, lambda x: x["block"]).alias("blocks"))
+    ordered = F.array_sort(F.collect_set(F.struct("number", "block")))
+    joined = read_.where("number is not null").groupBy("origin").agg(
+        *(F.max(f).alias(f) for f in fields), F.max("total").alias("total"), F.transform(ordered, lambda x: x["block"]).alias("blocks"), F.count_if(F.col("number") == 1).alias("copies")
+    )
+    joined = joined.select("*", F.explode(F.array_repeat(F.lit(0), F.greatest("copies", F.lit(1)).cast("int"))))
     out = ", ".join(f"{f} string" for f in fields) + ", payload binary, payload_length long, complete boolean"
     return whole.union(joined.select(*whole.columns)).mapInArrow(decoded, out)
 
@@ -158,12 +170,15 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     path = job_dir(spark, "archives", fresh=True)
     write_archives(read(spark, folder, "pages"), path)
     records = read_archives(spark, path)
-    number = F.regexp_extract("record_id", r"(-?\d+)$", 1).cast("long")
+
+    def page(name: str) -> Column:
+        return F.regexp_extract(name, URN + r"(-?\d+):", 1).try_cast("long")
+
     digest = F.when(F.col("record_type") == "revisit", F.substring_index("payload_digest", ":", -1)).otherwise(F.sha1("payload"))
     return records.select(
-        number.alias("page_id"),
+        page("record_id").alias("page_id"),
         F.col("payload_length").alias("payload_bytes"),
         digest.alias("payload_digest"),
         "record_type",
-        F.regexp_extract("refers_to", r"(-?\d+)$", 1).try_cast("long").alias("refers_to"),
+        page("refers_to").alias("refers_to"),
     )

@@ -147,7 +147,7 @@ def scanned(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
         "found": F.when(F.col("norm").isNotNull(), detections(F.col("norm"))),
     })
     has = F.col("n_base") > 0
-    before = {"first_word": f"^(.*?) (?:{any_base}) ", "last_word": f"^(.*) (?:{any_base}) "}
+    before = {"first_word": f"(?s)^(.*?) (?:{any_base}) ", "last_word": f"(?s)^(.*) (?:{any_base}) "}
     base = F.array(*(F.when(F.contains("norm", F.lit(f" {phrase} ")), F.lit(label)) for phrase, label in BASE_PHRASES.items()))
     base = F.when(has, F.array_sort(F.array_compact(base))).otherwise(F.array().cast("array<string>"))
     left = n_spaces(F.col("found.rest")) - 1 - F.length("found.rest") + F.length(F.replace("found.rest", F.lit("\x01"), F.lit("")))

@@ -24,10 +24,15 @@ FIRST_CHUNK = 64
 
 
 def quantised(vectors: DataFrame, id_: str, vector: str, scale: int = 256) -> DataFrame:
-    """(id, values) with values floor(scale * x) as long; vectors that are NULL or hold NULL, NaN or infinite components are left out."""
+    """(id, values) with values floor(scale * x) as long.
+
+    Vectors that are NULL or hold NULL, NaN or infinite components are left
+    out. Rows with equal id count as one vector, the last of them in order.
+    """
     unfit = F.exists(vector, lambda x: x.isNull() | F.isnan(x.cast("double")) | (F.abs(x.cast("double")) == float("inf")))
     rows = vectors.where(F.col(vector).isNotNull() & F.col(id_).isNotNull()).where(~unfit)
-    return rows.select(F.col(id_).cast("long").alias("id"), F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("values"))
+    values = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long"))
+    return rows.select(F.col(id_).cast("long").alias("id"), values.alias("values")).groupBy("id").agg(F.max("values").alias("values"))
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:

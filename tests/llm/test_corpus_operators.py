@@ -25,6 +25,13 @@ def test_top_k_equals_brute_force(spark):
     assert search.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_rows_with_equal_ids_are_one_vector(spark):
+    rows = [(50, [1.0]), (50, [1.0]), (1, [0.5]), (2, [0.25]), (2, [0.75]), (None, [1.0])]
+    vectors = search.quantised(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v")
+    found = search.top_k(vectors, vectors.where("id = 50")).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(50, 1, 2, 192 * 256), (50, 2, 1, 128 * 256)]
+
+
 def test_language_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     rows = language.document_languages(spark, f"{data_root}/sf0.01").join(docs.select("doc_id", "lang"), "doc_id").where("held_out").collect()
@@ -69,12 +76,31 @@ def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a.example/ x", long), (2, None, long), (3, "http://b.example", None), (4, "u", "small"), (5, "u", "small"), (6, "u", "0\r\n\r\n" * 400)]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
     archives.write_archives(df, f"{tmp_path}/warc")
-    rows = {r.record_id: r for r in archives.read_archives(spark, f"{tmp_path}/warc").collect()}
+    rows = {r.record_id.rpartition(":")[0]: r for r in archives.read_archives(spark, f"{tmp_path}/warc").collect()}
     assert len(rows) == 6 and all(r.complete for r in rows.values())
     for page_id, _, html in pages[1:]:
         assert bytes(rows[f"urn:page:{page_id}"].payload).decode() == (html or "")
     first = rows["urn:page:1"]
-    assert (first.record_type, first.refers_to, first.payload, first.payload_length) == ("revisit", "urn:page:2", None, len(long.encode()))
+    assert (first.record_type, first.refers_to, first.payload, first.payload_length) == ("revisit", rows["urn:page:2"].record_id, None, len(long.encode()))
+
+
+def test_archives_keep_rows_that_share_an_id(spark, tmp_path):
+    a, b = "a" * 20_000, "b" * 20_000
+    pages = [(5, "u", a), (9, "u", a), (5, "u", b), (5, "u", a), (7, "u", b), (7, "u", b), (None, "u", "c" * 20_000), (None, None, None)]
+    archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{tmp_path}/warc")
+    rows = archives.read_archives(spark, f"{tmp_path}/warc").collect()
+    assert all(r.complete for r in rows)
+    found = sorted((r.record_id.split(":")[2], r.record_type, (r.refers_to or "::").split(":")[2], r.payload_length, bytes(r.payload or b"")[:1]) for r in rows)
+    assert found == [
+        ("", "response", "", 0, b""),
+        ("", "response", "", 20_000, b"c"),
+        ("5", "revisit", "7", 20_000, b""),
+        ("5", "revisit", "9", 20_000, b""),
+        ("5", "revisit", "9", 20_000, b""),
+        ("7", "response", "", 20_000, b"b"),
+        ("7", "response", "", 20_000, b"b"),
+        ("9", "response", "", 20_000, b"a"),
+    ]
 
 
 @pytest.mark.parametrize("sizes", [[100, 100, 100], [1, 1000, 5], [0, 10, 0], [], [7]])

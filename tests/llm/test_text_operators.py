@@ -119,6 +119,11 @@ def test_earlier_license_rules_suppress_what_they_cover(spark):
     assert len(licenses.rules()) > 200
 
 
+def test_license_places_behind_unusual_line_ends(spark):
+    row = licenses.scanned(spark.createDataFrame([("x \u2028 MIT License z \u0085 mit license",)], "text string"), "text", []).first()
+    assert (row.n_words, row.n_base, row.first_word, row.last_word) == (8, 2, 2, 6)
+
+
 def test_empty_tables(spark):
     empty = made(spark, [])
     assert neardup.near_duplicates(empty).count() == 0
