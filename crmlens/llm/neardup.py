@@ -36,6 +36,7 @@ LEAST_ESTIMATE = 45  # percent; 3.9 standard deviations of the estimate below th
 LONG_LIST = 32
 BLOCK_MEMBERS = 1024
 BLOCK_SHINGLES = 1 << 20
+PART_SHINGLES = 1 << 17
 COLUMNS = 1024
 ROWS = 256
 
@@ -91,24 +92,35 @@ def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=bool)
 
 
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each two of the sorted sets share, counted in one range of hashes after the other to bound memory."""
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    parts = 1 + sum(map(len, sets)) // PART_SHINGLES
+    edges = np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)
+    cuts = np.array([[0, *np.searchsorted(x, edges), len(x)] for x in sets])
+    for low, high in zip(cuts.T[:-1], cuts.T[1:], strict=True):
+        _, column, times = np.unique(np.concatenate([x[i:j] for x, i, j in zip(sets, low, high, strict=True)]), return_inverse=True, return_counts=True)
+        shared = times[column] > 1
+        owner, column = np.repeat(np.arange(len(sets)), high - low)[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        width = int(column[-1]) + 1 if len(column) else 0
+        for at in range(0, width, COLUMNS):
+            first, end = np.searchsorted(column, [at, at + COLUMNS])
+            has = np.zeros((len(sets), min(COLUMNS, width - at)), np.float32)
+            has[owner[first:end], column[first:end] - at] = 1
+            for i in range(0, len(sets), ROWS):
+                common[i : i + ROWS] += has[i : i + ROWS] @ has.T
+    return common
+
+
 def _block_links(members: pd.DataFrame) -> pd.DataFrame:
     """Links that connect all similar members of a block, each to the smallest id it reaches."""
     members = members.sort_values("id")
     ids = members["id"].to_numpy()
     sets = [np.frombuffer(x, np.uint64) for x in members["hashes"]]
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = times[column] > 1
-    owner, column = owner[shared], (np.cumsum(times > 1) - 1)[column[shared]]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    for at in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
-        low, high = np.searchsorted(column, [at, at + COLUMNS])
-        has = np.zeros((len(sets), COLUMNS), np.float32)
-        has[owner[low:high], column[low:high] - at] = 1
-        common += has @ has.T
+    common = _common(sets)
     strips = range(0, len(sets), ROWS)
     linked = [_similar(common[i : i + ROWS].astype(np.int64), sizes[i : i + ROWS, None], sizes[None, :]) for i in strips]
     root = np.arange(len(sets))
