@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,16 +79,20 @@ def _similar(common: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 100 * common >= PERCENT * (a + b - common)
 
 
-@F.pandas_udf(BooleanType())
-def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
+def _views(sets: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """Sets as arrays on the column's own memory."""
+    return [np.frombuffer(x.as_buffer(), np.uint64) for x in sets]
+
+
+@F.arrow_udf(BooleanType())
+def _linked(a: pa.Array, b: pa.Array) -> pa.Array:
     """Whether two full sets are similar enough."""
     out = []
-    for x, y in zip(a, b, strict=True):
-        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    for x, y in zip(_views(a), _views(b), strict=True):
         both = np.concatenate([x, y])
         both.sort()
         out.append(bool(_similar(np.count_nonzero(both[1:] == both[:-1]), len(x), len(y))))
-    return pd.Series(out, dtype=bool)
+    return pa.array(out, pa.bool_())
 
 
 def _common(sets: list[np.ndarray]) -> np.ndarray:
@@ -114,11 +117,12 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def _block_links(members: pd.DataFrame) -> pd.DataFrame:
+def _block_links(members: pa.Table) -> pa.Table:
     """Links that connect all similar members of a block, each to the smallest id it reaches."""
-    members = members.sort_values("id")
     ids = members["id"].to_numpy()
-    sets = [np.frombuffer(x, np.uint64) for x in members["hashes"]]
+    order = np.argsort(ids)
+    ids, sets = ids[order], _views(members["hashes"])
+    sets = [sets[i] for i in order]
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     common = _common(sets)
     strips = range(0, len(sets), ROWS)
@@ -132,7 +136,7 @@ def _block_links(members: pd.DataFrame) -> pd.DataFrame:
             break
         root = least
     apart = root != np.arange(len(sets))
-    return pd.DataFrame({"a": ids[apart], "b": ids[root[apart]]})
+    return pa.table({"a": ids[apart], "b": ids[root[apart]]})
 
 
 def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -169,7 +173,7 @@ def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = long.withColumn("blocks", blocks).withColumn("own", own).select("id", "hash", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     dealt = dealt.select("id", "hash", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    long_links = dealt.join(sets, "id").groupBy("hash", "i", "j").applyInPandas(_block_links, "a long, b long")
+    long_links = dealt.join(sets, "id").groupBy("hash", "i", "j").applyInArrow(_block_links, "a long, b long")
     return short_links.union(long_links)
 
 
