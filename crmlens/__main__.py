@@ -3,6 +3,7 @@
     python -m crmlens refresh  --raw RAW_DIR --out REFINED_DIR
     python -m crmlens reports  --raw RAW_DIR --refined REFINED_DIR --out REPORTS_DIR
     python -m crmlens audit    --raw RAW_DIR --refined REFINED_DIR [--fail-on-error]
+    python -m crmlens sql      --raw RAW_DIR --refined REFINED_DIR "SELECT ..."
     python -m crmlens convert  --csv CSV_DIR --out PARQUET_DIR
     python -m crmlens stream   JOB --source ARRIVALS_DIR --raw RAW_DIR --out OUT_DIR [--once] [--rocksdb-state]
 
@@ -49,9 +50,14 @@ def main(argv: list[str] | None = None) -> int:
     audit.add_argument("--raw", required=True)
     audit.add_argument("--refined", required=True)
     audit.add_argument("--fail-on-error", action="store_true")
+    sql = sub.add_parser("sql", help="run a SQL query over the raw and refined tables and print its result")
+    sql.add_argument("--raw", required=True)
+    sql.add_argument("--refined", default=None)
+    sql.add_argument("query")
     convert = sub.add_parser("convert", help="convert raw CSV exports to Parquet tables")
     convert.add_argument("--csv", required=True)
     convert.add_argument("--out", required=True)
+    convert.add_argument("--single-line", action="store_true", help="no field holds a line break, so large files can be split")
     stream = sub.add_parser("stream", help="run a streaming job over arriving raw fact files")
     stream.add_argument("job", choices=sorted(STREAMS))
     stream.add_argument("--source", required=True)
@@ -75,8 +81,11 @@ def main(argv: list[str] | None = None) -> int:
             spark.createDataFrame(rows, report.schema).show(truncate=False)
         else:
             report.show(truncate=False)
+    elif args.command == "sql":
+        batch.open_views(spark, args.raw, args.refined)
+        spark.sql(args.query).show(truncate=False)
     elif args.command == "convert":
-        conversion.parquet_table_conversion(spark, args.csv, args.out).show(truncate=False)
+        conversion.parquet_table_conversion(spark, args.csv, args.out, not args.single_line).show(truncate=False)
     elif args.command == "stream":
         if args.rocksdb_state:
             runners.use_rocksdb_state(spark)

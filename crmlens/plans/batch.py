@@ -3,9 +3,10 @@
 Every table a job writes is read back before the next step uses it, so the
 next step starts from files in the shared folder rather than from a long
 lineage, and a lost executor never forces the whole chain to rerun. Tables
-are versioned: each run writes new versions and readers take the latest
-complete one, so a rerun after a stop replaces every output without
-deleting or appending to anything.
+are versioned: each run writes new versions and, once all are complete,
+publishes them together. Readers take the versions published last, so a rerun
+replaces every output without deleting or appending to anything, and a run
+that stops half way changes nothing for them.
 """
 
 from __future__ import annotations
@@ -25,19 +26,21 @@ from crmlens.operators.features import churn_features
 from crmlens.operators.profile import quality_report
 from crmlens.plans import sqlparts as sp
 from crmlens.session import job_dir
-from crmlens.sources.csv import read_csv_table, read_latest_csv, write_csv_table
+from crmlens.sources.csv import read_csv_table, write_csv_table
 from crmlens.sources.tables import (
     OPTIONAL_RAW_TABLES,
     REFINED_SCHEMAS,
     load_raw_tables,
     read_latest,
     read_table,
+    register_views,
     write_table,
 )
 
 log = logging.getLogger("crmlens.batch")
 
 REFINED_TABLES = ("customer_360", "clean_interactions", "clean_transactions", "churn_features")
+PUBLISHED = "published"  # the table of the refined tables' current versions
 REPORTS = (
     "service_after_first_purchase",
     "campaign_channel_response",
@@ -46,12 +49,21 @@ REPORTS = (
 )
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, table: str, fmt: str = "parquet") -> DataFrame:
-    """Write a new version of a table and read that version back (Parquet or CSV)."""
-    if fmt == "csv":
-        version = write_csv_table(df, table)
-        return read_csv_table(spark, version, REFINED_SCHEMAS[table.rstrip("/").rsplit("/", 1)[-1]])
-    return spark.read.parquet(write_table(df, table))
+def _read_version(spark: SparkSession, version: str, name: str, fmt: str) -> DataFrame:
+    return read_csv_table(spark, version, REFINED_SCHEMAS[name]) if fmt == "csv" else spark.read.parquet(version)
+
+
+def publish(spark: SparkSession, refined_dir: str, versions: dict[str, str]) -> None:
+    """Make one written version of each refined table (its path) the layer's current one, all at once."""
+    if missing := set(REFINED_TABLES) - set(versions):
+        raise ValueError(f"no version given for {sorted(missing)}")
+    rows = [(name, versions[name].rstrip("/").rsplit("/", 1)[-1]) for name in REFINED_TABLES]
+    write_table(spark.createDataFrame(rows, "table_name string, version string").coalesce(1), f"{refined_dir}/{PUBLISHED}")
+
+
+def published_versions(spark: SparkSession, refined_dir: str) -> dict[str, str]:
+    """The path of each refined table's current version."""
+    return {r.table_name: f"{refined_dir}/{r.table_name}/{r.version}" for r in read_latest(spark, f"{refined_dir}/{PUBLISHED}").collect()}
 
 
 def _report_quality(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> None:
@@ -73,7 +85,7 @@ def _report_quality(spark: SparkSession, tables: dict[str, DataFrame], out_dir:
 def refresh_refined_layer(
     spark: SparkSession, raw_dir: str, out_dir: str, config: CrmConfig = DEFAULT_CONFIG, fmt: str = "parquet"
 ) -> dict[str, DataFrame]:
-    """Load, profile, clean and build features; write the four refined tables.
+    """Load, profile, clean and build features; write and publish the four refined tables.
 
     Fails at once when a required raw table is missing; a missing campaign
     table is only reported. `fmt` is parquet or csv (headed exports).
@@ -83,27 +95,24 @@ def refresh_refined_layer(
     for name in OPTIONAL_RAW_TABLES:
         if name not in tables:
             log.warning("optional table %s is missing", name)
+    versions: dict[str, str] = {}
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        versions[name] = (write_csv_table if fmt == "csv" else write_table)(df, f"{out_dir}/{name}")
+        return _read_version(spark, versions[name], name, fmt)
+
     # Independent writes are submitted together so their stages share the
     # cluster; each is still a separate, restartable job.
     with ThreadPoolExecutor(max_workers=2) as pool:
         quality = pool.submit(_report_quality, spark, tables, out_dir)
-        c360 = _write_and_read(
-            spark, customer_360(tables["raw_customers"], config), f"{out_dir}/customer_360", fmt
-        )
+        c360 = write("customer_360", customer_360(tables["raw_customers"], config))
         ids = survivors(c360)
-        ci_job = pool.submit(
-            _write_and_read,
-            spark,
-            clean_interactions(tables["raw_interactions"], ids),
-            f"{out_dir}/clean_interactions",
-            fmt,
-        )
-        ct = _write_and_read(
-            spark, clean_transactions(tables["raw_transactions"], ids, config), f"{out_dir}/clean_transactions", fmt
-        )
+        ci_job = pool.submit(write, "clean_interactions", clean_interactions(tables["raw_interactions"], ids))
+        ct = write("clean_transactions", clean_transactions(tables["raw_transactions"], ids, config))
         ci = ci_job.result()
-        features = _write_and_read(spark, churn_features(ids, ci, ct, config), f"{out_dir}/churn_features", fmt)
+        features = write("churn_features", churn_features(ids, ci, ct, config))
         quality.result()
+    publish(spark, out_dir, versions)
     return {"customer_360": c360, "clean_interactions": ci, "clean_transactions": ct, "churn_features": features}
 
 
@@ -116,10 +125,14 @@ def crm_refresh_batch(
 
 
 def read_refined(spark: SparkSession, refined_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """The four refined tables written by the refresh, read back by name."""
-    if fmt == "csv":
-        return {n: read_latest_csv(spark, f"{refined_dir}/{n}", REFINED_SCHEMAS[n]) for n in REFINED_TABLES}
-    return {name: read_latest(spark, f"{refined_dir}/{name}") for name in REFINED_TABLES}
+    """The four refined tables of the refresh published last, by name."""
+    return {name: _read_version(spark, version, name, fmt) for name, version in published_versions(spark, refined_dir).items()}
+
+
+def open_views(spark: SparkSession, raw_dir: str, refined_dir: str | None = None) -> list[str]:
+    """Register the raw tables and the refined tables as views for spark.sql; returns their names."""
+    tables = load_raw_tables(spark, raw_dir) | (read_refined(spark, refined_dir) if refined_dir else {})
+    return register_views(tables)
 
 
 def run_reports(
@@ -142,7 +155,7 @@ def run_reports(
     }
     paths = {name: f"{out_dir}/{name}" for name in REPORTS}
     with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
-        written = dict(zip(REPORTS, pool.map(lambda n: _write_and_read(spark, results[n], paths[n]), REPORTS)))
+        written = dict(zip(REPORTS, pool.map(lambda n: spark.read.parquet(write_table(results[n], paths[n])), REPORTS)))
     counts = None
     for name in REPORTS:
         row = written[name].agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(

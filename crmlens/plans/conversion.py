@@ -17,16 +17,19 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def raw_csv_load(spark: SparkSession, csv_dir: str) -> DataFrame:
+def raw_csv_load(spark: SparkSession, csv_dir: str, multi_line: bool = True) -> DataFrame:
     """Load the raw CSV exports; one row per table with rows and NULL cells after loading."""
-    tables = load_raw_csv_tables(spark, csv_dir)
+    tables = load_raw_csv_tables(spark, csv_dir, multi_line)
     return _union([table_profile(df, name) for name, df in tables.items()])
 
 
-def parquet_table_conversion(spark: SparkSession, csv_dir: str, parquet_dir: str | None = None) -> DataFrame:
-    """Convert the raw CSV exports to typed Parquet tables; one row per table written."""
+def parquet_table_conversion(spark: SparkSession, csv_dir: str, parquet_dir: str | None = None, multi_line: bool = True) -> DataFrame:
+    """Convert the raw CSV exports to typed Parquet tables; one row per table written.
+
+    With `multi_line` off, large files are split among tasks; fields must then hold no line breaks.
+    """
     out = parquet_dir or job_dir(spark, "parquet_tables")
-    written = convert_to_parquet(spark, load_raw_csv_tables(spark, csv_dir), out)
+    written = convert_to_parquet(spark, load_raw_csv_tables(spark, csv_dir, multi_line), out)
     return _union(
         [
             df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(

@@ -26,7 +26,6 @@ from crmlens.sources.tables import (
     REQUIRED_RAW_TABLES,
     data_files,
     hadoop_file,
-    latest_version,
     path_exists,
     write_table,
 )
@@ -130,11 +129,6 @@ def write_csv_table(df: DataFrame, table: str) -> str:
     return write_table(df, table, "csv", CSV_WRITE_OPTIONS)
 
 
-def read_latest_csv(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """The latest complete CSV version of a versioned table, typed by `schema`."""
-    return read_csv_table(spark, latest_version(spark, table), schema)
-
-
 def convert_to_parquet(spark: SparkSession, tables: dict[str, DataFrame], parquet_dir: str) -> dict[str, DataFrame]:
     """Write each table as a new Parquet version with its declared types and read it back.
 

@@ -248,3 +248,10 @@ def load_raw_tables(
             continue
         tables[name] = read_table(spark, directory, name)
     return tables
+
+
+def register_views(tables: dict[str, DataFrame]) -> list[str]:
+    """Register each table as a temporary view under its name, in place of an earlier one."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return sorted(tables)

@@ -73,3 +73,32 @@ def test_refined_layer_as_csv_exports(spark, data_root, tmp_path):
     assert multiset(batch.read_refined(spark, out, "csv")["clean_interactions"]) == multiset(
         cleaning.clean_interactions(spark, raw_dir)
     )
+
+
+@pytest.mark.parametrize("stopped_at", ["clean_interactions", "clean_transactions", "churn_features"])
+def test_a_stopped_refresh_leaves_readers_on_the_previous_run(spark, data_root, tmp_path, monkeypatch, stopped_at):
+    raw_dir, out = f"{data_root}/sf0.001", str(tmp_path / "refined")
+    batch.refresh_refined_layer(spark, raw_dir, out)
+    before = batch.published_versions(spark, out)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(batch, stopped_at, stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        batch.refresh_refined_layer(spark, raw_dir, out)
+    assert len(complete_versions(spark, f"{out}/customer_360")) == 2
+    assert batch.published_versions(spark, out) == before
+
+
+def test_a_report_in_sql_over_the_views(spark, data_root, tmp_path):
+    raw_dir, out = f"{data_root}/sf0.001", str(tmp_path / "refined")
+    tables = batch.refresh_refined_layer(spark, raw_dir, out)
+    names = batch.open_views(spark, raw_dir, out)
+    assert set(batch.REFINED_TABLES) | {"raw_customers", "raw_interactions", "raw_transactions", "raw_campaigns"} == set(names)
+    found = spark.sql("""
+        SELECT channel, count(*) AS contacts FROM clean_interactions JOIN customer_360 USING (customer_id)
+        WHERE campaign_id IN (SELECT campaign_id FROM raw_campaigns) GROUP BY channel""")
+    known = {r.campaign_id for r in spark.table("raw_campaigns").collect()}
+    contacts = [r.channel for r in tables["clean_interactions"].collect() if r.campaign_id in known]
+    assert {r.channel: r.contacts for r in found.collect()} == {c: contacts.count(c) for c in contacts}

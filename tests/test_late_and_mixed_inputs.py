@@ -49,15 +49,17 @@ def test_approximate_distinct_counts_the_empty_string(spark):
 
 
 def test_checks_read_the_written_tables(spark, tmp_path, data_root):
-    from crmlens.plans.batch import refresh_refined_layer
+    from crmlens.plans.batch import publish, published_versions, refresh_refined_layer
 
     raw, refined = f"{data_root}/sf0.001", f"{tmp_path}/refined"
     t = refresh_refined_layer(spark, raw, refined)
     assert all(r.passed for r in audit.check_no_orphans(spark, raw, refined).collect())
-    write_table(t["clean_interactions"].selectExpr("* except (customer_id, duration_seconds)", "-5L as customer_id", "-1D as duration_seconds"), f"{refined}/clean_interactions")
+    broken = write_table(t["clean_interactions"].selectExpr("* except (customer_id, duration_seconds)", "-5L as customer_id", "-1D as duration_seconds"), f"{refined}/clean_interactions")
+    publish(spark, refined, published_versions(spark, refined) | {"clean_interactions": broken})
     assert [r.passed for r in audit.check_no_orphans(spark, raw, refined).orderBy("check_name").collect()] == [False, True]
     assert not audit.check_non_negative_duration(spark, raw, refined).first().passed
-    write_table(t["churn_features"].limit(3), f"{refined}/churn_features")
+    broken = write_table(t["churn_features"].limit(3), f"{refined}/churn_features")
+    publish(spark, refined, published_versions(spark, refined) | {"churn_features": broken})
     assert not audit.check_feature_grain(spark, raw, refined).first().passed
     assert not audit.reconcile_revenue(spark, raw, refined).first().passed
 
