@@ -3,8 +3,7 @@
 Every feature is an aggregate over one customer's facts, so the facts are
 aggregated per customer first (partial aggregation runs before the shuffle,
 which keeps a very active customer cheap) and only the per-customer rows
-are joined to the customer spine. Interactions are read in one pass, and
-transactions in one pass that also prepares the service intervals.
+are joined to the customer spine.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crmlens.config import DEFAULT_CONFIG, CrmConfig
 from crmlens.functions import MICROS_PER_DAY, days_between, epoch_micros, floor_days, ntz_literal
+from crmlens.operators.joins import keep_keys
 
 KEY = "customer_id"
 
@@ -55,69 +55,54 @@ def interaction_aggregates(interactions: DataFrame, config: CrmConfig = DEFAULT_
     )
 
 
-def _transaction_days(transactions: DataFrame, config: CrmConfig) -> DataFrame:
-    """Transactions pre-aggregated per (customer_id, day of transaction_date).
-
-    The day grain bounds the later per-customer window by the number of
-    calendar days, whatever the number of transactions. For service visits
-    it keeps the count and the earliest and latest time of day, which is all
-    that consecutive-visit gaps need (see service_interval_stats).
-    """
+def purchase_aggregates(transactions: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per customer_id with purchases or test drives: purchase_count,
+    last_purchase_date, revenue (positive purchases only, NULL when there are
+    none) and test_drives."""
     ttype = F.col("transaction_type")
-    t = F.col("transaction_date")
     is_purchase = ttype == config.purchase_type
-    is_service = (ttype == config.service_type) & t.isNotNull()
-    micros = epoch_micros(t)
-    day = floor_days(micros)
-    time_of_day = micros - day * F.lit(MICROS_PER_DAY)
     return (
-        transactions.where(F.col(KEY).isNotNull())
-        .withColumns({"_day": day, "_tod": time_of_day})
-        .groupBy(KEY, "_day")
+        transactions.where(F.col(KEY).isNotNull() & ttype.isin(config.purchase_type, config.test_drive_type))
+        .groupBy(KEY)
         .agg(
-            _count_if(is_purchase).alias("purchases"),
-            F.max(F.when(is_purchase, t)).alias("last_purchase_date"),
+            _count_if(is_purchase).alias("purchase_count"),
+            F.max(F.when(is_purchase, F.col("transaction_date"))).alias("last_purchase_date"),
             F.sum(F.when(is_purchase & (F.col("amount") > 0), F.col("amount"))).alias("revenue"),
             _count_if(ttype == config.test_drive_type).alias("test_drives"),
-            _count_if(is_service).alias("services"),
-            F.min(F.when(is_service, F.col("_tod"))).alias("service_first_tod"),
-            F.max(F.when(is_service, F.col("_tod"))).alias("service_last_tod"),
         )
     )
 
 
-def transaction_aggregates(transactions: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per customer_id with every transaction-based measure.
-
-    purchase_count, last_purchase_date, revenue (positive purchases only,
-    NULL when there are none), test_drives, and the service interval
-    statistics: services (dated service rows) and service_day_sum, the sum
-    over consecutive visits of their whole-day gaps.
+def service_aggregates(transactions: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per customer_id with dated service visits: their number, services,
+    and service_day_sum, the sum over consecutive visits of their whole-day gaps.
 
     For visits sorted by time, the whole-day gap between consecutive visits
     is (day_j - day_i) minus 1 when the later visit falls at an earlier time
     of day than the one before it. Within one day visits are in time order,
     so every such drop happens between days: comparing a day's first
     service time with the previous service day's last one counts them all.
+    Visits are therefore aggregated per customer and day first, and the
+    window over a customer is bounded by the number of calendar days.
     """
-    days = _transaction_days(transactions, config)
-    by_day = Window.partitionBy(KEY).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    prev_last_tod = F.last("service_last_tod", ignorenulls=True).over(by_day)
-    drops = days.withColumn(
-        "_drop", (F.col("services") > 0) & (F.col("service_first_tod") < prev_last_tod)
+    t = F.col("transaction_date")
+    micros = epoch_micros(t)
+    day = floor_days(micros)
+    days = (
+        _typed(transactions, config.service_type)
+        .where(t.isNotNull())
+        .select(KEY, day.alias("_day"), (micros - day * F.lit(MICROS_PER_DAY)).alias("_tod"))
+        .groupBy(KEY, "_day")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_tod").alias("_first_tod"), F.max("_tod").alias("_last_tod"))
     )
-    has_service = F.col("services") > 0
-    return drops.groupBy(KEY).agg(
-        F.sum("purchases").cast("long").alias("purchase_count"),
-        F.max("last_purchase_date").alias("last_purchase_date"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("test_drives").cast("long").alias("test_drives"),
-        F.sum("services").cast("long").alias("services"),
-        (
-            F.max(F.when(has_service, F.col("_day")))
-            - F.min(F.when(has_service, F.col("_day")))
-            - _count_if(F.col("_drop"))
-        ).alias("service_day_sum"),
+    previous = F.lag("_last_tod").over(Window.partitionBy(KEY).orderBy("_day"))
+    return (
+        days.withColumn("_drop", F.col("_first_tod") < previous)
+        .groupBy(KEY)
+        .agg(
+            F.sum("_n").cast("long").alias("services"),
+            (F.max("_day") - F.min("_day") - _count_if(F.col("_drop"))).alias("service_day_sum"),
+        )
     )
 
 
@@ -133,17 +118,21 @@ def _response_rate(linked: Column, positive: Column, zero_without_positive: bool
 
 
 def features_from_aggregates(
-    spine: DataFrame, ix_agg: DataFrame, tx_agg: DataFrame, config: CrmConfig = DEFAULT_CONFIG
+    spine: DataFrame, transactions: DataFrame, config: CrmConfig = DEFAULT_CONFIG, extra: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Left-join per-customer aggregates to the spine and derive the features.
+    """Derive the features of each row of `spine`, which holds a customer_id with
+    its interaction aggregates (NULL where there are none) and `extra` columns.
 
-    Both aggregates hold one row per customer, so the joins neither fan out
-    nor skew. Missing counts default to 0 and revenue to 0.00; recency,
+    All aggregates hold one row per customer, so the joins neither fan out
+    nor skew. Transactions are read once for purchases and test drives and
+    once for service visits, as only the latter need the grain of a day. Missing counts default to 0 and revenue to 0.00; recency,
     rate and interval stay NULL when there is nothing to measure.
     """
     as_of = ntz_literal(config.as_of)
-    joined = spine.join(ix_agg, KEY, "left").join(tx_agg, KEY, "left")
-    extra = [c for c in spine.columns if c != KEY]
+    joined = (
+        spine.join(purchase_aggregates(transactions, config), KEY, "left")
+        .join(service_aggregates(transactions, config), KEY, "left")
+    )
     return joined.select(
         KEY,
         days_between("last_interaction_date", as_of).alias("recency_days"),
@@ -172,10 +161,28 @@ def churn_features(
     facts of spine customers, so aggregating raw facts and keeping the spine's
     rows gives the same table without first joining every fact row.
     """
-    spine = customer_ids.select(KEY)
-    return features_from_aggregates(
-        spine, interaction_aggregates(interactions, config), transaction_aggregates(transactions, config), config
-    )
+    spine = customer_ids.select(KEY).join(interaction_aggregates(interactions, config), KEY, "left")
+    return features_from_aggregates(spine, transactions, config)
+
+
+def churn_features_with_shadows(
+    customers: DataFrame,
+    customer_ids: DataFrame,
+    interactions: DataFrame,
+    transactions: DataFrame,
+    config: CrmConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Features of the customers in `customer_ids` and, marked is_shadow, of every
+    id that has interactions but no row in `customers`.
+
+    The interaction aggregates name the shadows themselves, so interactions
+    are read once.
+    """
+    kept = customer_ids.select(KEY, F.lit(True).alias("_kept"))
+    known = customers.select(KEY).distinct().join(kept, KEY, "left").select(KEY, F.coalesce("_kept", F.lit(False)).alias("_kept"))
+    both = known.join(interaction_aggregates(interactions, config), KEY, "full")
+    spine = both.where(F.coalesce("_kept", F.lit(True))).withColumn("is_shadow", F.col("_kept").isNull())
+    return features_from_aggregates(spine, transactions, config, ("is_shadow",))
 
 
 # Single-feature views: one row per customer that has something to measure.
@@ -243,9 +250,7 @@ def has_test_drive(
 
 
 def avg_days_between_services(transactions: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
-    agg = transaction_aggregates(
-        transactions.where(F.col("transaction_type") == config.service_type), config
-    )
+    agg = service_aggregates(transactions, config)
     return agg.where(F.col("services") >= 2).select(
         KEY, _avg_service_gap(F.col("services"), F.col("service_day_sum")).alias("avg_days_between_services")
     )
@@ -254,9 +259,14 @@ def avg_days_between_services(transactions: DataFrame, config: CrmConfig = DEFAU
 SERVICE_GAP_BUCKET_MICROS = 3_600_000_000  # one hour
 
 
-def service_gaps(transactions: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+def service_gaps(
+    transactions: DataFrame, config: CrmConfig = DEFAULT_CONFIG, customer_ids: DataFrame | None = None
+) -> DataFrame:
     """Every dated service visit with the previous visit of the same customer.
 
+    With `customer_ids`, only visits of those customers; the ids meet the
+    per-hour aggregate, never the visits themselves.
+
     Windows are partitioned by (customer, hour), so a customer's history is
     never sorted in one task: within an hour the previous visit comes from a
     lag, and the first visit of an hour takes the last visit of the
@@ -279,6 +289,8 @@ def service_gaps(transactions: DataFrame, config: CrmConfig = DEFAULT_CONFIG) ->
         "_bucket",
         F.lag("_bucket_last").over(Window.partitionBy(KEY).orderBy("_bucket")).alias("_prev_bucket_last"),
     )
+    if customer_ids is not None:
+        prev_bucket = keep_keys(prev_bucket, customer_ids)
     in_bucket = Window.partitionBy(KEY, "_bucket").orderBy("transaction_date")
     rows = services.withColumn("_prev_in_bucket", F.lag("transaction_date").over(in_bucket))
     previous = F.coalesce(F.col("_prev_in_bucket"), F.col("_prev_bucket_last"))

@@ -6,9 +6,9 @@ split the work:
 
 * ``lookup_join`` broadcasts a lookup table only after checking that
   it holds at most a given number of rows; larger tables are shuffled.
-* ``skew_safe_join`` finds the heaviest keys of the large side (a bounded
-  top-k list), joins their rows through a broadcast of the matching lookup
-  rows, and sends only the remaining keys through the shuffle join.
+* ``skew_safe_join`` spreads the heaviest keys of the large side over many
+  tasks and copies their few lookup rows to each of them, so the large side
+  is read and shuffled once.
 * ``keep_keys`` and ``drop_keys`` restrict a per-key result (one row per
   key, already aggregated) to a key set, in a form the optimizer keeps
   above the aggregate.
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 1_000_000
-MAX_HOT_KEYS = 10_000
+MAX_HOT_KEYS = 100_000  # a key and a number each, so a few MB
+NULL_KEY_PARTS = 1 << 20
 MAX_BROADCAST_ROWS = 1_000_000  # a campaign-sized row is under 100 bytes, so at most ~100 MB
 
 
@@ -30,13 +31,15 @@ def fits_in(df: DataFrame, max_rows: int) -> bool:
 
 
 def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> DataFrame:
-    """Up to `limit` non-NULL keys of `df` holding at least `min_rows` rows each.
+    """The heaviest non-NULL keys of `df` with at least `min_rows` rows each, as (key, _parts).
 
-    The count is a partial aggregate, so it costs one small row per key and
-    map task; the limit bounds what is later broadcast.
+    `_parts` is the number of tasks that share the key, `min_rows` rows or
+    fewer each. The count is a partial aggregate, so it costs one small row
+    per key and map task; the limit bounds what is later broadcast.
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") >= min_rows).orderBy(F.desc("_rows")).limit(limit).select(key)
+    heavy = counts.where(F.col("_rows") >= min_rows).orderBy(F.desc("_rows"), key).limit(limit)
+    return heavy.select(key, (F.ceil(F.col("_rows") / F.lit(min_rows)) + 1).cast("int").alias("_parts"))
 
 
 def skew_safe_join(
@@ -51,24 +54,24 @@ def skew_safe_join(
 
     `right` must hold at most one row per key (a customer master, a
     per-customer aggregate, a campaign table); `how` is one of inner, left,
-    left_semi or left_anti. The hot keys of `left` (at most max_hot_keys, so
-    the list reaching the driver is bounded) are found first. Their rows
-    join a broadcast of the few matching `right` rows where they lie, with
-    no shuffle; all other rows, NULL keys included, take the ordinary
-    shuffle join. With no hot key, or with min_rows None (a caller that
-    knows its keys are balanced), the result is the ordinary join.
+    left_semi or left_anti. Rows of a hot key are dealt by a hash of their
+    columns into several parts, each of which meets its own copy of the
+    key's `right` row. Rows with a NULL key match nothing and are dealt the
+    same way. A row's part depends on its values alone, so a task that runs
+    again after a lost executor deals its rows as before. With min_rows None
+    (a caller that knows its keys are balanced) this is the ordinary join.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
     if min_rows is None:
         return left.join(right, key, how)
-    hot = [row[0] for row in hot_keys(left, key, min_rows, max_hot_keys).collect()]
-    if not hot:
-        return left.join(right, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_part = left.where(is_hot).join(F.broadcast(right.where(is_hot)), key, how)
-    cold_part = left.where(~is_hot | F.col(key).isNull()).join(right, key, how)
-    return hot_part.unionByName(cold_part)
+    hot = F.broadcast(hot_keys(left, key, min_rows, max_hot_keys))
+    parts = F.when(F.col(key).isNull(), F.lit(NULL_KEY_PARTS)).otherwise(F.coalesce("_parts", F.lit(1)))
+    part = F.when(parts > 1, F.pmod(F.xxhash64(*left.columns), parts)).otherwise(F.lit(0)).cast("int")
+    dealt = left.join(hot, key, "left").withColumn("_part", part).drop("_parts")
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
+    copied = right.join(hot, key, "left").withColumn("_part", copies).drop("_parts")
+    return dealt.join(copied, [key, "_part"], how).drop("_part")
 
 
 def lookup_join(

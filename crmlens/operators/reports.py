@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crmlens.config import DEFAULT_CONFIG, CrmConfig
 from crmlens.functions import days_between, ntz_literal
+from crmlens.operators.facts import keep_known_customers
 from crmlens.operators.joins import HOT_KEY_ROWS, MAX_BROADCAST_ROWS, drop_keys, keep_keys, lookup_join, skew_safe_join
 
 KEY = "customer_id"
@@ -88,22 +89,28 @@ def campaign_attribution(
     interactions: DataFrame,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     hot_key_rows: int = HOT_KEY_ROWS,
+    customer_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Each campaign with its linked interactions inside its period, both ends
     inclusive; campaigns with no such interaction appear once with NULLs.
 
     The campaign table is broadcast when its size is within bounds, so
-    interactions are matched where they lie; the idle campaigns are found
-    from the distinct matched ids, not from the pairs themselves.
+    interactions are matched where they lie. With `customer_ids`, only
+    interactions of those customers count, and only those inside a period
+    meet the ids. Idle campaigns are found in a second, narrower read, which
+    is reduced to one row per campaign and customer before any join.
     """
     periods = campaign_periods(campaigns)
     linked = interactions.where(F.col("campaign_id").isNotNull()).select(
-        "campaign_id", "interaction_id", "interaction_date", "outcome"
+        "campaign_id", KEY, "interaction_id", "interaction_date", "outcome"
+    )
+    pairs = in_period(lookup_join(linked, periods, "campaign_id", "inner", max_broadcast_rows, hot_key_rows)).select(
+        "campaign_id", KEY, "campaign_channel", "interaction_id", "interaction_date", "outcome"
     )
-    pairs = in_period(
-        lookup_join(linked, periods, "campaign_id", "inner", max_broadcast_rows, hot_key_rows)
-    ).select("campaign_id", "campaign_channel", "interaction_id", "interaction_date", "outcome")
-    matched = pairs.select("campaign_id").distinct()
+    matched = pairs.select("campaign_id", KEY).distinct()
+    if customer_ids is not None:
+        pairs = keep_known_customers(pairs, customer_ids, hot_key_rows=hot_key_rows)
+        matched = keep_keys(matched, customer_ids)
     idle = drop_keys(periods, matched, "campaign_id").select(
         "campaign_id",
         "campaign_channel",
@@ -111,7 +118,7 @@ def campaign_attribution(
         F.lit(None).cast("timestamp_ntz").alias("interaction_date"),
         F.lit(None).cast("string").alias("outcome"),
     )
-    return pairs.unionByName(idle)
+    return pairs.select(*idle.columns).unionByName(idle)
 
 
 def campaign_interaction_counts(

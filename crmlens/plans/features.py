@@ -69,7 +69,7 @@ def avg_days_between_services(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def service_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = raw_inputs(spark, raw_dir)
-    return _for_survivors(raw, feat.service_gaps(raw.transactions, raw.config))
+    return feat.service_gaps(raw.transactions, raw.config, raw.survivor_ids)
 
 
 # Reference SQL (DuckDB) of the plans above, over the raw tables as views.

@@ -29,7 +29,7 @@ def service_after_first_purchase(spark: SparkSession, raw_dir: str) -> DataFrame
 
 def campaign_attribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = raw_inputs(spark, raw_dir)
-    return rep.campaign_attribution(raw.campaigns, raw.clean_interactions)
+    return rep.campaign_attribution(raw.campaigns, raw.interactions, customer_ids=raw.survivor_ids)
 
 
 def campaign_channel_response(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -60,19 +60,10 @@ def shadow_profile_merge(
 
 
 def churn_features_with_shadows(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Churn features for surviving customers and shadow ids alike.
-
-    The spine is the survivors plus the shadow ids; facts are aggregated per
-    id and joined to it, so facts of ids outside the spine drop out.
-    """
+    """Churn features for surviving customers and shadow ids alike."""
     raw = raw_inputs(spark, raw_dir)
-    shadows = sync.shadow_profiles(raw.interactions, raw.customers).select(KEY, F.lit(True).alias("is_shadow"))
-    spine = raw.survivor_ids.select(KEY, F.lit(False).alias("is_shadow")).unionByName(shadows)
-    return feat.features_from_aggregates(
-        spine,
-        feat.interaction_aggregates(raw.interactions, raw.config),
-        feat.transaction_aggregates(raw.transactions, raw.config),
-        raw.config,
+    return feat.churn_features_with_shadows(
+        raw.customers, raw.survivor_ids, raw.interactions, raw.transactions, raw.config
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from crmlens.plans import cleaning, features, reports
+from crmlens.plans import cleaning, features, reports, sync
 
 
 def plan_text(df) -> str:
@@ -57,17 +57,39 @@ def test_campaign_lookup_is_broadcast(spark, raw_dir):
     assert "BroadcastHashJoin" in text
 
 
-def test_hot_keys_skip_the_shuffle(spark):
+def test_hot_and_null_keys_are_spread_in_one_read(spark, tmp_path):
     from crmlens.operators.joins import skew_safe_join
 
-    left = spark.createDataFrame([(1, i) for i in range(50)] + [(k, k) for k in range(2, 30)], "k long, v long")
-    right = spark.createDataFrame([(k, f"r{k}") for k in range(1, 30)], "k long, w string")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    keys = [1] * 400 + [None] * 400 + list(range(2, 30))
+    spark.createDataFrame([(k, i, "x") for i, k in enumerate(keys)], "k long, v long, w string").write.parquet(f"{tmp_path}/facts")
+    left = spark.read.parquet(f"{tmp_path}/facts")
+    right = spark.createDataFrame([(k, f"r{k}") for k in range(1, 30)], "k long, r string")
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    previous = {name: spark.conf.get(name) for name in changed}
     try:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        joined = skew_safe_join(left, right, "k", "inner", min_rows=10)
-        text = plan_text(joined)
-        assert "BroadcastHashJoin" in text and "SortMergeJoin" in text
-        assert joined.count() == 78
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        joined = skew_safe_join(left, right, "k", "left", min_rows=100)
+        assert plan_text(joined).count("ReadSchema: struct<k:bigint,v:bigint,w:string>") == 1
+        tasks = {}
+        for key, task in joined.selectExpr("k", "spark_partition_id()").distinct().collect():
+            tasks.setdefault(key, set()).add(task)
+        assert len(tasks[1]) > 1 and len(tasks[None]) > 1
+        assert joined.count() == len(keys)
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize(
+    ("fn", "table_columns", "reads"),
+    [
+        (cleaning.clean_interactions, "interaction_id", 1),
+        (cleaning.clean_transactions, "transaction_id", 1),
+        (sync.churn_features_with_shadows, "outcome", 1),
+        (reports.campaign_attribution, "interaction_id", 1),
+    ],
+)
+def test_wide_fact_reads(spark, raw_dir, fn, table_columns, reads):
+    schemas = [line for line in fn(spark, raw_dir)._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
+    assert sum(f"{table_columns}:" in line.rpartition("ReadSchema")[2] for line in schemas) == reads
