@@ -18,7 +18,6 @@ from crmlens.operators.reports import (
     interaction_channel_rates,
     service_after_first_purchase,
     top_response_channel,
-    top_spender_in_state,
 )
 
 KEY = "customer_id"
@@ -143,19 +142,89 @@ def assert_audit(report: DataFrame) -> list:
     return rows
 
 
-def _as_text_row(name: str, observed: Column, expected: Column, passed: Column) -> list[Column]:
-    return [
+def _row(name: str, observed: Column, expected: Column | None = None) -> Column:
+    """A report row as a struct of text; without `expected` it is evidence, which neither passes nor fails."""
+    fixed = F.lit(None) if expected is None else expected
+    return F.struct(
         F.lit(name).alias("check_name"),
         observed.cast("string").alias("observed"),
-        expected.cast("string").alias("expected"),
-        passed.alias("passed"),
-    ]
+        fixed.cast("string").alias("expected"),
+        (F.lit(None).cast("boolean") if expected is None else observed == expected).alias("passed"),
+    )
+
+
+def _per_customer(facts: DataFrame, c360: DataFrame, config: CrmConfig, *measures: Column) -> DataFrame:
+    """Rows (_n) and measures of each customer_id, with _in_state: whether the master
+    places the customer in the audit state, NULL when it doesn't know the id."""
+    in_state = F.coalesce(F.col("state") == config.audit_state, F.lit(False))
+    master = c360.groupBy(KEY).agg(F.max(in_state).alias("_in_state"))
+    return facts.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"), *measures).join(master, KEY, "left")
+
+
+def _total(column: Column | str) -> Column:
+    return F.coalesce(F.sum(column), F.lit(0))
+
+
+def interaction_audit(c360: DataFrame, interactions: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The report rows on orphan interactions, negative durations and inactive customers, from one read."""
+    totals = _per_customer(
+        interactions,
+        c360,
+        config,
+        F.count(F.when(F.col("duration_seconds") < 0, F.lit(1))).alias("_negative"),
+        F.max("interaction_date").alias("_latest"),
+    ).agg(
+        _total(F.when(F.col("_in_state").isNull(), F.col("_n"))).alias("orphans"),
+        _total("_negative").alias("negative"),
+        F.count(F.when(F.col(KEY).isNotNull() & (F.col("_latest") < ntz_literal(config.inactive_cutoff)), 1)).alias("inactive"),
+    )
+    return totals.select(
+        F.inline(
+            F.array(
+                _row("no_orphan_interactions", F.col("orphans"), F.lit(0)),
+                _row("no_negative_durations", F.col("negative"), F.lit(0)),
+                _row("inactive_customers", F.col("inactive")),
+            )
+        )
+    )
 
 
-def _evidence(name: str, df: DataFrame, value: str) -> DataFrame:
-    # An aggregate over the (at most one) evidence row, so a missing row gives NULL.
-    return df.agg(F.max(F.col(value).cast("string")).alias("_v")).select(
-        *_as_text_row(name, F.col("_v"), F.lit(None).cast("string"), F.lit(None).cast("boolean"))
+def transaction_audit(
+    c360: DataFrame, transactions: DataFrame, features: DataFrame, config: CrmConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The report rows on orphan transactions, revenue and the top spender, from one read.
+
+    The features' revenue joins the per-customer totals as rows of its own,
+    so that both sides of the revenue check end in the same aggregate.
+    """
+    money = "decimal(38,2)"
+    bought = F.when(F.col("transaction_type") == config.purchase_type, F.coalesce("amount", F.lit(0)))
+    totals = (
+        _per_customer(
+            transactions,
+            c360,
+            config,
+            F.sum(bought).cast(money).alias("_spent"),
+            F.sum(F.when(bought > 0, bought)).cast(money).alias("_revenue"),
+        )
+        .unionByName(features.select(F.col("total_revenue").cast(money).alias("_reported")), allowMissingColumns=True)
+        .agg(
+            _total(F.when(F.col("_in_state").isNull(), F.col("_n"))).alias("orphans"),
+            _total("_reported").cast(money).alias("reported"),
+            _total("_revenue").cast(money).alias("revenue"),
+            F.min(
+                F.when(F.col("_in_state") & F.col("_spent").isNotNull(), F.struct((-F.col("_spent")).alias("less"), KEY))
+            ).alias("top"),
+        )
+    )
+    return totals.select(
+        F.inline(
+            F.array(
+                _row("no_orphan_transactions", F.col("orphans"), F.lit(0)),
+                _row("revenue_reconciles", F.col("reported"), F.col("revenue")),
+                _row("top_sp_spender", F.col(f"top.{KEY}")),
+            )
+        )
     )
 
 
@@ -170,40 +239,23 @@ def audit_report(
 
     Integers print as plain digits and money with two decimals; evidence rows
     have NULL expected and passed, and NULL observed when there is no evidence.
+    One aggregate per customer and fact table feeds most rows. The top channel
+    takes a second read of the interactions, as it groups them otherwise, and
+    conversion two more of the transactions, for purchases and for the services
+    that follow them.
     """
-    checks = [
-        check_email_unique(c360),
-        check_no_orphans(c360, interactions, transactions),
-        check_non_negative_duration(interactions),
-        check_feature_grain(features, c360),
-    ]
-    rows = [
-        df.select(
-            "check_name",
-            F.col("observed").cast("string").alias("observed"),
-            F.col("expected").cast("string").alias("expected"),
-            "passed",
-        )
-        for df in checks
+    master = [
+        check.select("check_name", F.col("observed").cast("string"), F.col("expected").cast("string"), "passed")
+        for check in (check_email_unique(c360), check_feature_grain(features, c360))
     ]
-    revenue = reconcile_revenue(features, transactions, config).select(
-        "check_name",
-        F.col("observed").cast("string").alias("observed"),
-        F.col("expected").cast("string").alias("expected"),
-        "passed",
-    )
-    rows.append(revenue)
-    rows.append(_evidence("converted_customers", converted_customer_count(transactions, config), "converted_customers"))
-    rows.append(
-        _evidence(
-            "top_response_channel",
-            top_response_channel(interaction_channel_rates(interactions, config)),
-            "channel",
-        )
+    # An aggregate over the one channel there may be, so that a missing one gives NULL.
+    channel = top_response_channel(interaction_channel_rates(interactions, config)).agg(F.max("channel").alias("channel"))
+    converted = converted_customer_count(transactions, config)
+    return (
+        master[0]
+        .unionByName(master[1])
+        .unionByName(interaction_audit(c360, interactions, config))
+        .unionByName(transaction_audit(c360, transactions, features, config))
+        .unionByName(converted.select(F.inline(F.array(_row("converted_customers", F.col("converted_customers"))))))
+        .unionByName(channel.select(F.inline(F.array(_row("top_response_channel", F.col("channel"))))))
     )
-    rows.append(_evidence("inactive_customers", inactive_customer_count(interactions, config), "inactive_customers"))
-    rows.append(_evidence("top_sp_spender", top_spender_in_state(c360, transactions, config), KEY))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
