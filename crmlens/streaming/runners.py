@@ -17,19 +17,19 @@ from crmlens.sources.tables import latest_version_or_none, read_latest, read_tab
 from crmlens.streaming import jobs
 from crmlens.streaming.jobs import release_static as release_static
 
-
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (off-heap, spilled to local disk, checkpointed).
 
-    For stateful streams whose state outgrows executor memory (shadow
-    profiles keep one entry per unknown id). Set it before a query first
-    starts: its checkpoint records the provider, and a restart must use the
-    same one.
+    Streams whose state grows with the data start this way: shadow profiles
+    keep one entry per unknown id, follow-ups one per test drive. A provider
+    that the session names stays, and so does the one a checkpoint records.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
 
 
 def static_table(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
@@ -74,6 +74,7 @@ def start_test_drive_followups(
     spark: SparkSession, source_dir: str, raw_dir: str, out_dir: str, available_now: bool = True,
     files_per_trigger: int | None = None, config: CrmConfig = DEFAULT_CONFIG,
 ) -> StreamingQuery:
+    use_rocksdb_state(spark)
     c360 = static_master(spark, raw_dir, out_dir, config)
     arrivals = jobs.read_arrivals(spark, source_dir, "raw_transactions", files_per_trigger)
     return jobs.append_stream(
@@ -88,6 +89,7 @@ def start_shadow_profiles(
     spark: SparkSession, source_dir: str, raw_dir: str, out_dir: str, available_now: bool = True,
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    use_rocksdb_state(spark)
     customers = static_table(spark, read_table(spark, raw_dir, "raw_customers"), f"{out_dir}/raw_customers")
     arrivals = jobs.read_arrivals(spark, source_dir, "raw_interactions", files_per_trigger)
     return jobs.start_shadow_profiles(
