@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmlens.config import DEFAULT_CONFIG, CrmConfig
@@ -162,3 +162,23 @@ def cleaning_loss_report(
     return cleaning_loss(interactions, customers, survivor_ids, "raw_interactions").unionByName(
         cleaning_loss(transactions, customers, survivor_ids, "raw_transactions")
     )
+
+
+def kept_rows_compared(facts: DataFrame, before: DataFrame, after: DataFrame, table_name: str) -> DataFrame:
+    """One row on how many facts belong to the customers `before` and `after` a change of the master.
+
+    Facts are counted per customer_id first, so the joins see one row per id.
+    """
+    per_key = facts.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
+    old, new = (ids.select(KEY).distinct().withColumn(flag, F.lit(True)) for ids, flag in ((before, "_old"), (after, "_new")))
+    was, is_now = F.col("_old").isNotNull(), F.col("_new").isNotNull()
+
+    def rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0)).cast("long")
+
+    return per_key.join(old, KEY, "left").join(new, KEY, "left").agg(
+        rows(was).alias("kept_before"),
+        rows(is_now).alias("kept_after"),
+        rows(is_now & ~was).alias("recovered_rows"),
+        rows(was & ~is_now).alias("lost_rows"),
+    ).select(F.lit(table_name).alias("table_name"), "*")

@@ -300,3 +300,70 @@ def top_spender_in_state(
         .orderBy(F.desc("total_purchase_amount"), F.asc(KEY))
         .limit(1)
     )
+
+
+def campaign_revenue(
+    campaigns: DataFrame,
+    interactions: DataFrame,
+    transactions: DataFrame,
+    config: CrmConfig = DEFAULT_CONFIG,
+    customer_ids: DataFrame | None = None,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Positive purchases credited to the campaign their customer last responded to.
+
+    A response is a positive interaction within its campaign's period. A sale
+    goes to the latest response strictly before it, the lowest campaign_id
+    among several of one instant; sales without one, or without a date, are
+    in the row with NULL campaign_id. With `customer_ids`, only those customers
+    count.
+
+    Responses and sales are aggregated per customer and instant. Windows cover
+    a customer's day; the last response of earlier days comes from an
+    aggregate with one row per customer and day, for which the facts are read
+    a second time.
+    """
+    linked = interactions.where(F.col("campaign_id").isNotNull() & (F.col("outcome") == config.positive_outcome))
+    linked = linked.where(F.col(KEY).isNotNull()).select(KEY, "campaign_id", "interaction_date")
+    responses = (
+        in_period(lookup_join(linked, campaign_periods(campaigns), "campaign_id", "inner", max_broadcast_rows, hot_key_rows))
+        .groupBy(KEY, F.col("interaction_date").alias("_at"))
+        .agg(F.min("campaign_id").alias("_campaign"))
+    )
+    sales = (
+        transactions.where((F.col("transaction_type") == config.purchase_type) & (F.col("amount") > 0) & F.col(KEY).isNotNull())
+        .groupBy(KEY, F.col("transaction_date").alias("_at"))
+        .agg(F.count(F.lit(1)).alias("_sales"), F.sum("amount").alias("_revenue"))
+    )
+    no_date = F.lit("0001-01-01").cast("date")
+    events = responses.unionByName(sales, allowMissingColumns=True).withColumn("_day", F.coalesce(F.col("_at").cast("date"), no_date))
+
+    last_of_day = F.max(F.when(F.col("_campaign").isNotNull(), F.struct("_at", "_campaign")))
+    days = events.groupBy(KEY, "_day").agg(last_of_day.alias("_last"))
+    earlier_days = Window.partitionBy(KEY).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(KEY, "_day", F.last("_last._campaign", ignorenulls=True).over(earlier_days).alias("_carried"))
+    if customer_ids is not None:
+        days = keep_keys(days, customer_ids)
+
+    # At one instant the sale comes first, so that it never sees a response of that instant.
+    so_far = Window.partitionBy(KEY, "_day").orderBy("_at", F.col("_campaign").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    credited = (
+        events.withColumn("_today", F.last("_campaign", ignorenulls=True).over(so_far))
+        .where(F.col("_sales").isNotNull())
+        .join(days, [KEY, "_day"])
+        .groupBy(F.coalesce("_today", "_carried").alias("_credited"))
+        .agg(F.sum("_sales").alias("_sales"), F.sum("_revenue").alias("_revenue"))
+    )
+    named = campaigns.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id").agg(F.min(F.struct("campaign_name", "channel")).alias("_c"))
+    named = named.select("campaign_id", "_c.campaign_name", "_c.channel")
+    uncredited = campaigns.agg(*[F.max(F.when(F.lit(False), F.col(c))).alias(c) for c in named.columns])
+    return (
+        named.unionByName(uncredited)
+        .join(credited, F.col("campaign_id").eqNullSafe(F.col("_credited")), "left")
+        .select(
+            *named.columns,
+            F.coalesce("_sales", F.lit(0)).cast("long").alias("sales"),
+            F.coalesce("_revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+        )
+    )

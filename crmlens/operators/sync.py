@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmlens.config import DEFAULT_CONFIG, CrmConfig
+from crmlens.functions import epoch_micros, normalize_email_col, normalize_phone_col
 from crmlens.operators.customers import customer_360, normalize_contacts
 from crmlens.operators.joins import drop_keys
 
@@ -13,14 +14,25 @@ KEY = "customer_id"
 CUSTOMER_FIELDS = ("email", "phone", "created_at", "birth_date", "state", "segment")
 
 
+def record_order(config: CrmConfig = DEFAULT_CONFIG) -> Column:
+    """Sort key among records of one customer and time: by created_at, normalised
+    email and phone, birth_date, state and segment, NULL last."""
+    values = {c: F.col(c) for c in ("created_at", "email", "phone", "birth_date", "state", "segment")}
+    values |= {"email": normalize_email_col("email"), "phone": normalize_phone_col("phone", config.phone_digits)}
+    return F.struct(*[x for c, v in values.items() for x in (v.isNull().alias(f"no_{c}"), v.alias(c))])
+
+
 def latest_sync_records(sync: DataFrame) -> DataFrame:
-    """One sync row per customer_id: the one with the latest synced_at.
+    """One sync row per customer_id: the one with the latest synced_at, ties by record_order.
 
-    max() over a struct led by synced_at picks it in a partial aggregate, so
-    an id synchronised many times costs one row per map task in the shuffle.
+    min() over a struct led by the reversed time picks it in a partial aggregate,
+    so an id synchronised many times costs one row per map task in the shuffle.
     """
     payload = [c for c in sync.columns if c not in (KEY, "synced_at")]
-    latest = sync.groupBy(KEY).agg(F.max(F.struct("synced_at", *payload)).alias("_s"))
+    back = (-epoch_micros("synced_at")).alias("back")
+    latest = sync.groupBy(KEY).agg(
+        F.min(F.struct(F.col("synced_at").isNull().alias("no_time"), back, record_order().alias("order"), "synced_at", *payload)).alias("_s")
+    )
     return latest.select(KEY, *[F.col(f"_s.{c}").alias(c) for c in payload], F.col("_s.synced_at").alias("synced_at"))
 
 

@@ -21,9 +21,10 @@ from crmlens.config import DEFAULT_CONFIG, CrmConfig
 from crmlens.operators import audit
 from crmlens.operators import reports as rep
 from crmlens.operators.customers import customer_360, survivors
-from crmlens.operators.facts import clean_interactions, clean_transactions
+from crmlens.operators.facts import clean_interactions, clean_transactions, kept_rows_compared
 from crmlens.operators.features import churn_features
 from crmlens.operators.profile import quality_report
+from crmlens.operators.sync import customer_360_after_sync
 from crmlens.plans import sqlparts as sp
 from crmlens.session import job_dir
 from crmlens.sources.csv import read_csv_table, write_csv_table
@@ -40,6 +41,7 @@ from crmlens.sources.tables import (
 log = logging.getLogger("crmlens.batch")
 
 REFINED_TABLES = ("customer_360", "clean_interactions", "clean_transactions", "churn_features")
+SQL_RAW_TABLES = ("raw_customers", "raw_interactions", "raw_transactions", "raw_campaigns")
 PUBLISHED = "published"  # the table of the refined tables' current versions
 REPORTS = (
     "service_after_first_purchase",
@@ -83,12 +85,18 @@ def _report_quality(spark: SparkSession, tables: dict[str, DataFrame], out_dir:
 
 
 def refresh_refined_layer(
-    spark: SparkSession, raw_dir: str, out_dir: str, config: CrmConfig = DEFAULT_CONFIG, fmt: str = "parquet"
+    spark: SparkSession,
+    raw_dir: str,
+    out_dir: str,
+    config: CrmConfig = DEFAULT_CONFIG,
+    fmt: str = "parquet",
+    master: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Load, profile, clean and build features; write and publish the four refined tables.
 
     Fails at once when a required raw table is missing; a missing campaign
-    table is only reported. `fmt` is parquet or csv (headed exports).
+    table is only reported. `fmt` is parquet or csv (headed exports). `master`
+    takes the place of the customer master built from raw_customers.
     Returns the written tables, read back.
     """
     tables = load_raw_tables(spark, raw_dir)
@@ -105,7 +113,7 @@ def refresh_refined_layer(
     # cluster; each is still a separate, restartable job.
     with ThreadPoolExecutor(max_workers=2) as pool:
         quality = pool.submit(_report_quality, spark, tables, out_dir)
-        c360 = write("customer_360", customer_360(tables["raw_customers"], config))
+        c360 = write("customer_360", customer_360(tables["raw_customers"], config) if master is None else master)
         ids = survivors(c360)
         ci_job = pool.submit(write, "clean_interactions", clean_interactions(tables["raw_interactions"], ids))
         ct = write("clean_transactions", clean_transactions(tables["raw_transactions"], ids, config))
@@ -124,6 +132,26 @@ def crm_refresh_batch(
     return refresh_refined_layer(spark, raw_dir, out, config)["churn_features"]
 
 
+def crm_sync_refresh_batch(
+    spark: SparkSession, raw_dir: str, out_dir: str | None = None, config: CrmConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The refresh after a CRM sync, over the master with the synced customers.
+
+    Writes and publishes the same four tables as the nightly refresh. Returns,
+    for both fact tables, the rows kept before and after the sync, and how
+    many it recovered and lost.
+    """
+    out = out_dir or job_dir(spark, "crm_sync_refresh_batch")
+    customers, sync = (read_table(spark, raw_dir, name) for name in ("raw_customers", "customer_sync"))
+    written = refresh_refined_layer(spark, raw_dir, out, config, master=customer_360_after_sync(customers, sync, config))
+    before = survivors(customer_360(customers.select("customer_id", "email", "created_at"), config))
+    after = survivors(written["customer_360"])
+    interactions, transactions = (
+        kept_rows_compared(read_table(spark, raw_dir, name), before, after, name) for name in ("raw_interactions", "raw_transactions")
+    )
+    return interactions.unionByName(transactions)
+
+
 def read_refined(spark: SparkSession, refined_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """The four refined tables of the refresh published last, by name."""
     return {name: _read_version(spark, version, name, fmt) for name, version in published_versions(spark, refined_dir).items()}
@@ -135,6 +163,20 @@ def open_views(spark: SparkSession, raw_dir: str, refined_dir: str | None = None
     return register_views(tables)
 
 
+def crm_sql_views(spark: SparkSession, raw_dir: str, refined_dir: str | None = None) -> DataFrame:
+    """Open the four raw and the four refined tables to spark.sql, and count the rows under each name.
+
+    The refined tables are those written in `refined_dir`, or by a refresh of
+    its own when none is given. The views stay open in the session.
+    """
+    if refined_dir is None:
+        refined_dir = job_dir(spark, "crm_sql_views", fresh=True)
+        refresh_refined_layer(spark, raw_dir, refined_dir)
+    open_views(spark, raw_dir, refined_dir)
+    counts = [f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}" for name in (*SQL_RAW_TABLES, *REFINED_TABLES)]
+    return spark.sql(" UNION ALL ".join(counts))
+
+
 def run_reports(
     spark: SparkSession,
     refined: dict[str, DataFrame],

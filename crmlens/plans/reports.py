@@ -32,6 +32,11 @@ def campaign_attribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     return rep.campaign_attribution(raw.campaigns, raw.interactions, customer_ids=raw.survivor_ids)
 
 
+def campaign_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = raw_inputs(spark, raw_dir)
+    return rep.campaign_revenue(raw.campaigns, raw.interactions, raw.transactions, raw.config, raw.survivor_ids)
+
+
 def campaign_channel_response(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = raw_inputs(spark, raw_dir)
     return rep.campaign_channel_response(raw.campaigns, raw.interactions, raw.config, raw.survivor_ids)
@@ -77,3 +82,28 @@ FROM c360 c JOIN ct t ON t.customer_id = c.customer_id
 WHERE c.state = 'SP' AND t.transaction_type = 'purchase'
 GROUP BY c.customer_id
 ORDER BY total_purchase_amount DESC, c.customer_id LIMIT 1"""
+
+CAMPAIGN_REVENUE_SQL = f"""WITH {sp.CLEAN_CTES},
+sales AS (
+  SELECT row_number() OVER () AS sale, customer_id, transaction_date, amount
+  FROM ct WHERE transaction_type = 'purchase' AND amount > 0
+),
+responses AS (
+  SELECT ci.customer_id, ci.interaction_date, ci.campaign_id
+  FROM ci JOIN raw_campaigns c ON c.campaign_id = ci.campaign_id
+  WHERE ci.outcome = 'interested' AND ci.interaction_date BETWEEN c.start_date AND c.end_date
+),
+credited AS (
+  SELECT s.sale, any_value(s.amount) AS amount,
+         arg_min(r.campaign_id, (-epoch_us(r.interaction_date), r.campaign_id)) AS campaign_id
+  FROM sales s LEFT JOIN responses r ON r.customer_id = s.customer_id AND r.interaction_date < s.transaction_date
+  GROUP BY s.sale
+),
+names AS (
+  SELECT DISTINCT campaign_id, campaign_name, channel FROM raw_campaigns WHERE campaign_id IS NOT NULL
+  UNION ALL SELECT NULL, NULL, NULL
+)
+SELECT n.campaign_id, n.campaign_name, n.channel, count(k.sale) AS sales,
+       CAST(coalesce(sum(k.amount), 0) AS DECIMAL(28,2)) AS revenue
+FROM names n LEFT JOIN credited k ON k.campaign_id IS NOT DISTINCT FROM n.campaign_id
+GROUP BY ALL"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlens.operators import features as feat
-from crmlens.operators import followups
+from crmlens.operators import followups, history
 from crmlens.operators import sync
 from crmlens.plans import sqlparts as sp
 from crmlens.plans.inputs import raw_inputs
@@ -67,6 +67,12 @@ def churn_features_with_shadows(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def customer_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every version of each customer's record across CRM syncs."""
+    raw = raw_inputs(spark, raw_dir)
+    return history.customer_history(raw.customers, raw.sync, raw.config)
+
+
 def test_drive_followups(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = raw_inputs(spark, raw_dir)
     return followups.test_drive_followups(raw.transactions, raw.master(), raw.config)
