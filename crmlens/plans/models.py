@@ -1,14 +1,20 @@
-"""Plan for training and evaluating the churn model."""
+"""Plans for training the churn model, applying it and testing it on past data."""
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlens.models import churn
+from crmlens.operators.features import churn_features
 from crmlens.plans.inputs import raw_inputs
 from crmlens.session import job_dir
-from crmlens.sources.tables import new_version_path, write_table
+from crmlens.sources.tables import new_version_path, read_latest, write_table
+
+CURRENT_MODEL = "current_model"  # the table that names the model version saved last
 
 
 def churn_model_train(
@@ -29,7 +35,9 @@ def churn_model_train(
     examples = spark.read.parquet(examples_version)
     train, test = examples.randomSplit([1.0 - test_share, test_share], seed=seed)
     model = churn.train_churn_model(train)
-    model.write().save(new_version_path(f"{out}/model"))
+    saved = new_version_path(f"{out}/model")
+    model.write().save(saved)
+    write_table(spark.createDataFrame([(saved.rsplit("/", 1)[-1],)], "version string"), f"{out}/{CURRENT_MODEL}")
     counts = examples.agg(
         F.count(F.lit(1)).alias("n"), F.avg("label").alias("share")
     ).first()
@@ -40,3 +48,38 @@ def churn_model_train(
         ("churn_share", float(counts["share"] or 0.0)),
     ] + [(f"coefficient:{name}", float(v)) for name, v in zip(churn.input_columns(), coefficients)]
     return spark.createDataFrame(rows, "metric string, value double")
+
+
+def churn_model_score(spark: SparkSession, raw_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Rank the surviving customers by the churn probability that a trained model gives them.
+
+    `model_dir` is the output folder of churn_model_train, whose latest model
+    is used; when none is given, a model is trained there first.
+    """
+    raw = raw_inputs(spark, raw_dir)
+    if model_dir is None:
+        model_dir = job_dir(spark, "churn_model_score", fresh=True)
+        churn_model_train(spark, raw_dir, model_dir)
+    version = read_latest(spark, f"{model_dir}/{CURRENT_MODEL}").first()["version"]
+    model = PipelineModel.load(f"{model_dir}/model/{version}")
+    features = churn_features(raw.survivor_ids, raw.interactions, raw.transactions, raw.config)
+    scores = churn.churn_scores(model, features).select("customer_id", "churn_probability")
+    return churn.churn_ranks(spark.read.parquet(write_table(scores, f"{model_dir}/scores")))
+
+
+def churn_model_backtest(
+    spark: SparkSession, raw_dir: str, out_dir: str | None = None, horizon_days: int = 180
+) -> DataFrame:
+    """Learn from customers two horizons ago, score those of one horizon ago, and compare with what they did since."""
+    raw = raw_inputs(spark, raw_dir)
+    out = out_dir or job_dir(spark, "churn_model_backtest")
+    horizon = dt.timedelta(days=horizon_days)
+    earlier, later = (
+        spark.read.parquet(write_table(examples.join(raw.survivor_ids, "customer_id", "left_semi"), f"{out}/{name}"))
+        for name, examples in (
+            (name, churn.past_candidates(raw.interactions, raw.transactions, cutoff, raw.config, horizon_days))
+            for name, cutoff in (("earlier", raw.config.as_of - 2 * horizon), ("later", raw.config.as_of - horizon))
+        )
+    )
+    scores = churn.churn_scores(churn.train_churn_model(earlier), later).select("churn_probability", "label")
+    return churn.risk_groups(spark.read.parquet(write_table(scores, f"{out}/scores")))
