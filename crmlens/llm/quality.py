@@ -3,8 +3,9 @@
 Every document is measured on its own text. Rule failures are then counted
 for each host (the document's source), and each host's failure rate is shrunk
 towards the common rate by a beta prior fitted to all hosts, so that a few bad
-documents don't condemn a small host. On hosts whose shrunk rate is high, a
-document must also pass a set of strict rules. All measures are built-in
+documents don't condemn a small host. A second set of limits, on symbols,
+repeated lines and word length, holds on every host: the lower the host's
+shrunk rate, the wider they are, up to SLACK. All measures are built-in
 expressions over arrays, computed within the document's own row.
 """
 
@@ -19,11 +20,12 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-# Strict rules, for documents of failing hosts.
+# Strict limits, as they hold on hosts with a rate of HOST_FAILURE_RATE or more.
 MAX_SYMBOLS_PER_WORD = 0.5
 MAX_DUP_LINE_SHARE = 0.3
 MAX_MEAN_WORD_CHARS = 15
 HOST_FAILURE_RATE = 0.5
+SLACK = 1.5  # times the strict limits are allowed on a host without failures
 SALTS = 16
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -86,17 +88,21 @@ def measures(text: Column) -> dict[str, Column]:
     }
 
 
+def _beyond(slack: Column) -> Column:
+    """Whether a measured document exceeds one of the strict limits times `slack`."""
+    return (
+        (F.col("n_symbols") > MAX_SYMBOLS_PER_WORD * slack * F.col("n_words"))
+        | (F.col("n_dup_lines") > MAX_DUP_LINE_SHARE * slack * F.col("n_lines"))
+        | (F.col("word_chars") > MAX_MEAN_WORD_CHARS * slack * F.col("n_words"))
+    )
+
+
 def measured(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
     """The columns `keep` of every document with its measures and base verdict, written and read back."""
     rows = docs.select(*keep, *(c.alias(n) for n, c in measures(F.col(text)).items()))
     rows = rows.select(*keep, F.col("of_words.n").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines", F.col("of_words.repeated").alias("n_repeat_words"), "n_lines")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    strict = (
-        (F.col("n_symbols") > MAX_SYMBOLS_PER_WORD * F.col("n_words"))
-        | (F.col("n_dup_lines") > MAX_DUP_LINE_SHARE * F.col("n_lines"))
-        | (F.col("word_chars") > MAX_MEAN_WORD_CHARS * F.col("n_words"))
-    )
-    return written(rows.withColumn("base_failed", failed).withColumn("strict_failed", failed | strict), "quality-measures")
+    return written(rows.withColumn("base_failed", failed).withColumn("strict_failed", failed | _beyond(F.lit(1.0))), "quality-measures")
 
 
 def host_rates(rows: DataFrame, host: str, failed: str) -> DataFrame:
@@ -125,7 +131,8 @@ def judged(rows: DataFrame, host: str) -> DataFrame:
     rates = host_rates(rows, host, "strict_failed").select("host", F.col("rate").alias("host_rate"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("host_salt"))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int"))
     joined = salted.join(rates, F.col(host).eqNullSafe(F.col("host")) & (F.col("salt") == F.col("host_salt")), "left")
-    kept = ~F.col("base_failed") & ~((F.col("host_rate") > HOST_FAILURE_RATE) & F.col("strict_failed"))
+    slack = SLACK - (SLACK - 1) * F.least(F.col("host_rate") / HOST_FAILURE_RATE, F.lit(1.0))
+    kept = ~F.col("base_failed") & ~_beyond(slack)
     return joined.withColumn("kept", kept).drop("salt", "host", "host_salt")
 
 

@@ -91,12 +91,22 @@ def test_quality_measures(spark):
 
 def test_failing_host_gets_strict_rules_and_a_small_one_the_benefit_of_the_doubt(spark):
     good, symbols = " ".join(f"word{i}" for i in range(50)), " ".join(f"word{i}###" for i in range(50))
-    rows = [(i, symbols if i % 10 else good, "bad.example") for i in range(200)] + [(1000 + i, good, f"h{i % 20}") for i in range(400)] + [(2000, symbols, "h1")]
+    some = " ".join(f"word{i}###" if i % 5 == 0 else f"word{i}" for i in range(50))
+    rows = [(i, symbols if i % 10 else good, "bad.example") for i in range(200)] + [(1000 + i, good, f"h{i % 20}") for i in range(400)]
+    rows += [(2000, some, "h1"), (2001, symbols, "h2"), (2002, some, "bad.example")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     kept = {r.doc_id for r in quality.good_documents(docs).collect()}
     assert kept == {i for i, t, _ in rows if t == good} | {2000}
 
 
+def test_extreme_documents_fail_on_ordinary_hosts(spark):
+    good, lines = " ".join(f"word{i}" for i in range(50)), "\n".join(["one more line"] * 2 + [f"a line {i}" for i in range(20)])
+    junk = [" ".join(f"word{i}$$$" for i in range(50)), " ".join(f"word{i}&" for i in range(50)), " ".join("x" * 30 + str(i) for i in range(50)), "\n".join(f"{i}" if i % 3 == 0 else "again" for i in range(60))]
+    rows = [(i, junk[i // 10 % 4] if i % 10 == 0 else lines if i % 10 == 1 else good, f"h{i // 10 % 7}") for i in range(1400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id for r in quality.good_documents(docs).collect()} == {i for i, t, _ in rows if t in (good, lines)}
+
+
 @pytest.mark.parametrize(
     "text,labels,base",
     [
