@@ -60,7 +60,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(hashes))
             sums.append(int(mix(hashes).sum(dtype=np.uint64).astype(np.int64)))
             spreads.append(int(mix(hashes ^ np.uint64(0x9E3779B97F4A7C15)).sum(dtype=np.uint64).astype(np.int64)))
-            kept.append(hashes[:SKETCH].astype(np.int64))
+            kept.append((hashes[:SKETCH] ^ np.uint64(1 << 63)).view(np.int64))  # in the same order as signed numbers
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(spreads, pa.int64()), pa.array(kept, pa.list_(pa.int64()))],
             names=["doc_id", "n_shingles", "sum_a", "sum_b", "sketch"],
@@ -146,7 +146,9 @@ def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     # A class's single hashes are its rarest, so they count towards the RAREST and need no row.
     held = posted.join(lengths, "hash").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("members", "hash", "shingles"))).alias("lists"))
     known = F.least(F.col("n_shingles"), F.lit(SKETCH))
-    enough = F.when(known < SKETCH, F.floor(known * (100 - PERCENT) / 100) + 1).otherwise(RAREST)
+    # A set that is posted whole can miss a similar one in as many lists as their union has hashes beyond SKETCH.
+    whole = F.greatest(F.floor(known * (100 - PERCENT) / 100), F.floor(100 * known / PERCENT) - SKETCH) + 1
+    enough = F.when(known < SKETCH, whole).otherwise(RAREST)
     entered = held.join(classes.select("id", "n_shingles"), "id").select("id", "n_shingles", F.explode(F.slice("lists", 1, F.greatest(enough - known + F.size("lists"), F.lit(0)).cast("int"))).alias("list"))
     entered = written(entered.select("id", "n_shingles", "list.*"), "neardup-entered")
 

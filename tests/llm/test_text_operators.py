@@ -51,6 +51,16 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert neardup.distinct_documents(made(spark, texts)).columns == made(spark, []).columns
 
 
+def test_near_duplicates_around_the_sketch_size(spark):
+    texts = []
+    for i in range(600):
+        w = [f"p{i}w{k}" for k in range(45)]
+        short, more = 34 + i % 2, 9 + i % 2  # 30 of 39 or 31 of 41 shingles
+        texts += [" ".join(w[:short]), " ".join(w[: short + more])]
+    found = neardup.near_duplicates(made(spark, texts)).where("kept").collect()
+    assert sorted(r.doc_id for r in found) == list(range(0, 1200, 2))
+
+
 def test_repeats_equal_a_scan_in_order(spark):
     texts, seen, expected = corpus(2), set(), {}
     for i, t in enumerate(texts):
