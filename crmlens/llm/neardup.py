@@ -62,8 +62,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spreads.append(int(mix(hashes ^ np.uint64(0x9E3779B97F4A7C15)).sum(dtype=np.uint64).astype(np.int64)))
             kept.append((hashes[:SKETCH] ^ np.uint64(1 << 63)).view(np.int64))  # in the same order as signed numbers
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(spreads, pa.int64()), pa.array(kept, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "sum_a", "sum_b", "sketch"],
+            [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(spreads, pa.int64()), pa.array(kept, pa.list_(pa.int64()))],
+            names=["row", "doc_id", "n_shingles", "sum_a", "sum_b", "sketch"],
         )
 
 
@@ -164,7 +164,7 @@ def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
     long = entered.where(F.col("members") > LONG_LIST)
     needed = likely.select(F.col("a").alias("id")).union(likely.select("b")).union(long.select("id")).distinct()
-    texts = docs.join(needed.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").select("doc_id", "text")
+    texts = docs.join(needed.withColumnRenamed("id", "row"), "row", "left_semi").select("row", "text")
     sets = written(texts.mapInArrow(_full_sets, "id long, hashes binary"), "neardup-sets")
 
     set_a, set_b = (sets.select(F.col("id").alias(x), F.col("hashes").alias(f"hashes_{x}")) for x in "ab")
@@ -179,31 +179,46 @@ def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return short_links.union(long_links)
 
 
+def _keyed(docs: DataFrame, key: str) -> DataFrame:
+    """`docs` with a number of each row's own, written once so that it stays the same."""
+    return written(docs.withColumn(key, F.monotonically_increasing_id()), "neardup-rows")
+
+
+def _judged(docs: DataFrame) -> DataFrame:
+    """row, doc_id, n_shingles, component_id and kept of every row of `docs` (row, text, doc_id)."""
+    rows = written(docs.mapInArrow(_sketches, "row long, doc_id long, n_shingles long, sum_a long, sum_b long, sketch array<long>"), "neardup-sketches")
+    same = ["n_shingles", "sum_a", "sum_b"]
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row").alias("first")
+    classes = rows.where("n_shingles > 0").groupBy(*same).agg(F.min(F.struct(place, "sketch")).alias("least"))
+    classes = written(classes.select(*same, F.col("least.first.row").alias("id"), "least.first", "least.sketch"), "neardup-classes")
+    roots = components(_links(docs, classes))
+    labels = written(classes.join(roots, F.col("id") == F.col("node"), "left").select(*same, "first", F.coalesce("root", "id").alias("root")), "neardup-labels")
+    # Written, so that a component with very many classes can be split in the join.
+    firsts = written(labels.groupBy("root").agg(F.min("first").alias("first")), "neardup-firsts")
+    labels = labels.drop("first").join(firsts, "root").drop("root")
+    found = rows.select("row", "doc_id", *same).join(labels, same, "left")
+    return found.select("row", "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"), F.coalesce(F.col("first.row") == F.col("row"), F.lit(True)).alias("kept"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every row of `docs` (doc_id, text).
 
     Documents are linked when their sets' intersection holds at least 75 % of
-    their union; component_id is the smallest doc_id reachable over links and
-    `kept` tells whether it is the row's own. NULL and blank texts are linked
-    with nothing. Rows with equal doc_id count as one document, of which all
-    rows are kept or none; rows without doc_id are never kept.
+    their union; component_id is the smallest doc_id reachable over links, and
+    `kept` is true for one row that has it. NULL and blank texts are linked with
+    nothing and kept. Every row is a document of its own, also where rows share a
+    doc_id or have none; a row without doc_id is kept if no linked row has one.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = written(docs.mapInArrow(_sketches, "doc_id long, n_shingles long, sum_a long, sum_b long, sketch array<long>"), "neardup-sketches")
-    same = ["n_shingles", "sum_a", "sum_b"]
-    classes = rows.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min(F.struct("doc_id", "sketch")).alias("first"))
-    classes = written(classes.select(*same, F.col("first.doc_id").alias("id"), "first.sketch"), "neardup-classes")
-    roots = components(_links(docs, classes))
-    labels = classes.join(roots, F.col("id") == F.col("node"), "left").select(*same, F.coalesce("root", "id").alias("component_id"))
-    found = rows.select("doc_id", *same).join(labels, same, "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return found.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
+    rows = docs.select(F.col("text").cast("string"), F.col("doc_id").cast("long"))
+    return _judged(_keyed(rows, "row").select("row", "text", "doc_id")).drop("row")
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """The documents without near copies: of each component the one with the smallest doc_id stays."""
-    key = fresh_name(docs, "kept_id")
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias(key))
-    return docs.join(kept, F.col("doc_id") == F.col(key), "left_semi")
+    """The documents without near copies: of each component the row with the smallest doc_id stays."""
+    key = fresh_name(docs, "row_key")
+    rows = _keyed(docs, key)
+    found = _judged(rows.select(F.col(key).alias("row"), F.col("text").cast("string"), F.col("doc_id").cast("long")))
+    return rows.join(found.where("kept").select(F.col("row").alias(key)), key, "left_semi").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmlens.llm.tables import WHITE, fresh_name, read, words, written
+from crmlens.llm.tables import WHITE, read, words, written
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -111,7 +111,7 @@ def host_rates(rows: DataFrame, host: str, failed: str) -> DataFrame:
     The prior beta(a, b) has the mean and, by the method of moments, the spread
     of the hosts' own rates beyond what chance gives hosts of their size.
     """
-    hosts = rows.groupBy(F.col(host).alias("host")).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(failed).cast("long")).alias("f"))
+    hosts = written(rows.groupBy(F.col(host).alias("host")).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(failed).cast("long")).alias("f")), "quality-hosts")
     rate = F.col("f") / F.col("n")
     m, v, chance, k = hosts.agg(F.sum("f") / F.sum("n"), F.var_pop(rate), F.avg(1 / F.col("n")), F.count(F.lit(1))).first()
     if not k:
@@ -129,7 +129,7 @@ def judged(rows: DataFrame, host: str) -> DataFrame:
     share of all documents is spread over as many tasks.
     """
     rates = host_rates(rows, host, "strict_failed").select("host", F.col("rate").alias("host_rate"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("host_salt"))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int"))
+    salted = rows.withColumn("salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int"))
     joined = salted.join(rates, F.col(host).eqNullSafe(F.col("host")) & (F.col("salt") == F.col("host_salt")), "left")
     slack = SLACK - (SLACK - 1) * F.least(F.col("host_rate") / HOST_FAILURE_RATE, F.lit(1.0))
     kept = ~F.col("base_failed") & ~_beyond(slack)
@@ -147,8 +147,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns. Rows with equal doc_id are judged together: one failure rejects them."""
-    rows = judged(measured(docs, "text", ["doc_id", "source"]), "source")
-    key = fresh_name(docs, "kept_id")
-    verdicts = rows.groupBy(F.col("doc_id").alias(key)).agg(F.min("kept").alias("pass")).where("pass").select(key)
-    return docs.join(verdicts, F.col("doc_id").eqNullSafe(F.col(key)), "left_semi")
+    """The documents that pass, with their columns. Each row is judged by itself, whatever its doc_id."""
+    rows = docs.select("text", "source", F.struct(*docs.columns).alias("row"))
+    return judged(measured(rows, "text", ["source", "row"]), "source").where("kept").select("row.*")

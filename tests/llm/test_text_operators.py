@@ -61,6 +61,16 @@ def test_near_duplicates_around_the_sketch_size(spark):
     assert sorted(r.doc_id for r in found) == list(range(0, 1200, 2))
 
 
+def test_rows_are_judged_whatever_their_id(spark):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(60))
+    rows = [(None, text("a")), (None, text("b")), (None, text("b")), (None, "too short"), (1, text("c")), (2, text("c") + " more"), (2, text("d")), (2, "x"), (3, text("e")), (None, text("e")), (4, text("f")), (4, text("f"))]
+    docs = spark.createDataFrame([(i, t, "s", 5) for i, t in rows], "doc_id long, text string, source string, host int")
+    good = quality.good_documents(docs)
+    assert good.columns == docs.columns and good.count() == len(rows) - 2
+    kept = sorted((r.doc_id or 0, r.text) for r in neardup.distinct_documents(good).collect())
+    assert kept == [(0, text("a")), (0, text("b")), (1, text("c")), (2, text("d")), (3, text("e")), (4, text("f"))]
+
+
 def test_repeats_equal_a_scan_in_order(spark):
     texts, seen, expected = corpus(2), set(), {}
     for i, t in enumerate(texts):
