@@ -27,12 +27,12 @@ def quantised(vectors: DataFrame, id_: str, vector: str, scale: int = 256) -> Da
     """(id, values) with values floor(scale * x) as long.
 
     Vectors that are NULL or hold NULL, NaN or infinite components are left
-    out. Rows with equal id count as one vector, the last of them in order.
+    out, and so are exact repeats of a row. An id can have several vectors.
     """
     unfit = F.exists(vector, lambda x: x.isNull() | F.isnan(x.cast("double")) | (F.abs(x.cast("double")) == float("inf")))
     rows = vectors.where(F.col(vector).isNotNull() & F.col(id_).isNotNull()).where(~unfit)
     values = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long"))
-    return rows.select(F.col(id_).cast("long").alias("id"), values.alias("values")).groupBy("id").agg(F.max("values").alias("values"))
+    return rows.select(F.col(id_).cast("long").alias("id"), values.alias("values")).distinct()
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -51,14 +51,15 @@ def _distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def _best(query: np.ndarray, bounds: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the k best rows for a query, best first, ties to the smaller id."""
+    """The k best ids for a query with their best scores, best first, ties to the smaller id."""
     order = np.argsort(-bounds)
     best_ids, best_scores, at, size = ids[:0], np.zeros(0, np.int64), 0, FIRST_CHUNK
     while at < len(order) and (len(best_ids) < k or bounds[order[at]] >= best_scores[-1]):
         chunk = order[at : at + size]
         best_ids = np.concatenate([best_ids, ids[chunk]])
         best_scores = np.concatenate([best_scores, rows[chunk] @ query])
-        keep = np.lexsort((best_ids, -best_scores))[:k]
+        keep = np.lexsort((best_ids, -best_scores))
+        keep = keep[np.sort(np.unique(best_ids[keep], return_index=True)[1])[:k]]
         best_ids, best_scores = best_ids[keep], best_scores[keep]
         at, size = at + size, 2 * size
     return best_ids, best_scores
@@ -67,8 +68,8 @@ def _best(query: np.ndarray, bounds: np.ndarray, rows: np.ndarray, ids: np.ndarr
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = PIVOTS) -> DataFrame:
     """(query_id, rank, vec_id, score): the k largest inner products of every query with vectors of other ids.
 
-    Both tables have id (unique) and values (array of long, small enough that
-    products fit in a long); shorter vectors count as filled up with zeros. With
+    Both tables have id and values (array of long, small enough that products fit
+    in a long); of an id's several vectors the best match counts; shorter vectors count as filled up with zeros. With
     fewer than k other vectors all are returned. Pivots are a sample of `pivots`
     vectors; they affect the speed alone.
     """
@@ -104,6 +105,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = PIVO
     asked = dealt(queries, "q", query_blocks, "c", candidate_blocks)
     held = dealt(vectors, "c", candidate_blocks, "q", query_blocks)
     found = asked.groupBy("c", "q").cogroup(held.groupBy("c", "q")).applyInArrow(compare, "query_id long, vec_id long, score long")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -32,6 +32,13 @@ def test_rows_with_equal_ids_are_one_vector(spark):
     assert [tuple(r) for r in found] == [(50, 1, 2, 192 * 256), (50, 2, 1, 128 * 256)]
 
 
+def test_best_of_several_vectors_with_one_id_counts(spark):
+    rows = [(50, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [0.25, 9.0]), (3, [-1.0, 5.0]), (3, [-2.0, 7.0])] + [(4, [0.75, -x / 4]) for x in range(9)] + [(4, [0.875, -9.0]), (4, [1.0, -9.0]), (4, [-3.0, 0.0]), (5, [-1.0, 0.0]), (5, [0.125, -1.0]), (5, [0.0, 3.0]), (5, [0.125, -2.0])]
+    vectors = search.quantised(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v")
+    found = search.top_k(vectors, vectors.where("id = 50"), k=5).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(4, 65536), (1, 32768), (2, 16384), (5, 8192), (3, -65536)]
+
+
 def test_language_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     rows = language.document_languages(spark, f"{data_root}/sf0.01").join(docs.select("doc_id", "lang"), "doc_id").where("held_out").collect()
