@@ -18,8 +18,8 @@ def places_of(sizes: np.ndarray) -> np.ndarray:
 
 
 def chunks(text: str, space: str) -> list[str]:
-    """`text` cut before every `space` that follows another character but white space."""
-    if space + space in text or text[:1].isspace():
+    """`text` cut before every `space`; one that follows white space stays with it."""
+    if re.search(rf"[\s{space}]{space}", text):
         return re.split(rf"(?<=[^\s{space}])(?={space})", text)
     first, *rest = text.split(space)
     return [first, *(space + x for x in rest)] if first else [space + x for x in rest]
