@@ -11,15 +11,15 @@ the corpus, and the lists take these counts back to the documents.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crmlens.llm.chunks import Numbered, Ragged, chunks
+from crmlens.llm.chunks import Numbered, Ragged, chunks, places_of
 from crmlens.llm.hashing import text_slices
 from crmlens.llm.packing import tokenizer_definition
 from crmlens.llm.pieces import SPACE, PieceEncoder, piece_model
@@ -28,6 +28,7 @@ from crmlens.llm.tables import read, written
 BLOCK_LINKS = 1 << 21
 BLOCK_DOCUMENTS = 1 << 16
 SLICE_DOCUMENTS = 1 << 13
+LARGE_GROUP = 1 << 10  # links of a group whose equal pairs are counted before they are listed
 PLAIN_BYTES = BLOCK_DOCUMENTS // 8
 
 INDEX_DDL = "block long, place int, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, a int, b int, holders binary, digits array<binary>, documents long, links long"
@@ -68,20 +69,12 @@ def token_bytes(vocabulary: dict[str, int]) -> dict[int, bytes]:
     return {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items() if all(c in byte_of for c in token)}
 
 
-def groups_of(a: list[int], b: list[int], size_a: Callable[[int], int], size_b: Callable[[int], int]) -> list[tuple[list[int], list[int]]]:
-    """The groups of two token lists over the same bytes: cut wherever both have a token's end."""
-    out, i, end_b = [], 0, 0
-    group_a, group_b, end_a = [], [], 0
-    for token in b:
-        group_b.append(token)
-        end_b += size_b(token)
-        while i < len(a) and end_a < end_b:
-            group_a.append(a[i])
-            end_a, i = end_a + size_a(a[i]), i + 1
-        if end_a == end_b:
-            out.append((group_a, group_b))
-            group_a, group_b = [], []
-    return out
+def _pairs_within(ca: np.ndarray, cb: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(i, j): all pairs of the a and b tokens of each group, whose numbers of tokens are given; tokens are counted over all groups."""
+    of_a = np.repeat(cb, ca)  # partners of every a token
+    i = np.repeat(np.arange(len(of_a)), of_a)
+    first = np.repeat(places_of(cb)[:-1], ca)
+    return i, np.arange(len(i)) - np.repeat(places_of(of_a)[:-1] - first, of_a)
 
 
 class Aligner:
@@ -97,17 +90,23 @@ class Aligner:
 
         self.a, self.b = Tokenizer.from_str(definition), PieceEncoder(model)
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.bytes_a = token_bytes(self.a.get_vocab())
         pieces = self.b.own.id_to_piece(list(range(self.b.own.vocab_size())))
-        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.own.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        bytes_a = token_bytes(self.a.get_vocab())
+        bytes_a = [bytes_a.get(i, b"") for i in range(self.a.get_vocab_size())]
+        bytes_b = [bytes([int(p[3:5], 16)]) if self.b.own.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        self.bytes = [np.array([*x, None], object)[:-1] for x in (bytes_a, bytes_b)]
+        self.sizes = [np.array(list(map(len, x))) for x in (bytes_a, bytes_b)]
+        # Every id as written before another one of its group, and as its side's last one.
+        self.written = np.array([f"{i}{mark}" for x, marks in ((bytes_a, ",|"), (bytes_b, ",;")) for mark in marks for i in range(len(x))], object)
+        self.written_sizes = np.array(list(map(len, self.written)))
         self.by_word = self.b.by_word and self.b.normalise.only_marks_spaces
         self.clear()
 
     def clear(self) -> None:
         self.chunks = Numbered()
-        self.pairs: dict[int, int] = {}
         self.groups: list[str] = []
-        self.counts, self.of_chunk, self.times = Ragged(np.int64), Ragged(np.int64), Ragged(np.int64)
+        self.counts = np.zeros((0, 5), np.int64)
+        self.pairs, self.times = Ragged(np.int64), Ragged(np.int64)
 
     def places(self, text: str) -> np.ndarray:
         """The numbers of a text's chunks."""
@@ -118,31 +117,68 @@ class Aligner:
         new, self.chunks.new = self.chunks.new, []
         if not new:
             return
-        found_a = [e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False)]
-        found_b = self.b.plain.encode([c.replace(" ", SPACE) for c in new], num_threads=1) if self.by_word else self.b.own.encode([c[1:] for c in new], num_threads=1)
-        bytes_a, bytes_b = self.bytes_a, self.bytes_b
-        counts, pairs, times = [], [], []
-        for chunk, a, b in zip(new, found_a, found_b, strict=True):
-            data = chunk.encode()
-            same = b"".join([bytes_a[i] for i in a]) == data == b"".join([bytes_b[i] for i in b])
-            groups = groups_of(a, b, lambda i: len(bytes_a[i]), lambda i: len(bytes_b[i])) if same else []
-            linked: Counter = Counter()
-            for x, y in groups:
-                for i, m in Counter(x).items() if len(x) > 1 else ((x[0], 1),):
-                    for j, n in Counter(y).items() if len(y) > 1 else ((y[0], 1),):
-                        linked[i << 32 | j] += m * n
-            self.groups.append(";".join([",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups]))
-            counts.append((len(a), len(b), len(groups), linked.total(), same))
-            pairs.append([self.pairs.setdefault(p, len(self.pairs)) for p in linked])
-            times.append(list(linked.values()))
-        for store, lists in ((self.counts, counts), (self.of_chunk, pairs), (self.times, times)):
-            store.extend(lists)
+        found = [
+            [e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False)],
+            self.b.plain.encode([c.replace(" ", SPACE) for c in new], num_threads=1) if self.by_word else self.b.own.encode([c[1:] for c in new], num_threads=1),
+        ]
+        counts = np.zeros((len(new), 5), np.int64)
+        counts[:, 4] = same = self._same(new, found)
+        if not same.all():
+            found = [[ids if s else [] for ids, s in zip(x, same, strict=True)] for x in found]
+        ids, owners, ends = [], [], []
+        for k, lists in enumerate(found):
+            counts[:, k] = list(map(len, lists))
+            ids.append(np.fromiter(chain.from_iterable(lists), np.int64, int(counts[:, k].sum())))
+            owners.append(np.repeat(np.arange(len(new)), counts[:, k]))
+            ends.append(np.cumsum(self.sizes[k][ids[k]]))
+        cuts = np.intersect1d(*ends, assume_unique=True)
+        group = [np.searchsorted(cuts, e) for e in ends]
+        in_group = [np.bincount(g, minlength=len(cuts)) for g in group]
+        owner = owners[0][places_of(in_group[0])[:-1]] if len(cuts) else cuts
+        counts[:, 2] = np.bincount(owner, minlength=len(new))
+        links = in_group[0] * in_group[1]
+        np.add.at(counts[:, 3], owner, links)
+        self.counts = np.concatenate([self.counts, counts])
+        self._add_pairs(len(new), ids, group, in_group, owner, links)
+
+        last = [np.append(g[1:] != g[:-1], True)[: len(g)] for g in group]
+        shown = np.concatenate([ids[0] + last[0] * len(self.sizes[0]), 2 * len(self.sizes[0]) + ids[1] + last[1] * len(self.sizes[1])])
+        order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
+        text = "".join(self.written[shown[order]].tolist())
+        sizes = np.bincount(np.concatenate(owners), self.written_sizes[shown], len(new)).astype(np.int64)
+        bounds = places_of(sizes).tolist()
+        self.groups += [text[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+    def _same(self, new: list[str], found: list[list[list[int]]]) -> np.ndarray:
+        """For each chunk whether both tokenizers keep its bytes."""
+        joined = [b"".join(table[np.fromiter(chain.from_iterable(lists), np.int64)].tolist()) for table, lists in zip(self.bytes, found, strict=True)]
+        if joined[0] == joined[1] == "".join(new).encode() and not any(SPACE in c for c in new):
+            return np.ones(len(new), bool)
+        data = [c.encode() for c in new]
+        return np.array([all(b"".join(table[np.array(ids, np.int64)].tolist()) == d for table, ids in zip(self.bytes, x, strict=True)) for d, *x in zip(data, *found, strict=True)])
+
+    def _add_pairs(self, n: int, ids: list[np.ndarray], group: list[np.ndarray], in_group: list[np.ndarray], owner: np.ndarray, links: np.ndarray) -> None:
+        """Store the linked pairs of n chunks, each as a * (number of b ids) + b; large groups list a pair once with its times."""
+        width, large = len(self.sizes[1]), links > LARGE_GROUP
+        ca, cb = (np.where(large, 0, c) for c in in_group)
+        i, j = _pairs_within(ca, cb)
+        a, b = (x[~large[g]] for x, g in zip(ids, group, strict=True))
+        pairs, times, owners = [a[i] * width + b[j]], [np.ones(len(i), np.int64)], [np.repeat(owner, ca * cb)]
+        for k in np.flatnonzero(large):
+            (a, na), (b, nb) = (np.unique(x[slice(*np.searchsorted(g, [k, k + 1]))], return_counts=True) for x, g in zip(ids, group, strict=True))
+            pairs.append((a[:, None] * width + b).ravel())
+            times.append((na[:, None] * nb).ravel())
+            owners.append(np.full(len(a) * len(b), owner[k]))
+        order = np.argsort(np.concatenate(owners), kind="stable") if large.any() else slice(None)
+        lengths = np.bincount(np.concatenate(owners), minlength=n)
+        for store, values in ((self.pairs, pairs), (self.times, times)):
+            store.add(np.concatenate(values)[order], lengths)
 
     def postings(self, block: int, documents: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
         """The posting lists of a block's documents, given as (place, chunks)."""
         owner = np.repeat([place for place, _ in documents], [len(x) for _, x in documents]).astype(np.int64)
         held = np.concatenate([x for _, x in documents])
-        key = self.of_chunk.gathered(held) << 16 | np.repeat(owner, self.of_chunk.lengths(held))
+        key = self.pairs.gathered(held) << 16 | np.repeat(owner, self.pairs.lengths(held))
         order = np.argsort(key, kind="stable")
         key, times = key[order], self.times.gathered(held)[order]
         first = np.flatnonzero(np.diff(key, prepend=-1))
@@ -153,10 +189,10 @@ class Aligner:
         for i in np.unique(np.searchsorted(cuts, np.flatnonzero(times > 1), "right") - 1):  # the times beyond the first
             more, at = times[cuts[i] : cuts[i + 1]] - 1, place[cuts[i] : cuts[i + 1]]
             digits[i] = [compressed(at[more >> k & 1 == 1]) for k in range(int(more.max()).bit_length())]
-        names = np.fromiter(self.pairs, np.int64, len(self.pairs))[pair[cuts[:-1]]]
+        names = pair[cuts[:-1]]
         holders = [compressed(place[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         return _rows(
-            len(names), block=pa.array(np.full(len(names), block)), a=pa.array(names >> 32), b=pa.array(names & 0xFFFFFFFF), holders=pa.array(holders, pa.binary()),
+            len(names), block=pa.array(np.full(len(names), block)), a=pa.array(names // len(self.sizes[1])), b=pa.array(names % len(self.sizes[1])), holders=pa.array(holders, pa.binary()),
             digits=pa.array(digits, pa.list_(pa.binary())), documents=pa.array(np.diff(cuts)), links=pa.array(np.add.reduceat(times, cuts[:-1])),
         )
 
@@ -180,11 +216,11 @@ def _indexer(definition: str, model: bytes) -> Callable[[Iterator[pa.RecordBatch
                 aligner.learn()
                 counts, groups = np.zeros((len(rows), 4), np.int64), []
                 for i, held in enumerate(texts):
-                    found = aligner.counts.gathered(held).reshape(-1, 5)
+                    found = aligner.counts[held]
                     if len(held) and found[:, 4].all():
                         counts[i] = found[:, :4].sum(0)
                         waiting.append((place + i, held))
-                        groups.append(";".join([aligner.groups[k] for k in held.tolist()]))
+                        groups.append("".join([aligner.groups[k] for k in held.tolist()])[:-1])
                     else:
                         groups.append(None)
                 numbers = {name: pa.array(counts[:, k]) for k, name in enumerate(("n_a", "n_b", "n_groups", "n_links"))}

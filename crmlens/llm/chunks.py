@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 import numpy as np
 
@@ -53,17 +54,20 @@ class Ragged:
         self.values, self.ends, self.n = np.zeros(1 << 16, dtype), np.zeros(1 << 12, np.int64), 0
 
     def extend(self, lists: list) -> None:
-        """Append lists; the first one appended has place 0."""
-        ends = self.ends[self.n] + np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)))
-        while len(self.ends) <= self.n + len(lists):
+        """Append lists; the first one ever appended has place 0."""
+        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
+        self.add(np.fromiter(chain.from_iterable(lists), self.values.dtype, int(lengths.sum())), lengths)
+
+    def add(self, values: np.ndarray, lengths: np.ndarray) -> None:
+        """Append lists that are given in one array, with their lengths."""
+        at, ends = self.ends[self.n], self.ends[self.n] + places_of(lengths)
+        while len(self.ends) <= self.n + len(lengths):
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        while len(lists) and len(self.values) < ends[-1]:
+        while len(self.values) < ends[-1]:
             self.values = np.concatenate([self.values, np.zeros_like(self.values)])
-        if len(lists):
-            at = self.ends[self.n]
-            self.values[at : ends[-1]] = np.fromiter((x for list_ in lists for x in list_), self.values.dtype, ends[-1] - at)
-            self.ends[self.n + 1 : self.n + 1 + len(lists)] = ends
-            self.n += len(lists)
+        self.values[at : ends[-1]] = values
+        self.ends[self.n : self.n + len(ends)] = ends
+        self.n += len(lengths)
 
     def lengths(self, places: np.ndarray) -> np.ndarray:
         return self.ends[places + 1] - self.ends[places]
