@@ -42,6 +42,16 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int =
     return heavy.select(key, (F.ceil(F.col("_rows") / F.lit(min_rows)) + 1).cast("int").alias("_parts"))
 
 
+def dealt_for_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `_part`: rows of `hot` keys (key, _parts) and of no key are dealt to several parts, `right` rows copied to each."""
+    hot = F.broadcast(hot)
+    parts = F.when(F.col(key).isNull(), F.lit(NULL_KEY_PARTS)).otherwise(F.coalesce("_parts", F.lit(1)))
+    part = F.when(parts > 1, F.pmod(F.xxhash64(*left.columns), parts)).otherwise(F.lit(0)).cast("int")
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
+    dealt, copied = (df.join(hot, key, "left").withColumn("_part", c).drop("_parts") for df, c in ((left, part), (right, copies)))
+    return dealt, copied
+
+
 def skew_safe_join(
     left: DataFrame,
     right: DataFrame,
@@ -65,12 +75,7 @@ def skew_safe_join(
         raise ValueError(f"unsupported join type {how}")
     if min_rows is None:
         return left.join(right, key, how)
-    hot = F.broadcast(hot_keys(left, key, min_rows, max_hot_keys))
-    parts = F.when(F.col(key).isNull(), F.lit(NULL_KEY_PARTS)).otherwise(F.coalesce("_parts", F.lit(1)))
-    part = F.when(parts > 1, F.pmod(F.xxhash64(*left.columns), parts)).otherwise(F.lit(0)).cast("int")
-    dealt = left.join(hot, key, "left").withColumn("_part", part).drop("_parts")
-    copies = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
-    copied = right.join(hot, key, "left").withColumn("_part", copies).drop("_parts")
+    dealt, copied = dealt_for_join(left, right, key, hot_keys(left, key, min_rows, max_hot_keys))
     return dealt.join(copied, [key, "_part"], how).drop("_part")
 
 

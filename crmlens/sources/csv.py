@@ -14,8 +14,11 @@ files across tasks; otherwise exports at scale should be many files.
 from __future__ import annotations
 
 import csv
+from collections.abc import Iterator
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,8 +27,6 @@ from crmlens.sources.tables import (
     OPTIONAL_RAW_TABLES,
     RAW_SCHEMAS,
     REQUIRED_RAW_TABLES,
-    data_files,
-    hadoop_file,
     path_exists,
     write_table,
 )
@@ -78,27 +79,34 @@ def bind_csv_columns(text: DataFrame, schema: StructType) -> DataFrame:
     return text.select(*declared, *extra)
 
 
-def csv_header(spark: SparkSession, file: str) -> tuple[str, ...]:
-    """The column names in the first line of a CSV file, decompressed by its extension."""
-    jvm = spark.sparkContext._jvm
-    fs, hadoop_path = hadoop_file(spark, file)
-    stream = fs.open(hadoop_path)
-    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(hadoop_path)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
-    try:
-        return tuple(next(csv.reader([reader.readLine() or ""]), ()))
-    finally:
-        reader.close()
+def _first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            yield batch.slice(0, 1)
+            return  # the rest of the file isn't read
+
+
+def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of a CSV table by the column names in their first line.
+
+    Tasks read the first lines, one file each; the driver gets the names of the
+    files with each distinct header. Empty files have none.
+    """
+    reader = spark.newSession()  # with splits of whole files, and one file for each task
+    for name in ("maxPartitionBytes", "openCostInBytes"):
+        reader.conf.set(f"spark.sql.files.{name}", str(1 << 60))
+    lines = reader.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    found = lines.mapInArrow(_first_row, "value string, file string").groupBy("value").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return {tuple(next(csv.reader([row.value]), ())): [unquote(f) for f in row.files] for row in found.orderBy("files").collect()}
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
     """Read one headed CSV export (a file or a folder of part files)."""
     options = {**CSV_READ_OPTIONS, "multiLine": "true" if multi_line else "false"}
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for file in data_files(spark, path):
-        by_header.setdefault(csv_header(spark, file), []).append(file)
+    headers = csv_headers(spark, path)
     # Spark binds all files of one read by the first one's header.
-    same = [spark.read.options(**options).csv(files) for files in by_header.values()] or [spark.read.options(**options).csv(path)]
+    sources = list(headers.values()) if len(headers) > 1 else [path]
+    same = [spark.read.options(**options).csv(source) for source in sources]
     return bind_csv_columns(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), same), schema)
 
 

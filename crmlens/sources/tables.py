@@ -134,15 +134,6 @@ def hadoop_file(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(conf), hadoop_path
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """The files of a table: `path` itself, or what lies directly in that folder and isn't hidden."""
-    fs, hadoop_path = hadoop_file(spark, path)
-    if not fs.exists(hadoop_path):
-        return []
-    found = [s for s in fs.listStatus(hadoop_path) if s.isFile() and s.getPath().getName()[0] not in "._"]
-    return sorted(s.getPath().toString() for s in found)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hadoop_path = hadoop_file(spark, path)
     return bool(fs.exists(hadoop_path))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crmlens.config import DEFAULT_CONFIG, CrmConfig
 from crmlens.operators.facts import flag_zero_purchases, null_negative_durations
-from crmlens.operators.joins import MAX_BROADCAST_ROWS, fits_in
+from crmlens.operators.joins import HOT_KEY_ROWS, MAX_BROADCAST_ROWS, dealt_for_join, fits_in, hot_keys
 from crmlens.operators.reports import campaign_periods, in_period, channel_response_from_counts
 from crmlens.sources.tables import RAW_SCHEMAS, latest_version_or_none, subfolders, write_table
 
 KEY = "customer_id"
+HOT_HISTORY_DAYS = 30
 
 
 def read_arrivals(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -31,21 +34,37 @@ def _trigger(writer, available_now: bool, interval: str):
 _PERSISTED: list[DataFrame] = []
 
 
-def prepared_static(df: DataFrame, key: str, max_broadcast_rows: int) -> DataFrame:
-    """A static table joined in every micro-batch, prepared once.
+def join_static(
+    arrivals: DataFrame, table: DataFrame, key: str, how: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS, hot: DataFrame | None = None
+) -> DataFrame:
+    """Arrivals joined with a static table that has one row per key, prepared once for all micro-batches.
 
-    Broadcast when it provably holds at most `max_broadcast_rows` rows.
-    Otherwise it is hash-partitioned on the key and persisted, so each
-    micro-batch shuffles only its own new rows to meet it rather than
-    shuffling the whole static table again; release_static() frees it once
-    the stream has stopped.
+    The table is broadcast when it provably holds at most `max_broadcast_rows`
+    rows. Otherwise it is hash-partitioned on the key and persisted, so each
+    micro-batch shuffles only its own new rows to meet it; release_static()
+    frees it once the stream has stopped. Rows of `hot` keys (see hot_customers)
+    are dealt to several tasks, and the table's rows for them copied to each.
     """
-    if fits_in(df, max_broadcast_rows):
-        return F.broadcast(df)
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    prepared = df.repartition(partitions, key).persist(StorageLevel.MEMORY_AND_DISK)
+    if fits_in(table, max_broadcast_rows):
+        return arrivals.join(F.broadcast(table), key, how)
+    keys = [key]
+    if hot is not None:
+        arrivals, table = dealt_for_join(arrivals, table, key, hot)
+        keys.append("_part")
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prepared = table.repartition(partitions, *keys).persist(StorageLevel.MEMORY_AND_DISK)
     _PERSISTED.append(prepared)
-    return prepared
+    return arrivals.join(prepared, keys, how).drop("_part")
+
+
+def hot_customers(spark: SparkSession, source_dir: str, table: str, path: str, min_rows: int = HOT_KEY_ROWS, days: int = HOT_HISTORY_DAYS) -> DataFrame:
+    """The customers with most arrivals in files of the last `days` days, written to `path` for all micro-batches of a run.
+
+    A customer that turns hot later is spread from the stream's next start on.
+    """
+    since = dt.datetime.now(dt.timezone.utc) - dt.timedelta(days=days)
+    recent = spark.read.schema(RAW_SCHEMAS[table]).options(modifiedAfter=f"{since:%Y-%m-%dT%H:%M:%S}", timeZone="UTC").parquet(source_dir)
+    return spark.read.parquet(write_table(hot_keys(recent, KEY, min_rows), path))
 
 
 def release_static() -> None:
@@ -54,15 +73,11 @@ def release_static() -> None:
         _PERSISTED.pop().unpersist()
 
 
-def _static_ids(ids: DataFrame, max_broadcast_rows: int) -> DataFrame:
-    return prepared_static(ids.select(KEY).distinct(), KEY, max_broadcast_rows)
-
-
 def clean_interactions_stream(
-    arrivals: DataFrame, survivor_ids: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    arrivals: DataFrame, survivor_ids: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS, hot: DataFrame | None = None
 ) -> DataFrame:
     """Arriving interactions of surviving customers, negative durations blanked."""
-    kept = arrivals.join(_static_ids(survivor_ids, max_broadcast_rows), KEY, "left_semi")
+    kept = join_static(arrivals, survivor_ids.select(KEY).distinct(), KEY, "left_semi", max_broadcast_rows, hot)
     return null_negative_durations(kept.select(*arrivals.columns))
 
 
@@ -71,9 +86,10 @@ def clean_transactions_stream(
     survivor_ids: DataFrame,
     config: CrmConfig = DEFAULT_CONFIG,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Arriving transactions of surviving customers with zero purchases flagged."""
-    kept = arrivals.join(_static_ids(survivor_ids, max_broadcast_rows), KEY, "left_semi")
+    kept = join_static(arrivals, survivor_ids.select(KEY).distinct(), KEY, "left_semi", max_broadcast_rows, hot)
     return flag_zero_purchases(kept.select(*arrivals.columns), config)
 
 
@@ -92,19 +108,21 @@ def test_drive_followups_stream(
     c360: DataFrame,
     config: CrmConfig = DEFAULT_CONFIG,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    hot: DataFrame | None = None,
+    memory: str | None = None,
 ) -> DataFrame:
     """One follow-up per test-drive transaction_id as transactions arrive.
 
-    The ids of all test drives that have a follow-up stay in the stream's state,
-    so a drive gets one however late it arrives, and a re-delivery none however
-    late it comes. State grows by one id for each test drive.
+    The id of a drive stays in the stream's state for at least `redelivery_days`
+    after it first arrived, and for twice as long at most while data keeps coming.
+    Time is that of the arrival here, not one a row carries, so a
+    drive gets its follow-up however late it comes.
     """
-    once = arrivals.where(
-        (F.col("transaction_type") == config.test_drive_type) & F.col("transaction_date").isNotNull()
-    ).dropDuplicates(["transaction_id"])
-    emails = prepared_static(c360.select(KEY, "email"), KEY, max_broadcast_rows)
+    drives = arrivals.where((F.col("transaction_type") == config.test_drive_type) & F.col("transaction_date").isNotNull())
+    arrived = drives.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", memory or f"{config.redelivery_days} days")
+    once = arrived.dropDuplicatesWithinWatermark(["transaction_id"]).drop("arrived_at")
     due = F.col("transaction_date") + F.make_dt_interval(F.lit(0), F.lit(config.followup_delay_hours))
-    return once.join(emails, KEY, "left").select(
+    return join_static(once, c360.select(KEY, "email"), KEY, "left", max_broadcast_rows, hot).select(
         "transaction_id",
         KEY,
         "email",
@@ -114,16 +132,14 @@ def test_drive_followups_stream(
 
 
 def shadow_profile_updates(
-    arrivals: DataFrame, customers: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    arrivals: DataFrame, customers: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS, hot: DataFrame | None = None
 ) -> DataFrame:
     """Running first_seen and row count per unknown customer id.
 
     A streaming aggregate in update mode: each micro-batch emits the ids it
     touched with their totals so far, read from the checkpointed state.
     """
-    unknown = arrivals.where(F.col(KEY).isNotNull()).join(
-        _static_ids(customers, max_broadcast_rows), KEY, "left_anti"
-    )
+    unknown = join_static(arrivals.where(F.col(KEY).isNotNull()), customers.select(KEY).distinct(), KEY, "left_anti", max_broadcast_rows, hot)
     return unknown.groupBy(KEY).agg(
         F.min("interaction_date").alias("first_seen"),
         F.count(F.lit(1)).alias("interaction_count"),
@@ -224,11 +240,12 @@ def campaign_count_updates(
     campaigns: DataFrame,
     config: CrmConfig = DEFAULT_CONFIG,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Running in-period interaction counts per campaign over cleaned arrivals."""
-    cleaned = clean_interactions_stream(arrivals, survivor_ids, max_broadcast_rows)
-    periods = prepared_static(campaign_periods(campaigns), "campaign_id", max_broadcast_rows)
-    pairs = in_period(cleaned.where(F.col("campaign_id").isNotNull()).join(periods, "campaign_id", "inner"))
+    cleaned = clean_interactions_stream(arrivals, survivor_ids, max_broadcast_rows, hot)
+    linked = cleaned.where(F.col("campaign_id").isNotNull())
+    pairs = in_period(join_static(linked, campaign_periods(campaigns), "campaign_id", "inner", max_broadcast_rows))
     return pairs.groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("linked"),
         F.count(F.when(F.col("outcome") == config.positive_outcome, F.lit(1))).alias("positive"),

@@ -25,7 +25,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (off-heap, spilled to local disk, checkpointed).
 
     Streams whose state grows with the data start this way: shadow profiles
-    keep one entry per unknown id, follow-ups one per test drive. A provider
+    keep one entry per unknown id, follow-ups one per recent test drive. A provider
     that the session names stays, and so does the one a checkpoint records.
     """
     if spark.conf.get(STATE_PROVIDER, None) is None:
@@ -42,6 +42,11 @@ def static_master(spark: SparkSession, raw_dir: str, out_dir: str, config: CrmCo
     return static_table(spark, customer_360(read_table(spark, raw_dir, "raw_customers"), config), f"{out_dir}/customer_360")
 
 
+def hot(spark: SparkSession, source_dir: str, table: str, out_dir: str) -> DataFrame:
+    """The customers whose rows a stream spreads over several tasks, found anew at every start."""
+    return jobs.hot_customers(spark, source_dir, table, f"{out_dir}/hot_customers")
+
+
 def start_clean_interactions(
     spark: SparkSession, source_dir: str, raw_dir: str, out_dir: str, available_now: bool = True,
     files_per_trigger: int | None = None, config: CrmConfig = DEFAULT_CONFIG,
@@ -49,7 +54,7 @@ def start_clean_interactions(
     ids = survivors(static_master(spark, raw_dir, out_dir, config))
     arrivals = jobs.read_arrivals(spark, source_dir, "raw_interactions", files_per_trigger)
     return jobs.append_stream(
-        jobs.clean_interactions_stream(arrivals, ids),
+        jobs.clean_interactions_stream(arrivals, ids, hot=hot(spark, source_dir, "raw_interactions", out_dir)),
         f"{out_dir}/clean_interactions",
         f"{out_dir}/_checkpoints/clean_interactions",
         available_now,
@@ -63,7 +68,7 @@ def start_clean_transactions(
     ids = survivors(static_master(spark, raw_dir, out_dir, config))
     arrivals = jobs.read_arrivals(spark, source_dir, "raw_transactions", files_per_trigger)
     return jobs.append_stream(
-        jobs.clean_transactions_stream(arrivals, ids, config),
+        jobs.clean_transactions_stream(arrivals, ids, config, hot=hot(spark, source_dir, "raw_transactions", out_dir)),
         f"{out_dir}/clean_transactions",
         f"{out_dir}/_checkpoints/clean_transactions",
         available_now,
@@ -73,12 +78,14 @@ def start_clean_transactions(
 def start_test_drive_followups(
     spark: SparkSession, source_dir: str, raw_dir: str, out_dir: str, available_now: bool = True,
     files_per_trigger: int | None = None, config: CrmConfig = DEFAULT_CONFIG,
+    memory: str | None = None,
 ) -> StreamingQuery:
+    """`memory`, such as "3 days", is how long a drive's repeats are recognised at least; by default the config's `redelivery_days`."""
     use_rocksdb_state(spark)
     c360 = static_master(spark, raw_dir, out_dir, config)
     arrivals = jobs.read_arrivals(spark, source_dir, "raw_transactions", files_per_trigger)
     return jobs.append_stream(
-        jobs.test_drive_followups_stream(arrivals, c360, config),
+        jobs.test_drive_followups_stream(arrivals, c360, config, hot=hot(spark, source_dir, "raw_transactions", out_dir), memory=memory),
         f"{out_dir}/test_drive_followups",
         f"{out_dir}/_checkpoints/test_drive_followups",
         available_now,
@@ -93,7 +100,7 @@ def start_shadow_profiles(
     customers = static_table(spark, read_table(spark, raw_dir, "raw_customers"), f"{out_dir}/raw_customers")
     arrivals = jobs.read_arrivals(spark, source_dir, "raw_interactions", files_per_trigger)
     return jobs.start_shadow_profiles(
-        jobs.shadow_profile_updates(arrivals, customers),
+        jobs.shadow_profile_updates(arrivals, customers, hot=hot(spark, source_dir, "raw_interactions", out_dir)),
         f"{out_dir}/shadow_profile_changes",
         f"{out_dir}/_checkpoints/shadow_profiles",
         available_now,
@@ -122,7 +129,7 @@ def start_campaign_response(
     campaigns = static_table(spark, read_table(spark, raw_dir, "raw_campaigns"), f"{out_dir}/raw_campaigns")
     arrivals = jobs.read_arrivals(spark, source_dir, "raw_interactions", files_per_trigger)
     return jobs.start_campaign_response(
-        jobs.campaign_count_updates(arrivals, ids, campaigns, config),
+        jobs.campaign_count_updates(arrivals, ids, campaigns, config, hot=hot(spark, source_dir, "raw_interactions", out_dir)),
         campaigns,
         f"{out_dir}/campaign_channel_response",
         f"{out_dir}/_checkpoints/campaign_response",

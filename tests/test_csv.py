@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from crmlens.plans import conversion
-from crmlens.sources.csv import load_raw_csv_tables, read_csv_table
+from crmlens.sources.csv import csv_headers, load_raw_csv_tables, read_csv_table
 from crmlens.sources.tables import RAW_SCHEMAS, read_latest, read_table
 
 # Made-up export rows: reordered columns, an extra column, every NULL token,
@@ -80,3 +80,17 @@ def test_missing_required_export_fails(spark, tmp_path):
     write(tmp_path, "raw_transactions", TRANSACTIONS_CSV)
     with pytest.raises(FileNotFoundError):
         load_raw_csv_tables(spark, str(tmp_path))
+
+
+def test_headers_are_read_by_tasks(spark, tmp_path):
+    folder = tmp_path / "some customers.csv"
+    folder.mkdir()
+    write(folder, "part 1%20", "state,customer_id\n" + "SP,1\n" * 50_000)
+    write(folder, "part-2", "customer_id,state\n2,RJ\n")
+    write(folder, "part-3", "customer_id,state\n")
+    write(folder, "part-4", "")
+    headers = csv_headers(spark, str(folder))
+    assert {k: len(v) for k, v in headers.items()} == {("state", "customer_id"): 1, ("customer_id", "state"): 2}
+    for multi_line in (True, False):
+        rows = read_csv_table(spark, str(folder), RAW_SCHEMAS["raw_customers"], multi_line).groupBy("customer_id", "state").count().collect()
+        assert sorted(map(tuple, rows)) == [(1, "SP", 50_000), (2, "RJ", 1)]
