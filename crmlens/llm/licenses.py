@@ -2,14 +2,16 @@
 
 A rule is a regular expression over normalised words (lower-case letters and
 digits, one space between words), with a label, a keyword without which it
-can't match, and a place in the order. Rules run from the most specific to the most
-general. What one matches is masked for the rest, so a detection inside or
-across an earlier one is suppressed: "lesser general public license" doesn't
-count as a "general public license" as well.
+can't match, and a place in the order. Each detection is an interval of words.
+One that lies within a wider one is suppressed, and so is one that an earlier rule
+finds at the very same words: "lesser general public license" doesn't count as
+a "general public license" as well. Detections that only overlap both stay.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,11 +72,30 @@ FAMILIES = (
     ("cc", "commons", "creative commons licen[cs]e"),
 )
 
+# Label, keyword and pattern of short names, with their versions.
+SHORT_NAMES = (
+    ("agpl", "agpl", "(?:gnu )?agpl(?: ?v?[0-9])?(?: [0-9])?(?: licen[cs]e)?"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl(?: ?v?[0-9])?(?: [0-9])?(?: licen[cs]e)?"),
+    ("gpl", "gpl", "(?:gnu )?gpl(?: ?v?[0-9])?(?: [0-9])?(?: licen[cs]e)?"),
+    ("apache", "apache", "apache v?2(?: 0)?(?: licen[cs]e)?"),
+    ("bsd-4-clause", "bsd", "bsd (?:4|four) clause(?: licen[cs]e)?"),
+    ("bsd-3-clause", "bsd", "bsd (?:3|three) clause(?: licen[cs]e)?"),
+    ("bsd-2-clause", "bsd", "bsd (?:2|two) clause(?: licen[cs]e)?"),
+    ("mpl", " mpl ", "mpl(?: v?[0-9](?: [0-9])?)?(?: licen[cs]e)?"),
+    ("epl", " epl ", "epl v?[0-9](?: [0-9])?(?: licen[cs]e)?"),
+    ("cc-by-nc-sa", "cc by", "cc by nc sa(?: [0-9] [0-9])?"),
+    ("cc-by-nc-nd", "cc by", "cc by nc nd(?: [0-9] [0-9])?"),
+    ("cc-by-nc", "cc by", "cc by nc(?: [0-9] [0-9])?"),
+    ("cc-by-sa", "cc by", "cc by sa(?: [0-9] [0-9])?"),
+    ("cc-by-nd", "cc by", "cc by nd(?: [0-9] [0-9])?"),
+    ("cc-by", "cc by", "cc by(?: [0-9] [0-9])?"),
+)
+
 # How a family's name occurs; {} stands for it. The longest forms come first.
 FORMS = (
-    "(?:is |are )?(?:re)?licensed under (?:the )?(?:terms of (?:the )?)?{}(?: version [0-9]+(?: [0-9]+)*| v?[0-9]+(?: [0-9]+)*)?(?: or (?:any |at your option any )?later(?: version)?)?",
-    "(?:distributed|released|available|published) under (?:the )?(?:terms of (?:the )?)?{}(?: version [0-9]+(?: [0-9]+)*| v?[0-9]+(?: [0-9]+)*)?",
-    "{} (?:version |v)?[0-9]+(?: [0-9]+)*(?: or (?:any )?later(?: version)?| only)?",
+    "(?:is |are )?(?:re)?licensed under (?:the )?(?:terms of (?:the )?)?{}(?: version [0-9]+(?: [0-9]+){0,3}| v?[0-9]+(?: [0-9]+){0,3})?(?: or (?:any |at your option any )?later(?: version)?)?",
+    "(?:distributed|released|available|published) under (?:the )?(?:terms of (?:the )?)?{}(?: version [0-9]+(?: [0-9]+){0,3}| v?[0-9]+(?: [0-9]+){0,3})?",
+    "{} (?:version |v)?[0-9]+(?: [0-9]+){0,3}(?: or (?:any )?later(?: version)?| only)?",
     "{}",
 )
 
@@ -97,9 +118,9 @@ TAGS = ("agpl", "lgpl", "gpl", "apache", "mit", "bsd", "isc", "mpl", "epl", "cdd
 
 def rules() -> list[tuple[str, str, str]]:
     """(label, keyword, pattern) of every rule in the order they run."""
-    tags = [(t.replace(" ", "-"), "spdx", f"spdx licen[cs]e identifier {t}(?: [0-9]+)*") for t in TAGS]
+    tags = [(t.replace(" ", "-"), "spdx", f"spdx licen[cs]e identifier {t}(?: [0-9]+){0,3}") for t in TAGS]
     named = [(label, keyword, form.replace("{}", name)) for form in FORMS for label, keyword, name in FAMILIES]
-    return [*tags, *SENTENCES, *named]
+    return [*tags, *SENTENCES, *named, *SHORT_NAMES]
 
 
 GATE = sorted({keyword for _, keyword, _ in rules()} | {"license"})
@@ -115,25 +136,59 @@ def n_spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+FOUND = "array<struct<start:int,back:int,rule:int,label:string>>"
+
+
 def detections(norm: Column) -> Column:
-    """struct(rest, labels): the text with each detection replaced by one mark, and the labels found."""
-    table = F.array(*(F.struct(F.lit(a).alias("label"), F.lit(k).alias("keyword"), F.lit(f"(?<= ){p}(?= )").alias("pattern")) for a, k, p in rules()))
-    start = F.struct(norm.alias("rest"), F.array().cast("array<string>").alias("labels"))
+    """All places where rules match, as structs of the first word, the negated end (exclusive), the rule's number and its label."""
+    table = F.array(*(F.struct(F.lit(a).alias("label"), F.lit(k).alias("keyword"), F.lit(f"(?<= ){p}(?= )").alias("pattern"), F.lit(i).alias("rule")) for i, (a, k, p) in enumerate(rules())))
+
+    def places(rule: Column) -> Column:
+        """Matches get marks around them, which then tell the words they begin and end with."""
+        marked = F.split(F.regexp_replace(norm, rule["pattern"], F.lit("\x01$0\x02")), " ")
+
+        def at(has: Callable[[Column], Column]) -> Column:
+            return F.filter(F.transform(marked, lambda w, i: F.when(has(w), i)), lambda i: i.isNotNull())
+
+        starts, ends = at(lambda w: F.startswith(w, F.lit("\x01"))), at(lambda w: F.endswith(w, F.lit("\x02")))
+        return F.zip_with(starts, ends, lambda a, b: F.struct((a - 1).alias("start"), (-b).alias("back"), rule["rule"].alias("rule"), rule["label"].alias("label"))).cast(FOUND)
+
+    def apply(found: Column, rule: Column) -> Column:
+        has = F.contains(norm, rule["keyword"]) & F.regexp_like(norm, rule["pattern"])
+        return F.when(has, F.concat(found, places(rule))).otherwise(found)
+
+    return F.aggregate(table, F.array().cast(FOUND), apply)
+
+
+def _before(values: Column) -> Column:
+    """For each value the greatest one before it, or 0, in as many steps as the array's length has binary digits."""
+
+    def shifted(x: Column, by: Column) -> Column:
+        return F.concat(F.array_repeat(F.lit(0), F.least(by, F.size(x)).cast("int")), F.slice(x, 1, F.greatest(F.size(x) - by, F.lit(0)).cast("int")))
+
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int"))
+    return F.aggregate(steps, shifted(values, F.lit(1)), lambda x, k: F.zip_with(x, shifted(x, F.pow(F.lit(2), k).cast("int")), lambda a, b: F.greatest(a, b)))
+
+
+def resolved(found: Column) -> Column:
+    """The detections that lie in no other one, in order, as structs of start, end (exclusive), label and `new`, the words that none before covers."""
 
-    def apply(state: Column, rule: Column) -> Column:
-        found = F.contains(state["rest"], rule["keyword"]) & F.regexp_like(state["rest"], rule["pattern"])
-        after = F.struct(F.regexp_replace(state["rest"], rule["pattern"], F.lit("\x01")).alias("rest"), F.array_union(state["labels"], F.array(rule["label"])).alias("labels"))
-        return F.when(found, after).otherwise(state)
+    def alone(ordered: Column) -> Column:
+        ends = F.transform(ordered, lambda d: -d["back"])
+        paired = F.zip_with(ordered, _before(ends), lambda d, before: F.struct(d["start"].alias("start"), (-d["back"]).alias("end"), d["label"].alias("label"), (-d["back"] - F.greatest(d["start"], before)).alias("new"), (before < -d["back"]).alias("stays")))
+        kept = F.filter(paired, lambda d: d["stays"])
+        return F.transform(kept, lambda d: F.struct(d["start"].alias("start"), d["end"].alias("end"), d["label"].alias("label"), d["new"].alias("new")))
 
-    return F.aggregate(table, start, apply)
+    # A wider detection comes before those within it, an earlier rule's before equal ones.
+    return F.transform(F.array(F.array_sort(found)), alone)[0]
 
 
 def scanned(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
     """The columns `keep` of every document and what the rules find in its text.
 
     n_base, first_word, last_word and base_labels tell of the base phrases
-    alone; `score` is the share of words that lie in detections. A NULL text
-    counts as empty. Nothing is shuffled.
+    alone; `detections` are intervals of words with labels, and `score` is the share of words that
+    lie in them. NULL and empty texts have none; long ones are scanned whole. Nothing is shuffled.
     """
     any_base = "|".join(BASE_PHRASES)
     rows = docs.select(*keep, normalised(F.col(text)).alias("norm"))
@@ -146,12 +201,14 @@ def scanned(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
         "n_base": F.coalesce(F.regexp_count("norm", F.lit(f"(?<= )(?:{any_base})(?= )")), F.lit(0)).cast("long"),
         "found": F.when(F.col("norm").isNotNull(), detections(F.col("norm"))),
     })
+    none = F.array().cast("array<struct<start:int,end:int,label:string,new:int>>")
+    rows = rows.withColumn("found", F.when(F.size("found") > 0, resolved(F.col("found"))).otherwise(none))
     has = F.col("n_base") > 0
     before = {"first_word": f"(?s)^(.*?) (?:{any_base}) ", "last_word": f"(?s)^(.*) (?:{any_base}) "}
     base = F.array(*(F.when(F.contains("norm", F.lit(f" {phrase} ")), F.lit(label)) for phrase, label in BASE_PHRASES.items()))
     base = F.when(has, F.array_sort(F.array_compact(base))).otherwise(F.array().cast("array<string>"))
-    left = n_spaces(F.col("found.rest")) - 1 - F.length("found.rest") + F.length(F.replace("found.rest", F.lit("\x01"), F.lit("")))
-    labels = F.array_sort(F.array_union(base, F.coalesce("found.labels", F.array().cast("array<string>"))))
+    labels = F.array_sort(F.array_union(base, F.transform("found", lambda d: d["label"])))
+    inside = F.aggregate("found", F.lit(0), lambda n, d: n + d["new"])
     return rows.select(
         *keep,
         "n_words",
@@ -159,7 +216,8 @@ def scanned(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
         *(F.when(has, n_spaces(F.regexp_extract("norm", pattern, 1))).cast("long").alias(name) for name, pattern in before.items()),
         F.array_join(base, ",").alias("base_labels"),
         F.array_join(labels, ",").alias("labels"),
-        F.when(F.size(labels) > 0, (F.col("n_words") - left) / F.col("n_words")).otherwise(0.0).cast("double").alias("score"),
+        F.when(F.size("found") > 0, inside / F.col("n_words")).otherwise(0.0).cast("double").alias("score"),
+        F.transform("found", lambda d: d.dropFields("new")).alias("detections"),
     )
 
 
