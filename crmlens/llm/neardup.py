@@ -62,8 +62,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spreads.append(int(mix(hashes ^ np.uint64(0x9E3779B97F4A7C15)).sum(dtype=np.uint64).astype(np.int64)))
             kept.append((hashes[:SKETCH] ^ np.uint64(1 << 63)).view(np.int64))  # in the same order as signed numbers
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(spreads, pa.int64()), pa.array(kept, pa.list_(pa.int64()))],
-            names=["row", "doc_id", "n_shingles", "sum_a", "sum_b", "sketch"],
+            [batch.column(0), *batch.columns[2:], pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(spreads, pa.int64()), pa.array(kept, pa.list_(pa.int64()))],
+            names=["row", "doc_id", "file", "place", "n_shingles", "sum_a", "sum_b", "sketch"],
         )
 
 
@@ -139,8 +139,8 @@ def _block_links(members: pa.Table) -> pa.Table:
     return pa.table({"a": ids[apart], "b": ids[root[apart]]})
 
 
-def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """(a, b) links between classes that connect all similar ones; classes has id, n_shingles and sketch."""
+def _links(docs: DataFrame, rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """(a, b) links between classes that connect all similar ones; classes has id, n_shingles and sketch, and rows tells where in docs an id lies."""
     posted = written(classes.select("id", "n_shingles", F.explode("sketch").alias("hash")), "neardup-posted")
     lengths = posted.groupBy("hash").agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("shingles")).where("members > 1")
     # A class's single hashes are its rarest, so they count towards the RAREST and need no row.
@@ -164,7 +164,8 @@ def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
     long = entered.where(F.col("members") > LONG_LIST)
     needed = likely.select(F.col("a").alias("id")).union(likely.select("b")).union(long.select("id")).distinct()
-    texts = docs.join(needed.withColumnRenamed("id", "row"), "row", "left_semi").select("row", "text")
+    places = rows.select("row", "file", "place").join(needed.withColumnRenamed("id", "row"), "row")
+    texts = docs.join(places, ["file", "place"]).select("row", "text")
     sets = written(texts.mapInArrow(_full_sets, "id long, hashes binary"), "neardup-sets")
 
     set_a, set_b = (sets.select(F.col("id").alias(x), F.col("hashes").alias(f"hashes_{x}")) for x in "ab")
@@ -179,25 +180,29 @@ def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return short_links.union(long_links)
 
 
-def _keyed(docs: DataFrame, key: str) -> DataFrame:
-    """`docs` with a number of each row's own, written once so that it stays the same."""
-    return written(docs.withColumn(key, F.monotonically_increasing_id()), "neardup-rows")
+def _placed(docs: DataFrame, file: str, place: str) -> DataFrame:
+    """`docs` with a hash of each row's file and its place there, which name the row; what doesn't come from files is written first."""
+    # Only a plain scan's metadata is that of its rows; behind a join it can be another table's.
+    scan = docs._jdf.queryExecution().analyzed().children().isEmpty() and docs.inputFiles()
+    rows = docs if scan else written(docs, "neardup-rows")
+    return rows.select("*", F.xxhash64("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(place))
 
 
 def _judged(docs: DataFrame) -> DataFrame:
-    """row, doc_id, n_shingles, component_id and kept of every row of `docs` (row, text, doc_id)."""
-    rows = written(docs.mapInArrow(_sketches, "row long, doc_id long, n_shingles long, sum_a long, sum_b long, sketch array<long>"), "neardup-sketches")
+    """file, place, doc_id, n_shingles, component_id and kept of every row of `docs` (text, doc_id, file, place)."""
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "text", "doc_id", "file", "place")
+    rows = written(numbered.mapInArrow(_sketches, "row long, doc_id long, file long, place long, n_shingles long, sum_a long, sum_b long, sketch array<long>"), "neardup-sketches")
     same = ["n_shingles", "sum_a", "sum_b"]
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row").alias("first")
     classes = rows.where("n_shingles > 0").groupBy(*same).agg(F.min(F.struct(place, "sketch")).alias("least"))
     classes = written(classes.select(*same, F.col("least.first.row").alias("id"), "least.first", "least.sketch"), "neardup-classes")
-    roots = components(_links(docs, classes))
+    roots = components(_links(docs, rows, classes))
     labels = written(classes.join(roots, F.col("id") == F.col("node"), "left").select(*same, "first", F.coalesce("root", "id").alias("root")), "neardup-labels")
     # Written, so that a component with very many classes can be split in the join.
     firsts = written(labels.groupBy("root").agg(F.min("first").alias("first")), "neardup-firsts")
     labels = labels.drop("first").join(firsts, "root").drop("root")
-    found = rows.select("row", "doc_id", *same).join(labels, same, "left")
-    return found.select("row", "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"), F.coalesce(F.col("first.row") == F.col("row"), F.lit(True)).alias("kept"))
+    found = rows.select("row", "doc_id", "file", "place", *same).join(labels, same, "left")
+    return found.select("file", "place", "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"), F.coalesce(F.col("first.row") == F.col("row"), F.lit(True)).alias("kept"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -209,16 +214,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nothing and kept. Every row is a document of its own, also where rows share a
     doc_id or have none; a row without doc_id is kept if no linked row has one.
     """
-    rows = docs.select(F.col("text").cast("string"), F.col("doc_id").cast("long"))
-    return _judged(_keyed(rows, "row").select("row", "text", "doc_id")).drop("row")
+    file, place = fresh_name(docs, "row_file"), fresh_name(docs, "row_place")
+    return _judged(_typed(_placed(docs, file, place), file, place)).drop("file", "place")
+
+
+def _typed(docs: DataFrame, file: str, place: str) -> DataFrame:
+    return docs.select(F.col("text").cast("string"), F.col("doc_id").cast("long"), F.col(file).alias("file"), F.col(place).alias("place"))
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """The documents without near copies: of each component the row with the smallest doc_id stays."""
-    key = fresh_name(docs, "row_key")
-    rows = _keyed(docs, key)
-    found = _judged(rows.select(F.col(key).alias("row"), F.col("text").cast("string"), F.col("doc_id").cast("long")))
-    return rows.join(found.where("kept").select(F.col("row").alias(key)), key, "left_semi").select(*docs.columns)
+    file, place = fresh_name(docs, "row_file"), fresh_name(docs, "row_place")
+    rows = _placed(docs, file, place)
+    kept = _judged(_typed(rows, file, place)).where("kept").select(F.col("file").alias(file), F.col("place").alias(place))
+    return rows.join(kept, [file, place], "left_semi").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

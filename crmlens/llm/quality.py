@@ -98,11 +98,11 @@ def _beyond(slack: Column) -> Column:
 
 
 def measured(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
-    """The columns `keep` of every document with its measures and base verdict, written and read back."""
+    """The columns `keep` of every document with its measures and base verdict."""
     rows = docs.select(*keep, *(c.alias(n) for n, c in measures(F.col(text)).items()))
     rows = rows.select(*keep, F.col("of_words.n").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines", F.col("of_words.repeated").alias("n_repeat_words"), "n_lines")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return written(rows.withColumn("base_failed", failed).withColumn("strict_failed", failed | _beyond(F.lit(1.0))), "quality-measures")
+    return rows.withColumn("base_failed", failed).withColumn("strict_failed", failed | _beyond(F.lit(1.0)))
 
 
 def host_rates(rows: DataFrame, host: str, failed: str) -> DataFrame:
@@ -125,7 +125,7 @@ def host_rates(rows: DataFrame, host: str, failed: str) -> DataFrame:
 def judged(rows: DataFrame, host: str) -> DataFrame:
     """`rows` with host_rate and `kept`.
 
-    Each host's row is copied to a few salts, so that one host with a large
+    `rows` are read twice, first to count the hosts' failures. Each host's row is copied to a few salts, so that one host with a large
     share of all documents is spread over as many tasks.
     """
     rates = host_rates(rows, host, "strict_failed").select("host", F.col("rate").alias("host_rate"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("host_salt"))
@@ -142,11 +142,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     NULL and blank texts have no words and fail. Documents without a source
     form one host.
     """
-    rows = measured(read(spark, folder, "documents"), "text", ["doc_id", "source"])
+    rows = written(measured(read(spark, folder, "documents"), "text", ["doc_id", "source"]), "quality-measures")
     return judged(rows, "source").select("doc_id", *MEASURES, "base_failed", "kept", "strict_failed", "host_rate")
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns. Each row is judged by itself, whatever its doc_id."""
+    """The documents that pass, with their columns.
+
+    Each row is judged by itself, whatever its doc_id, so repeated rows pass or
+    fail together. NULL and blank texts fail; long ones are measured whole. Texts are
+    measured once for the hosts and once more for the verdict, so that none is stored in between.
+    """
     rows = docs.select("text", "source", F.struct(*docs.columns).alias("row"))
     return judged(measured(rows, "text", ["source", "row"]), "source").where("kept").select("row.*")

@@ -149,6 +149,41 @@ def test_earlier_license_rules_suppress_what_they_cover(spark):
     assert len(licenses.rules()) > 200
 
 
+def test_common_short_names_have_labels(spark):
+    names = {"BSD 3-Clause License": "bsd-3-clause", "Apache 2.0": "apache", "Apache-2.0 license": "apache", "GPLv3": "gpl", "the GPL license": "gpl", "LGPL-2.1": "lgpl", "MPL 2.0": "mpl", "CC BY-SA 4.0": "cc-by-sa"}
+    rows = spark.createDataFrame([(f"under {n} here",) for n in names], "text string")
+    assert [r.labels for r in licenses.scanned(rows, "text", ["text"]).collect()] == list(names.values())
+
+
+def test_license_name_before_very_many_numbers(spark):
+    text = "licensed under the MIT license " + "7 " * 100_000 + "spdx license identifier mit " + "1 " * 9_000
+    row = licenses.scanned(spark.createDataFrame([(text,)], "text string"), "text", []).first()
+    assert (row.n_words, row.labels, row.first_word) == (109_009, "mit", 3) and row.score < 0.001
+
+
+def test_only_contained_detections_are_suppressed(spark):
+    text = "gnu lesser general public license all rights reserved mit license all rights reserved " * 3000
+    row = licenses.scanned(spark.createDataFrame([(text,)], "text string"), "text", []).first()
+    assert [(d.start, d.end, d.label) for d in row.detections[:4]] == [(0, 5, "lgpl"), (5, 8, "all-rights-reserved"), (8, 10, "mit"), (10, 13, "all-rights-reserved")]
+    assert len(row.detections) == 12_000 and row.score == 1.0
+    overlap = [(0, -5, 3, "a"), (0, -5, 1, "b"), (1, -4, 0, "c"), (3, -8, 2, "d"), (4, -8, 0, "e"), (8, -9, 0, "f")]
+    found = spark.createDataFrame([(overlap,)], f"x {licenses.FOUND}").select(licenses.resolved(licenses.F.col("x")).alias("x")).first().x
+    assert [tuple(d) for d in found] == [(0, 5, "b", 5), (3, 8, "d", 3), (8, 9, "f", 1)]
+
+
+def test_base_columns_of_licenses_equal_a_plain_scan(spark):
+    rng = random.Random(6)
+    parts = ["MIT", "License", "license", "apache", "Apache License", "general", "public", "GNU general public license", "x", "é", "-", ",", "\n", "mit license", "7"]
+    texts = [None, "", *(" ".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(300))]
+    phrases = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
+    for row in licenses.scanned(made(spark, texts), "text", ["doc_id"]).collect():
+        w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), texts[row.doc_id] or ""))
+        at = sorted((i, label) for phrase, label in phrases.items() for i in range(len(w)) if tuple(w[i : i + len(phrase)]) == phrase)
+        expected = (len(w), len(at), at[0][0] if at else None, at[-1][0] if at else None, ",".join(sorted({x for _, x in at})))
+        assert (row.n_words, row.n_base, row.first_word, row.last_word, row.base_labels) == expected
+        assert set(row.base_labels.split(",")) <= set(row.labels.split(",")) and 0 <= row.score <= 1
+
+
 def test_license_places_behind_unusual_line_ends(spark):
     row = licenses.scanned(spark.createDataFrame([("x \u2028 MIT License z \u0085 mit license",)], "text string"), "text", []).first()
     assert (row.n_words, row.n_base, row.first_word, row.last_word) == (8, 2, 2, 6)
