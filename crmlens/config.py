@@ -28,6 +28,7 @@ class CrmConfig:
     audit_state: str = "SP"
     followup_delay_hours: int = 2
     redelivery_days: int = 3  # a fact delivered again arrives within so many days of its first arrival
+    max_shared_records: int = 10  # an email or phone of more customer records is a placeholder
     # Customers without an email are merged into one record unless this is set.
     keep_null_emails: bool = False
     # A customer with linked interactions but no positive one gets NULL, or 0 if set.

@@ -12,7 +12,7 @@ from crmlens.models import churn
 from crmlens.operators.features import churn_features
 from crmlens.plans.inputs import raw_inputs
 from crmlens.session import job_dir
-from crmlens.sources.tables import new_version_path, read_latest, write_table
+from crmlens.sources.tables import latest_version_or_none, new_version_path, read_latest, write_table
 
 CURRENT_MODEL = "current_model"  # the table that names the model version saved last
 
@@ -53,12 +53,13 @@ def churn_model_train(
 def churn_model_score(spark: SparkSession, raw_dir: str, model_dir: str | None = None) -> DataFrame:
     """Rank the surviving customers by the churn probability that a trained model gives them.
 
-    `model_dir` is the output folder of churn_model_train, whose latest model
-    is used; when none is given, a model is trained there first.
+    `model_dir` is the output folder of churn_model_train, by default the one that it
+    writes to itself. The model saved there last is used; only if there is none,
+    one is trained first.
     """
     raw = raw_inputs(spark, raw_dir)
-    if model_dir is None:
-        model_dir = job_dir(spark, "churn_model_score", fresh=True)
+    model_dir = model_dir or job_dir(spark, "churn_model_train")
+    if latest_version_or_none(spark, f"{model_dir}/{CURRENT_MODEL}") is None:
         churn_model_train(spark, raw_dir, model_dir)
     version = read_latest(spark, f"{model_dir}/{CURRENT_MODEL}").first()["version"]
     model = PipelineModel.load(f"{model_dir}/model/{version}")
@@ -70,7 +71,10 @@ def churn_model_score(spark: SparkSession, raw_dir: str, model_dir: str | None =
 def churn_model_backtest(
     spark: SparkSession, raw_dir: str, out_dir: str | None = None, horizon_days: int = 180
 ) -> DataFrame:
-    """Learn from customers two horizons ago, score those of one horizon ago, and compare with what they did since."""
+    """Learn from customers two horizons ago, score those of one horizon ago, and compare with what they did since.
+
+    Returns no rows if nobody had an interaction by the first of these days.
+    """
     raw = raw_inputs(spark, raw_dir)
     out = out_dir or job_dir(spark, "churn_model_backtest")
     horizon = dt.timedelta(days=horizon_days)
@@ -81,5 +85,7 @@ def churn_model_backtest(
             for name, cutoff in (("earlier", raw.config.as_of - 2 * horizon), ("later", raw.config.as_of - horizon))
         )
     )
+    if earlier.isEmpty():
+        return churn.risk_groups(later.limit(0).select(F.lit(0.0).alias("churn_probability"), "label"))
     scores = churn.churn_scores(churn.train_churn_model(earlier), later).select("churn_probability", "label")
     return churn.risk_groups(spark.read.parquet(write_table(scores, f"{out}/scores")))

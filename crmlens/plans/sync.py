@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlens.operators import features as feat
-from crmlens.operators import followups, history
+from crmlens.operators import followups, history, identities
 from crmlens.operators import sync
 from crmlens.plans import sqlparts as sp
 from crmlens.plans.inputs import raw_inputs
@@ -73,6 +73,12 @@ def customer_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return history.customer_history(raw.customers, raw.sync, raw.config)
 
 
+def customer_identities(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The person behind every customer record, found by shared emails and phones."""
+    raw = raw_inputs(spark, raw_dir)
+    return identities.customer_identities(raw.customers, raw.config)
+
+
 def test_drive_followups(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = raw_inputs(spark, raw_dir)
     return followups.test_drive_followups(raw.transactions, raw.master(), raw.config)
@@ -114,3 +120,19 @@ drives AS (
 SELECT d.transaction_id, d.customer_id, c.email, d.transaction_date AS test_drive_at,
        d.transaction_date + INTERVAL 2 HOUR AS due_at
 FROM drives d LEFT JOIN c360 c ON c.customer_id = d.customer_id"""
+
+CUSTOMER_IDENTITIES_SQL = f"""WITH RECURSIVE contacts AS (
+  SELECT customer_id, 'email' AS kind, {sp.email_sql('email')} AS value FROM raw_customers
+  UNION ALL SELECT customer_id, 'phone', {sp.phone_sql('phone')} FROM raw_customers
+),
+shared AS (SELECT kind, value FROM contacts WHERE value <> '' GROUP BY kind, value HAVING count(*) BETWEEN 2 AND 10),
+links AS (
+  SELECT DISTINCT a.customer_id AS a, b.customer_id AS b
+  FROM shared s JOIN contacts a ON a.kind = s.kind AND a.value = s.value
+  JOIN contacts b ON b.kind = s.kind AND b.value = s.value
+),
+reached(a, b) AS (
+  SELECT customer_id, customer_id FROM raw_customers
+  UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b
+)
+SELECT a AS customer_id, min(b) AS person_id, count(*) AS record_count FROM reached GROUP BY a"""

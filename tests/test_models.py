@@ -59,6 +59,17 @@ def test_saved_model_ranks_idle_customers_higher(spark, data_root, tmp_path):
     assert sum(idle) / len(idle) > sum(active) / len(active)
 
 
+def test_scoring_trains_only_without_a_saved_model(spark, data_root, tmp_path, monkeypatch):
+    raw_dir, folder = f"{data_root}/sf0.001", str(tmp_path)
+    first = models.churn_model_score(spark, raw_dir, folder).collect()
+    monkeypatch.setattr(models, "churn_model_train", None)
+    assert sorted(models.churn_model_score(spark, raw_dir, folder).collect()) == sorted(first)
+
+
+def test_backtest_without_candidates_has_no_rows(spark, data_root, tmp_path):
+    assert models.churn_model_backtest(spark, f"{data_root}/sf0.001", str(tmp_path), horizon_days=5000).count() == 0
+
+
 def test_backtest_finds_customers_who_left(spark, data_root, tmp_path):
     groups = models.churn_model_backtest(spark, f"{data_root}/sf0.01", str(tmp_path)).orderBy("risk_group").collect()
     churned = [r.churned_customers for r in groups]
