@@ -93,7 +93,7 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _sketch_input(df: DataFrame, col: str):
+def sketch_input(df: DataFrame, col: str):
     """A column value the HLL sketch accepts (integers, strings) with equality kept.
 
     The sketch passes over empty strings, so strings get a constant first
@@ -126,7 +126,7 @@ def approx_column_profile(tables: dict[str, DataFrame], lg_config_k: int = 14) -
             F.count(F.lit(1)).alias("row_count"),
             *[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"_null_{i}") for i, c in enumerate(cols)],
             *[
-                F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, c), lg_config_k)).alias(f"_dist_{i}")
+                F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(df, c), lg_config_k)).alias(f"_dist_{i}")
                 for i, c in enumerate(cols)
             ],
         )

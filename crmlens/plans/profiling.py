@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crmlens.operators import profile
+from crmlens.operators import daily_profile, profile
+from crmlens.session import job_dir
 from crmlens.sources.tables import OPTIONAL_RAW_TABLES, RAW_SCHEMAS, REQUIRED_RAW_TABLES, load_raw_tables
 
 RAW_TABLES = ("raw_customers", "raw_interactions", "raw_transactions", "raw_campaigns")
@@ -22,6 +23,16 @@ def approx_column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     return profile.approx_column_profile(load_raw_tables(spark, raw_dir, RAW_TABLES))
 
 
+def column_profile_history(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The quality of received facts by month, from daily summaries kept in `out_dir`.
+
+    With an `out_dir` of earlier runs only what arrived since then is read.
+    """
+    path = f"{out_dir or job_dir(spark, 'column_profile_history', fresh=True)}/daily_summaries"
+    daily_profile.add_summaries(spark, load_raw_tables(spark, raw_dir, ("raw_interactions", "raw_transactions")), path)
+    return daily_profile.profile_by_month(daily_profile.read_summaries(spark, path))
+
+
 # Reference SQL (DuckDB) of the plans above, over the raw tables as views.
 
 
