@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmlens.config import DEFAULT_CONFIG, CrmConfig
-from crmlens.functions import days_between, ntz_literal
-from crmlens.operators.facts import keep_known_customers
+from crmlens.functions import days_between, epoch_micros, ntz_literal
+from crmlens.functions.time import floor_days
+from crmlens.operators.facts import keep_known_customers, select_transactions
 from crmlens.operators.joins import HOT_KEY_ROWS, MAX_BROADCAST_ROWS, drop_keys, keep_keys, lookup_join, skew_safe_join
 
 KEY = "customer_id"
@@ -68,6 +69,36 @@ def service_after_first_purchase(
     )
 
 
+def service_loyalty_cohorts(
+    transactions: DataFrame, customer_ids: DataFrame | None = None, config: CrmConfig = DEFAULT_CONFIG, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """For each month of first purchases and year after, how many customers came back for service.
+
+    Year n ends n times `service_days` after a customer's first purchase and
+    counts only if it was over by `as_of`. Services meet the first purchases in a
+    skew-safe join, and one row per customer and year goes on.
+    """
+    anchors = first_purchase(transactions, config)
+    anchors = keep_keys(anchors, customer_ids) if customer_ids is not None else anchors
+    first = F.col("first_purchase_date")
+
+    def whole_years(micros: Column) -> Column:
+        return F.floor(floor_days(micros) / config.service_days).cast("int")
+
+    observed = whole_years(epoch_micros(ntz_literal(config.as_of)) - epoch_micros(first))
+    anchors = anchors.select(KEY, "first_purchase_date", F.trunc(first, "month").alias("cohort_month"), observed.alias("years")).where("years > 0")
+    by = ["cohort_month", "service_year"]
+    customers = anchors.withColumn("service_year", F.explode(F.sequence(F.lit(1), F.col("years")))).groupBy(*by).agg(F.count(F.lit(1)).alias("customers"))
+
+    visits = select_transactions(transactions, config.service_type).where(F.col("transaction_date").isNotNull()).select(KEY, "transaction_date")
+    later = skew_safe_join(visits, anchors, KEY, "inner", min_rows=hot_key_rows).where(F.col("transaction_date") > first)
+    year = whole_years(epoch_micros("transaction_date") - epoch_micros(first) - 1) + 1
+    returned = later.withColumn("service_year", year).where("service_year <= years").select(KEY, *by).distinct()
+    returned = returned.groupBy(*by).agg(F.count(F.lit(1)).alias("returned"))
+    count = F.coalesce("returned", F.lit(0)).cast("long")
+    return customers.join(returned, by, "left").select(*by, "customers", count.alias("returned_customers"), (count / F.col("customers")).alias("return_rate"))
+
+
 def campaign_periods(campaigns: DataFrame) -> DataFrame:
     """Campaign id, its channel as campaign_channel, and its period bounds."""
     return campaigns.select(

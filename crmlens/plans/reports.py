@@ -27,6 +27,11 @@ def service_after_first_purchase(spark: SparkSession, raw_dir: str) -> DataFrame
     return keep_keys(converted, raw.survivor_ids)
 
 
+def service_loyalty_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = raw_inputs(spark, raw_dir)
+    return rep.service_loyalty_cohorts(raw.transactions, raw.survivor_ids, raw.config)
+
+
 def campaign_attribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = raw_inputs(spark, raw_dir)
     return rep.campaign_attribution(raw.campaigns, raw.interactions, customer_ids=raw.survivor_ids)
@@ -107,3 +112,22 @@ SELECT n.campaign_id, n.campaign_name, n.channel, count(k.sale) AS sales,
        CAST(coalesce(sum(k.amount), 0) AS DECIMAL(28,2)) AS revenue
 FROM names n LEFT JOIN credited k ON k.campaign_id IS NOT DISTINCT FROM n.campaign_id
 GROUP BY ALL"""
+
+SERVICE_LOYALTY_COHORTS_SQL = f"""WITH {sp.CLEAN_CTES},
+firsts AS (
+  SELECT customer_id, min(transaction_date) AS first FROM ct
+  WHERE transaction_type = 'purchase' AND transaction_date IS NOT NULL GROUP BY customer_id
+),
+years AS (
+  SELECT f.*, CAST(n AS INTEGER) AS n FROM firsts f, range(1, 100) r(n)
+  WHERE first + to_days(CAST(365 * n AS INTEGER)) <= {sp.AS_OF}
+),
+seen AS (
+  SELECT y.*, EXISTS (
+    SELECT 1 FROM ct WHERE ct.customer_id = y.customer_id AND transaction_type = 'service'
+      AND transaction_date > first + to_days(365 * (n - 1)) AND transaction_date <= first + to_days(365 * n)) AS returned
+  FROM years y
+)
+SELECT CAST(date_trunc('month', first) AS DATE) AS cohort_month, n AS service_year, count(*) AS customers,
+       count(*) FILTER (WHERE returned) AS returned_customers, count(*) FILTER (WHERE returned) / count(*) AS return_rate
+FROM seen GROUP BY ALL"""
