@@ -73,28 +73,31 @@ def purchase_aggregates(transactions: DataFrame, config: CrmConfig = DEFAULT_CON
     )
 
 
-def service_aggregates(transactions: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per customer_id with dated service visits: their number, services,
-    and service_day_sum, the sum over consecutive visits of their whole-day gaps.
-
-    For visits sorted by time, the whole-day gap between consecutive visits
-    is (day_j - day_i) minus 1 when the later visit falls at an earlier time
-    of day than the one before it. Within one day visits are in time order,
-    so every such drop happens between days: comparing a day's first
-    service time with the previous service day's last one counts them all.
-    Visits are therefore aggregated per customer and day first, and the
-    window over a customer is bounded by the number of calendar days.
-    """
+def service_days(transactions: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per customer_id and day with dated service visits: their number and the day's first and last time of day."""
     t = F.col("transaction_date")
     micros = epoch_micros(t)
     day = floor_days(micros)
-    days = (
+    return (
         _typed(transactions, config.service_type)
         .where(t.isNotNull())
         .select(KEY, day.alias("_day"), (micros - day * F.lit(MICROS_PER_DAY)).alias("_tod"))
         .groupBy(KEY, "_day")
         .agg(F.count(F.lit(1)).alias("_n"), F.min("_tod").alias("_first_tod"), F.max("_tod").alias("_last_tod"))
     )
+
+
+def service_totals(days: DataFrame) -> DataFrame:
+    """One row per customer_id of service_days: the number of visits, services,
+    and service_day_sum, the sum over consecutive visits of their whole-day gaps.
+
+    For visits sorted by time, the whole-day gap between consecutive visits
+    is (day_j - day_i) minus 1 when the later visit falls at an earlier time
+    of day than the one before it. Within one day visits are in time order,
+    so every such drop happens between days: comparing a day's first
+    service time with the previous service day's last one counts them all.
+    The window over a customer is thus bounded by the number of calendar days.
+    """
     previous = F.lag("_last_tod").over(Window.partitionBy(KEY).orderBy("_day"))
     return (
         days.withColumn("_drop", F.col("_first_tod") < previous)
@@ -106,6 +109,11 @@ def service_aggregates(transactions: DataFrame, config: CrmConfig = DEFAULT_CONF
     )
 
 
+def service_aggregates(transactions: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+    """services and service_day_sum of every customer_id with dated service visits."""
+    return service_totals(service_days(transactions, config))
+
+
 def _avg_service_gap(services: Column, day_sum: Column) -> Column:
     return F.when(services >= 2, day_sum.cast("double") / (services - 1).cast("double"))
 
@@ -128,11 +136,16 @@ def features_from_aggregates(
     once for service visits, as only the latter need the grain of a day. Missing counts default to 0 and revenue to 0.00; recency,
     rate and interval stay NULL when there is nothing to measure.
     """
-    as_of = ntz_literal(config.as_of)
     joined = (
         spine.join(purchase_aggregates(transactions, config), KEY, "left")
         .join(service_aggregates(transactions, config), KEY, "left")
     )
+    return feature_columns(joined, config, extra)
+
+
+def feature_columns(joined: DataFrame, config: CrmConfig = DEFAULT_CONFIG, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The features of rows that hold a customer_id with all its aggregates, NULL where there are none."""
+    as_of = ntz_literal(config.as_of)
     return joined.select(
         KEY,
         days_between("last_interaction_date", as_of).alias("recency_days"),
