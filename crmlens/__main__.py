@@ -1,6 +1,7 @@
 """Command line: run the nightly CRM jobs.
 
     python -m crmlens refresh  --raw RAW_DIR --out REFINED_DIR
+    python -m crmlens update   --raw RAW_DIR --out OUT_DIR --until TIME [--as-of TIME]
     python -m crmlens reports  --raw RAW_DIR --refined REFINED_DIR --out REPORTS_DIR
     python -m crmlens audit    --raw RAW_DIR --refined REFINED_DIR [--fail-on-error]
     python -m crmlens sql      --raw RAW_DIR --refined REFINED_DIR "SELECT ..."
@@ -8,7 +9,7 @@
     python -m crmlens stream   JOB --source ARRIVALS_DIR --raw RAW_DIR --out OUT_DIR [--once]
 
 JOB is one of clean-interactions, clean-transactions, test-drive-followups,
-shadow-profiles or campaign-response. Without --once the stream keeps
+shadow-profiles, profile-merge or campaign-response. Without --once the stream keeps
 running on a one-minute trigger; with it, it processes what has arrived and
 stops. Either way it resumes from OUT_DIR/_checkpoints.
 
@@ -19,10 +20,13 @@ session also needs spark.checkpoint.dir naming a shared folder.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import logging
+from dataclasses import replace
 
+from crmlens.config import DEFAULT_CONFIG
 from crmlens.operators.audit import assert_audit
-from crmlens.plans import batch, conversion
+from crmlens.plans import batch, conversion, incremental
 from crmlens.session import build_session
 from crmlens.streaming import runners
 
@@ -31,6 +35,7 @@ STREAMS = {
     "clean-transactions": runners.start_clean_transactions,
     "test-drive-followups": runners.start_test_drive_followups,
     "shadow-profiles": runners.start_shadow_profiles,
+    "profile-merge": runners.start_profile_merge,
     "campaign-response": runners.start_campaign_response,
 }
 
@@ -42,6 +47,11 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--raw", required=True)
     refresh.add_argument("--out", required=True)
     refresh.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    update = sub.add_parser("update", help="add the facts received since the last update and bring the churn features up to date")
+    update.add_argument("--raw", required=True)
+    update.add_argument("--out", required=True)
+    update.add_argument("--until", required=True, type=dt.datetime.fromisoformat, help="take facts received before this time")
+    update.add_argument("--as-of", type=dt.datetime.fromisoformat, default=None, help="reference date of the features")
     reports = sub.add_parser("reports", help="run the four reports over the refined layer")
     reports.add_argument("--raw", required=True)
     reports.add_argument("--refined", required=True)
@@ -83,6 +93,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "sql":
         batch.open_views(spark, args.raw, args.refined)
         spark.sql(args.query).show(truncate=False)
+    elif args.command == "update":
+        config = replace(DEFAULT_CONFIG, as_of=args.as_of) if args.as_of else DEFAULT_CONFIG
+        incremental.add_received_facts(spark, args.raw, args.out, args.until, config)
     elif args.command == "convert":
         conversion.parquet_table_conversion(spark, args.csv, args.out, not args.single_line).show(truncate=False)
     elif args.command == "stream":

@@ -22,17 +22,20 @@ def record_order(config: CrmConfig = DEFAULT_CONFIG) -> Column:
     return F.struct(*[x for c, v in values.items() for x in (v.isNull().alias(f"no_{c}"), v.alias(c))])
 
 
+def newest_first(*payload: str) -> Column:
+    """A sync row as a struct whose min() is the one with the latest synced_at, ties by record_order, holding synced_at and `payload`."""
+    back = (-epoch_micros("synced_at")).alias("back")
+    return F.struct(F.col("synced_at").isNull().alias("no_time"), back, record_order().alias("order"), "synced_at", *payload)
+
+
 def latest_sync_records(sync: DataFrame) -> DataFrame:
     """One sync row per customer_id: the one with the latest synced_at, ties by record_order.
 
-    min() over a struct led by the reversed time picks it in a partial aggregate,
-    so an id synchronised many times costs one row per map task in the shuffle.
+    min() over a struct picks it in a partial aggregate, so an id synchronised
+    many times costs one row per map task in the shuffle.
     """
     payload = [c for c in sync.columns if c not in (KEY, "synced_at")]
-    back = (-epoch_micros("synced_at")).alias("back")
-    latest = sync.groupBy(KEY).agg(
-        F.min(F.struct(F.col("synced_at").isNull().alias("no_time"), back, record_order().alias("order"), "synced_at", *payload)).alias("_s")
-    )
+    latest = sync.groupBy(KEY).agg(F.min(newest_first(*payload)).alias("_s"))
     return latest.select(KEY, *[F.col(f"_s.{c}").alias(c) for c in payload], F.col("_s.synced_at").alias("synced_at"))
 
 
@@ -91,13 +94,18 @@ def shadow_profile_merge(
     without one keeps NULL attributes and is_shadow true. Emails are not
     deduplicated across the merged rows.
     """
-    official = c360.select(
-        KEY, *CUSTOMER_FIELDS, F.lit(None).cast("timestamp_ntz").alias("first_seen"), F.lit(False).alias("is_shadow")
-    )
     latest = normalize_contacts(latest_sync_records(sync).select(KEY, *CUSTOMER_FIELDS), config)
     shadow_rows = (
         shadows.select(KEY, "first_seen")
         .join(latest.withColumn("_synced", F.lit(True)), KEY, "left")
         .select(KEY, *CUSTOMER_FIELDS, "first_seen", F.col("_synced").isNull().alias("is_shadow"))
     )
-    return official.unionByName(shadow_rows)
+    return with_master(c360, shadow_rows)
+
+
+def with_master(c360: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The customers of the master, official and never first seen in an interaction, followed by `profiles`."""
+    official = c360.select(
+        KEY, *CUSTOMER_FIELDS, F.lit(None).cast("timestamp_ntz").alias("first_seen"), F.lit(False).alias("is_shadow")
+    )
+    return official.unionByName(profiles)

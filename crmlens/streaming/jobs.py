@@ -12,7 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from crmlens.config import DEFAULT_CONFIG, CrmConfig
 from crmlens.operators.facts import flag_zero_purchases, null_negative_durations
 from crmlens.operators.joins import HOT_KEY_ROWS, MAX_BROADCAST_ROWS, dealt_for_join, fits_in, hot_keys
+from crmlens.operators.customers import normalize_contacts
 from crmlens.operators.reports import campaign_periods, in_period, channel_response_from_counts
+from crmlens.operators.sync import CUSTOMER_FIELDS, newest_first
 from crmlens.sources.tables import RAW_SCHEMAS, latest_version_or_none, subfolders, write_table
 
 KEY = "customer_id"
@@ -146,6 +148,33 @@ def shadow_profile_updates(
     )
 
 
+def merged_profile_updates(
+    arrivals: DataFrame,
+    synced: DataFrame,
+    customers: DataFrame,
+    config: CrmConfig = DEFAULT_CONFIG,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """The profile of each unknown customer id, kept from two streams: interactions and official CRM records.
+
+    Both streams feed one aggregate per id, which holds its earliest interaction
+    date and its latest record, so neither has to wait for the other. An id shows from its
+    first interaction on, as a shadow until a record is there. Only minima are kept:
+    the order of arrival and repeated rows don't matter.
+    """
+    record = newest_first(*CUSTOMER_FIELDS)
+    official = synced.select(KEY, F.lit(False).alias("seen"), F.lit(None).cast("timestamp_ntz").alias("interaction_date"), record.alias("record"))
+    nothing = F.lit(None).cast(official.schema["record"].dataType)
+    seen = arrivals.select(KEY, F.lit(True).alias("seen"), "interaction_date", nothing.alias("record"))
+    known = customers.select(KEY).distinct()
+    events = join_static(seen.unionByName(official).where(F.col(KEY).isNotNull()), known, KEY, "left_anti", max_broadcast_rows, hot)
+    profiles = events.groupBy(KEY).agg(F.max("seen").alias("seen"), F.min("interaction_date").alias("first_seen"), F.min("record").alias("record"))
+    fields = (F.col(f"record.{c}").alias(c) for c in CUSTOMER_FIELDS)
+    shown = profiles.where("seen").select(KEY, *fields, "first_seen", F.col("record").isNull().alias("is_shadow"))
+    return normalize_contacts(shown, config)
+
+
 def write_changes(changes_dir: str):
     """foreachBatch sink: each micro-batch's rows become a versioned table of their own.
 
@@ -167,10 +196,9 @@ def _batch_id(folder: str) -> int:
 
 
 def _latest_per_id(changes: DataFrame) -> DataFrame:
-    latest = changes.groupBy(KEY).agg(
-        F.max_by(F.struct("first_seen", "interaction_count", "batch_id"), "batch_id").alias("_p")
-    )
-    return latest.select(KEY, "_p.first_seen", "_p.interaction_count", "_p.batch_id")
+    values = [c for c in changes.columns if c != KEY]
+    latest = changes.groupBy(KEY).agg(F.max_by(F.struct(*values), "batch_id").alias("_p"))
+    return latest.select(KEY, *(f"_p.{c}" for c in values))
 
 
 def _profile_changes(spark: SparkSession, changes_dir: str, snapshot_table: str | None) -> DataFrame | None:
@@ -186,7 +214,7 @@ def _profile_changes(spark: SparkSession, changes_dir: str, snapshot_table: str
     newer = [b for b in subfolders(spark, changes_dir, "batch=") if _batch_id(b) > through]
     versions = [v for v in (latest_version_or_none(spark, b) for b in newer) if v is not None]
     if versions:
-        parts.append(spark.read.parquet(*versions).select(KEY, "first_seen", "interaction_count", "batch_id"))
+        parts.append(spark.read.parquet(*versions))
     if not parts:
         return None
     out = parts[0]
@@ -195,6 +223,19 @@ def _profile_changes(spark: SparkSession, changes_dir: str, snapshot_table: str
     return out
 
 
+SHADOW_PROFILE = "customer_id bigint, first_seen timestamp_ntz, interaction_count bigint, is_shadow boolean"
+MERGED_PROFILE = (
+    "customer_id bigint, email string, phone string, created_at timestamp_ntz, birth_date date, state string, segment string, "
+    "first_seen timestamp_ntz, is_shadow boolean"
+)
+
+
+def latest_merged_profiles(spark: SparkSession, changes_dir: str, snapshot_table: str | None = None) -> DataFrame:
+    """The current profiles of merged_profile_updates, read as latest_profiles does."""
+    changes = _profile_changes(spark, changes_dir, snapshot_table)
+    return spark.createDataFrame([], MERGED_PROFILE) if changes is None else _latest_per_id(changes).drop("batch_id")
+
+
 def latest_profiles(spark: SparkSession, changes_dir: str, snapshot_table: str | None = None) -> DataFrame:
     """The current shadow profile table: the latest emitted row of every id.
 
@@ -204,9 +245,7 @@ def latest_profiles(spark: SparkSession, changes_dir: str, snapshot_table: str |
     """
     changes = _profile_changes(spark, changes_dir, snapshot_table)
     if changes is None:
-        return spark.createDataFrame(
-            [], "customer_id bigint, first_seen timestamp_ntz, interaction_count bigint, is_shadow boolean"
-        )
+        return spark.createDataFrame([], SHADOW_PROFILE)
     return _latest_per_id(changes).select(KEY, "first_seen", "interaction_count", F.lit(True).alias("is_shadow"))
 
 
@@ -223,7 +262,7 @@ def compact_profiles(spark: SparkSession, changes_dir: str, snapshot_table: str)
     return write_table(_latest_per_id(changes), snapshot_table)
 
 
-def start_shadow_profiles(
+def start_profiles(
     updates: DataFrame, changes_dir: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute"
 ) -> StreamingQuery:
     writer = (

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crmlens.config import DEFAULT_CONFIG, CrmConfig
 from crmlens.operators.customers import customer_360, survivors
+from crmlens.operators.sync import with_master
 from crmlens.sources.tables import latest_version_or_none, read_latest, read_table, write_table
 from crmlens.streaming import jobs
 from crmlens.streaming.jobs import release_static as release_static
@@ -99,7 +100,7 @@ def start_shadow_profiles(
     use_rocksdb_state(spark)
     customers = static_table(spark, read_table(spark, raw_dir, "raw_customers"), f"{out_dir}/raw_customers")
     arrivals = jobs.read_arrivals(spark, source_dir, "raw_interactions", files_per_trigger)
-    return jobs.start_shadow_profiles(
+    return jobs.start_profiles(
         jobs.shadow_profile_updates(arrivals, customers, hot=hot(spark, source_dir, "raw_interactions", out_dir)),
         f"{out_dir}/shadow_profile_changes",
         f"{out_dir}/_checkpoints/shadow_profiles",
@@ -117,6 +118,38 @@ def compact_shadow_profiles(spark: SparkSession, out_dir: str) -> str | None:
     return jobs.compact_profiles(spark, f"{out_dir}/shadow_profile_changes", f"{out_dir}/shadow_profiles")
 
 
+def start_profile_merge(
+    spark: SparkSession, source_dir: str, raw_dir: str, out_dir: str, available_now: bool = True,
+    files_per_trigger: int | None = None, config: CrmConfig = DEFAULT_CONFIG, sync_dir: str | None = None,
+) -> StreamingQuery:
+    """Shadow profiles that turn official as soon as the CRM sync delivers a record.
+
+    Interactions arrive in `source_dir`, sync records in `sync_dir`, by default the folder customer_sync beside it.
+    """
+    use_rocksdb_state(spark)
+    customers = static_table(spark, read_table(spark, raw_dir, "raw_customers"), f"{out_dir}/raw_customers")
+    static_table(spark, customer_360(customers, config), f"{out_dir}/customer_360")
+    arrivals = jobs.read_arrivals(spark, source_dir, "raw_interactions", files_per_trigger)
+    synced = jobs.read_arrivals(spark, sync_dir or f"{source_dir.rstrip('/').rpartition('/')[0]}/customer_sync", "customer_sync", files_per_trigger)
+    return jobs.start_profiles(
+        jobs.merged_profile_updates(arrivals, synced, customers, config, hot=hot(spark, source_dir, "raw_interactions", out_dir)),
+        f"{out_dir}/merged_profile_changes",
+        f"{out_dir}/_checkpoints/profile_merge",
+        available_now,
+    )
+
+
+def merged_profiles_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The customer master with every shadow and former shadow profile, as of the last micro-batch."""
+    profiles = jobs.latest_merged_profiles(spark, f"{out_dir}/merged_profile_changes", f"{out_dir}/merged_profiles")
+    return with_master(read_latest(spark, f"{out_dir}/customer_360"), profiles)
+
+
+def compact_merged_profiles(spark: SparkSession, out_dir: str) -> str | None:
+    """Fold the merged profiles' changes into a new snapshot version (run periodically)."""
+    return jobs.compact_profiles(spark, f"{out_dir}/merged_profile_changes", f"{out_dir}/merged_profiles")
+
+
 def campaign_response_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_latest(spark, f"{out_dir}/campaign_channel_response")
 

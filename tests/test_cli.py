@@ -8,7 +8,7 @@ import pytest
 
 from crmlens.__main__ import main
 from crmlens.operators.audit import AuditFailed
-from crmlens.plans import batch, cleaning
+from crmlens.plans import batch, cleaning, incremental
 from crmlens.sources.tables import read_latest
 
 
@@ -43,3 +43,12 @@ def test_stream_catch_up_run(spark, data_root, tmp_path):
     assert sorted(map(repr, spark.read.parquet(f"{out}/clean_transactions").collect())) == sorted(
         map(repr, cleaning.clean_transactions(spark, raw).collect())
     )
+
+
+def test_updates_add_what_arrived_since(spark, data_root, tmp_path):
+    raw, out = f"{data_root}/sf0.001", str(tmp_path)
+    rows = []
+    for until in ("2023-01-01", "2024-02-01T12:00:00"):
+        assert main(["update", "--raw", raw, "--out", out, "--until", until, "--as-of", "2024-06-01"]) == 0
+        rows.append(incremental.read_refined(spark, out)["clean_interactions"].count())
+    assert 0 < rows[0] < rows[1]
