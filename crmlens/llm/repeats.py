@@ -9,8 +9,8 @@ are not paired any more. Where a symbol of the last round starts thus depends
 on at most MARGIN words on either side, and every window of WINDOW words
 holds such a start with its surroundings.
 
-The surroundings of symbol starts that several places share reveal which
-windows can repeat. Only those are then compared as whole windows, and of the
+The surroundings of symbol starts that several places share, in one group of documents or
+in several, reveal which windows can repeat. Only those are then compared as whole windows, and of the
 places with equal words the first keeps them.
 
 Documents are dealt into groups by ranges of their keys, in which numpy works
@@ -81,6 +81,23 @@ def _windows(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts, hashes[starts]
 
 
+def _around(at: np.ndarray, n: int) -> np.ndarray:
+    """Which of n positions start a window that holds one of the symbol starts `at` with its surroundings."""
+    change = np.zeros(n + 2, np.int64)  # such a window begins MARGIN to WINDOW - MARGIN words before the start
+    np.add.at(change, np.maximum(at - (WINDOW - MARGIN), 0), 1)
+    np.add.at(change, at - MARGIN + 1, -1)
+    return np.cumsum(change) > 0
+
+
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    order = np.argsort(values)
+    same = values[order[1:]] == values[order[:-1]]
+    out = np.zeros(len(values), bool)
+    out[order[1:][same]] = out[order[:-1][same]] = True
+    return out
+
+
 def _packets(group: int, hashes: np.ndarray, buckets: int, kind: type) -> pa.Table:
     """Distinct hashes dealt to buckets by their upper half; `kind` is uint64, or uint32 for the lower half alone."""
     bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
@@ -137,19 +154,19 @@ def _grouped(docs: DataFrame, order: str, text: str, group: str) -> tuple[DataFr
     return docs.withColumn(group, number(key)), n
 
 
-def without_repeats(docs: DataFrame, order: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` with repeated passages cut from `text`, and n_words and n_removed.
+def without_repeats(docs: DataFrame, order: str = "doc_id", text: str = "text", counts: tuple[str, str] = ("n_words", "n_removed")) -> DataFrame:
+    """`docs` with repeated passages cut from `text`, and its numbers of words and of removed words in the columns `counts`.
 
     A word goes when it lies in a window of 20 words that also starts earlier:
     in a row with a smaller `order` (a long; NULL comes first), or earlier in the
     same text. Rows with equal `order` follow each other in any order. What stays
     of a text keeps its white space between words; a text without repeats stays
-    as it is, NULL included. Columns called n_words or n_removed are replaced.
+    as it is, NULL included. Columns called like `counts` are replaced. Texts may be of any length.
     """
-    docs = docs.drop("n_words", "n_removed")
+    docs = docs.drop(*counts)
     group = fresh_name(docs, "text_group")
     rows, buckets = _grouped(docs, order, text, group)
-    schema = StructType([*docs.schema.fields]).add("n_words", LongType()).add("n_removed", LongType())
+    schema = StructType([*docs.schema.fields]).add(counts[0], LongType()).add(counts[1], LongType())
     names = docs.columns
 
     def ask_surroundings(table: pa.Table) -> pa.Table:
@@ -166,23 +183,24 @@ def without_repeats(docs: DataFrame, order: str = "doc_id", text: str = "text")
         short = (near[at] >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | near[at] & np.uint64(0xFFFFFFFF)
         shared = [np.frombuffer(h, np.uint32).astype(np.uint64) | np.uint64(b << 32) for b, h in zip(known["bucket"].to_pylist(), known["hashes"].to_pylist(), strict=True)]
         at = at[_among(short, np.sort(np.concatenate(shared)) if shared else short[:0])]
-        change = np.zeros(len(words) + 2, np.int64)  # a window holds a start and its surroundings if it begins MARGIN to WINDOW - MARGIN words before
-        np.add.at(change, np.maximum(at - (WINDOW - MARGIN), 0), 1)
-        np.add.at(change, at - MARGIN + 1, -1)
-        maybe = np.cumsum(change) > 0
+        maybe = _around(at, len(words))
         starts, hashes = _windows(words, bounds)
         return _packets(table[group][0].as_py(), np.unique(hashes[maybe[starts]]), buckets, np.uint64)
 
     def cut(table: pa.Table, earlier: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return pa.table({f.name: pa.array([], f.type) for f in table.schema if f.name in names} | {"n_words": pa.array([], pa.int64()), "n_removed": pa.array([], pa.int64())})
+            return pa.table({f.name: pa.array([], f.type) for f in table.schema if f.name in names} | {c: pa.array([], pa.int64()) for c in counts})
         table = table.take(pc.sort_indices(table[order], null_placement="at_start"))
         texts = table[text].combine_chunks()
         data, word_starts, word_ends, bounds = word_spans(texts)
-        starts, hashes = _windows(word_hashes(data, word_starts, word_ends), bounds)
+        words = word_hashes(data, word_starts, word_ends)
+        starts, hashes = _windows(words, bounds)
         known = [np.frombuffer(h, np.uint64) for h in earlier["hashes"].to_pylist()]
         again = _among(hashes, np.sort(np.concatenate(known)) if known else hashes[:0])
-        by_hash = np.argsort(hashes, kind="stable")
+        near = _surroundings(words, bounds)
+        at = np.flatnonzero(near)
+        by_hash = np.flatnonzero(_around(at[_repeated(near[at])], len(words))[starts])
+        by_hash = by_hash[np.argsort(hashes[by_hash], kind="stable")]
         again[by_hash[1:][hashes[by_hash[1:]] == hashes[by_hash[:-1]]]] = True
         change = np.zeros(len(word_starts) + 1, np.int64)
         np.add.at(change, starts[again], 1)
@@ -197,7 +215,7 @@ def without_repeats(docs: DataFrame, order: str = "doc_id", text: str = "text")
             stay = np.repeat(~gone[low:high], ends - word_starts[low:high])
             kept[i] = data[word_starts[low] : ends[-1]][stay].tobytes().decode().rstrip(WHITE)
         columns = {n: pa.array(kept, table.schema.field(text).type) if n == text else table[n] for n in names}
-        return pa.table(columns | {"n_words": pa.array(np.diff(bounds), pa.int64()), "n_removed": pa.array(n_removed, pa.int64())})
+        return pa.table(columns | {counts[0]: pa.array(np.diff(bounds), pa.int64()), counts[1]: pa.array(n_removed, pa.int64())})
 
     texts = rows.groupBy(group)
     shared = texts.applyInArrow(ask_surroundings, PACKET_DDL).groupBy("bucket").applyInArrow(_seen_elsewhere(np.uint32, True), PACKET_DDL)
@@ -207,8 +225,14 @@ def without_repeats(docs: DataFrame, order: str = "doc_id", text: str = "text")
 
 
 def documents_without_repeats(docs: DataFrame) -> DataFrame:
-    """The documents with repeated passages cut; those of which nothing stays are dropped, those that had no words are kept."""
-    return without_repeats(docs).where("n_removed < n_words or n_words = 0").select(*docs.columns)
+    """The documents with repeated passages cut, in the same columns.
+
+    Those of which nothing stays are dropped, such as later copies of a text; those that
+    had no words, NULL and empty texts, are kept.
+    """
+    total, removed = fresh_name(docs, "words_before"), fresh_name(docs, "words_removed")
+    cut = without_repeats(docs, counts=(total, removed))
+    return cut.where((F.col(removed) < F.col(total)) | (F.col(total) == 0)).select(*docs.columns)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
