@@ -84,12 +84,17 @@ def fitted(labelled: DataFrame) -> tuple[np.ndarray, list[str], np.ndarray]:
     """(weights, languages, centroids) from rows of doc_id, text and lang.
 
     N-gram weights come from all rows. Centroids are fitted to at most
-    MOST_SAMPLED texts of each language, chosen by a hash of their id.
+    MOST_SAMPLED texts of each language, those with the smallest hashes of their id.
+    About twice as many ids are ranked, and the chosen ones, which are as few as the
+    texts on which a centroid rests, are broadcast: no other text moves.
     """
     labelled = labelled.where("text is not null and lang is not null")
     weights = gram_weights(labelled)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ids = labelled.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= MOST_SAMPLED).select("doc_id")
+    place = F.xxhash64("doc_id")
+    sizes = labelled.groupBy("lang").agg((2.0 * MOST_SAMPLED / F.count(F.lit(1))).alias("share"))
+    near_first = labelled.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(place / 2.0**64 + 0.5 <= F.col("share"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(place, "doc_id"))
+    ids = F.broadcast(near_first.withColumn("rank", rank).where(F.col("rank") <= MOST_SAMPLED).select("doc_id"))
 
     def clustered(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
