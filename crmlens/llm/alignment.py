@@ -25,9 +25,11 @@ from crmlens.llm.packing import tokenizer_definition
 from crmlens.llm.pieces import SPACE, PieceEncoder, piece_model
 from crmlens.llm.tables import read, written
 
-BLOCK_LINKS = 1 << 21
+BLOCK_LINKS = 1 << 20
 BLOCK_DOCUMENTS = 1 << 16
 SLICE_DOCUMENTS = 1 << 13
+SLICE_TEXT = 1 << 20  # bytes
+LEARNT_CHUNKS = 1 << 13  # aligned at once: the tokenizers' results take far more memory than what is kept of them
 LARGE_GROUP = 1 << 10  # links of a group whose equal pairs are counted before they are listed
 PLAIN_BYTES = BLOCK_DOCUMENTS // 8
 
@@ -51,6 +53,13 @@ def compressed(places: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
+def all_compressed(places: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bitmaps of several lists of places, which lie one after the other between `cuts`."""
+    if 2 * np.diff(cuts).max(initial=0) < PLAIN_BYTES:
+        return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((2 * cuts).astype(np.int32)), pa.py_buffer(places.astype("<u2"))])
+    return pa.array([compressed(places[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
+
+
 def expanded(bitmaps: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """(places, owners): all places set in the bitmaps, and the number of each one's bitmap."""
     plain = [i for i, b in enumerate(bitmaps) if len(b) == PLAIN_BYTES]
@@ -115,8 +124,10 @@ class Aligner:
     def learn(self) -> None:
         """Align the chunks asked for since the last time."""
         new, self.chunks.new = self.chunks.new, []
-        if not new:
-            return
+        for at in range(0, len(new), LEARNT_CHUNKS):
+            self._align(new[at : at + LEARNT_CHUNKS])
+
+    def _align(self, new: list[str]) -> None:
         found = [
             [e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False)],
             self.b.plain.encode([c.replace(" ", SPACE) for c in new], num_threads=1) if self.by_word else self.b.own.encode([c[1:] for c in new], num_threads=1),
@@ -190,9 +201,8 @@ class Aligner:
             more, at = times[cuts[i] : cuts[i + 1]] - 1, place[cuts[i] : cuts[i + 1]]
             digits[i] = [compressed(at[more >> k & 1 == 1]) for k in range(int(more.max()).bit_length())]
         names = pair[cuts[:-1]]
-        holders = [compressed(place[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         return _rows(
-            len(names), block=pa.array(np.full(len(names), block)), a=pa.array(names // len(self.sizes[1])), b=pa.array(names % len(self.sizes[1])), holders=pa.array(holders, pa.binary()),
+            len(names), block=pa.array(np.full(len(names), block)), a=pa.array(names // len(self.sizes[1])), b=pa.array(names % len(self.sizes[1])), holders=all_compressed(place, cuts),
             digits=pa.array(digits, pa.list_(pa.binary())), documents=pa.array(np.diff(cuts)), links=pa.array(np.add.reduceat(times, cuts[:-1])),
         )
 
@@ -202,7 +212,7 @@ def _indexer(definition: str, model: bytes) -> Callable[[Iterator[pa.RecordBatch
         aligner, block, place, n_links = Aligner(definition, model), 0, 0, 0
         waiting: list[tuple[int, np.ndarray]] = []
         for batch in batches:
-            slices = [(i, min(i + SLICE_DOCUMENTS, end)) for first, end in text_slices(batch.column(2)) for i in range(first, end, SLICE_DOCUMENTS)]
+            slices = [(i, min(i + SLICE_DOCUMENTS, end)) for first, end in text_slices(batch.column(2), SLICE_TEXT) for i in range(first, end, SLICE_DOCUMENTS)]
             for first, end in slices:
                 rows = batch.slice(first, end - first)
                 if waiting and (n_links > BLOCK_LINKS or place + len(rows) > BLOCK_DOCUMENTS or aligner.chunks.full):

@@ -40,12 +40,12 @@ def _powers(n: int, factor: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most SLICE_BYTES of text each, or of one row."""
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of at most `size` bytes of text each, or of one row."""
     sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64))
     at = 0
     while at < len(texts):
-        end = int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + SLICE_BYTES, "right"))
+        end = int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + size, "right"))
         yield at, (at := max(end, at + 1))
 
 

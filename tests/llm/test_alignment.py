@@ -73,6 +73,25 @@ def test_bitmaps():
     assert len(alignment.compressed(many)) == alignment.PLAIN_BYTES and not (owners == 2).any()
 
 
+def test_lists_of_places_are_compressed_together():
+    few, many = np.array([0, 7, 65535]), np.arange(0, 65536, 3)
+    for lists in ([few, few[:1]], [few, many, few[:1]]):
+        cuts = np.cumsum([0, *map(len, lists)])
+        assert alignment.all_compressed(np.concatenate(lists), cuts).to_pylist() == [alignment.compressed(x) for x in lists]
+
+
+def test_few_chunks_are_aligned_at_once():
+    """What the tokenizers return for a chunk is far larger than what is kept of it."""
+    aligner, sizes = alignment.Aligner(tokenizer_definition(), piece_model()), []
+    encode = aligner.b.plain.encode
+    aligner.b.plain.encode = lambda chunks, **options: sizes.append(len(chunks)) or encode(chunks, **options)
+    words = [f"w{i}" for i in range(20_000)]
+    places = aligner.places(" ".join(words))
+    aligner.learn()
+    assert sum(sizes) == len(words) and max(sizes) <= 1 << 13
+    assert len(aligner.groups) == len(words) and aligner.counts[places, 4].all()
+
+
 def test_checksums_of_a_folder(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").orderBy("doc_id").collect()
