@@ -76,20 +76,20 @@ def _unpivot_stats(stats: DataFrame, table_name: str, columns: list[str], value_
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs and exact distinct non-NULL values for every column of every table.
 
-    One aggregate per table computes every column's statistics in a single
-    scan; Spark expands the rows once per distinct column and pre-aggregates
-    the (column, value) pairs before the shuffle.
+    Each column is grouped by its values on its own, which reads that column alone, and
+    the sizes of the groups give all three numbers. A task thus holds the
+    distinct values of one column, never copies of whole rows for each column.
     """
     out = None
     for name, df in tables.items():
-        cols = df.columns
-        stats = df.agg(
-            F.count(F.lit(1)).alias("row_count"),
-            *[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"_null_{i}") for i, c in enumerate(cols)],
-            *[F.count_distinct(F.col(c)).alias(f"_dist_{i}") for i, c in enumerate(cols)],
-        )
-        prof = _unpivot_stats(stats, name, cols, "distinct_count")
-        out = prof if out is None else out.unionByName(prof)
+        for column in df.columns:
+            sizes = df.select(F.col(column).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+            prof = sizes.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+                F.count("value").alias("distinct_count"),
+            ).select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "row_count", "null_count", "distinct_count")
+            out = prof if out is None else out.unionByName(prof)
     return out
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from crmlens.operators import profile
 from crmlens.plans import profiling
 
 
@@ -25,3 +26,12 @@ def test_empty_and_all_null_columns_give_zero(spark):
         assert got == {"a": (2, 0, 2), "b": (2, 2, 0), "c": (2, 2, 0)}
         empty = {r.column_name: r[column] for r in profile({"t": df.limit(0)}).collect()}
         assert empty == {"a": 0, "b": 0, "c": 0}
+
+
+def test_exact_profile_groups_each_column_alone(spark):
+    nan, rows = float("nan"), [(1, 0.0, "a"), (1, -0.0, "A"), (None, nan, ""), (2, nan, None), (2, None, None)]
+    df = spark.createDataFrame(rows, "id long, x double, s string")
+    found = profile.column_profile({"t": df, "none": df.limit(0)})
+    expected = {("t", "id"): (5, 1, 2), ("t", "x"): (5, 1, 2), ("t", "s"): (5, 2, 3), **{("none", c): (0, 0, 0) for c in df.columns}}
+    assert {(r.table_name, r.column_name): (r.row_count, r.null_count, r.distinct_count) for r in found.collect()} == expected
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()  # no copy of every row for every column
