@@ -8,7 +8,8 @@ not parse becomes NULL), and unknown extra columns pass through as text.
 Quoted fields may hold line breaks, so files are parsed in multi-line mode
 by default, which reads each file in one task. Exports known to hold no line
 breaks inside fields can be read with multi_line=False, which splits large
-files across tasks; otherwise exports at scale should be many files.
+files across tasks; otherwise exports at scale should be many files. Those
+written here are: a file ends after FILE_ROWS rows.
 """
 
 from __future__ import annotations
@@ -46,7 +47,10 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+FILE_ROWS = 250_000
+
 CSV_WRITE_OPTIONS = {
+    "maxRecordsPerFile": str(FILE_ROWS),
     "header": "true",
     "quote": '"',
     "escape": '"',

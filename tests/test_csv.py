@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from crmlens.plans import conversion
-from crmlens.sources.csv import csv_headers, load_raw_csv_tables, read_csv_table
+from crmlens.sources.csv import csv_headers, export_csv, load_raw_csv_tables, read_csv_table
 from crmlens.sources.tables import RAW_SCHEMAS, read_latest, read_table
 
 # Made-up export rows: reordered columns, an extra column, every NULL token,
@@ -94,3 +94,13 @@ def test_headers_are_read_by_tasks(spark, tmp_path):
     for multi_line in (True, False):
         rows = read_csv_table(spark, str(folder), RAW_SCHEMAS["raw_customers"], multi_line).groupBy("customer_id", "state").count().collect()
         assert sorted(map(tuple, rows)) == [(1, "SP", 50_000), (2, "RJ", 1)]
+
+
+def test_exports_are_split_into_files_of_bounded_size(spark, tmp_path):
+    """Each file is later read by one task, as fields may hold line breaks."""
+    rows = spark.range(0, 600_001, 1, 1).selectExpr("id campaign_id", "if(id % 100000 = 0, 'two\nlines', 'x') campaign_name")
+    path = str(tmp_path / "raw_campaigns.csv")
+    export_csv(rows, path)
+    assert len(list((tmp_path / "raw_campaigns.csv").glob("part-*"))) == 3
+    back = read_csv_table(spark, path, RAW_SCHEMAS["raw_campaigns"]).select("campaign_id", "campaign_name")
+    assert back.count() == 600_001 and back.exceptAll(rows).isEmpty()
