@@ -29,7 +29,8 @@ def test_empty_and_all_null_columns_give_zero(spark):
 
 
 def test_exact_profile_groups_each_column_alone(spark):
-    nan, rows = float("nan"), [(1, 0.0, "a"), (1, -0.0, "A"), (None, nan, ""), (2, nan, None), (2, None, None)]
+    nan = float("nan")
+    rows = [(1, 0.0, "a"), (1, -0.0, "A"), (None, nan, ""), (2, nan, None), (2, None, None)]
     df = spark.createDataFrame(rows, "id long, x double, s string")
     found = profile.column_profile({"t": df, "none": df.limit(0)})
     expected = {("t", "id"): (5, 1, 2), ("t", "x"): (5, 1, 2), ("t", "s"): (5, 2, 3), **{("none", c): (0, 0, 0) for c in df.columns}}
