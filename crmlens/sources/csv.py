@@ -15,11 +15,9 @@ written here are: a file ends after FILE_ROWS rows.
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterator
 from functools import reduce
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,6 +46,7 @@ CSV_READ_OPTIONS = {
 }
 
 FILE_ROWS = 250_000
+SPLIT_BYTES = 32 << 20
 
 CSV_WRITE_OPTIONS = {
     "maxRecordsPerFile": str(FILE_ROWS),
@@ -83,24 +82,27 @@ def bind_csv_columns(text: DataFrame, schema: StructType) -> DataFrame:
     return text.select(*declared, *extra)
 
 
-def _first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            yield batch.slice(0, 1)
-            return  # the rest of the file isn't read
+def first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The first line of each file that has one, as (value, file); a task reads at most SPLIT_BYTES of a file."""
+    reader = spark.newSession()  # with one split of a file for each task
+    for name in ("maxPartitionBytes", "openCostInBytes"):
+        reader.conf.set(f"spark.sql.files.{name}", str(SPLIT_BYTES))
+    lines = reader.read.text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("row"),  # counted within a task
+    )
+    return lines.where("start = 0 AND row = 0").select("value", "file")
 
 
 def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """The files of a CSV table by the column names in their first line.
 
-    Tasks read the first lines, one file each; the driver gets the names of the
+    Tasks find the first lines; the driver gets the names of the
     files with each distinct header. Empty files have none.
     """
-    reader = spark.newSession()  # with splits of whole files, and one file for each task
-    for name in ("maxPartitionBytes", "openCostInBytes"):
-        reader.conf.set(f"spark.sql.files.{name}", str(1 << 60))
-    lines = reader.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
-    found = lines.mapInArrow(_first_row, "value string, file string").groupBy("value").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    found = first_lines(spark, path).groupBy("value").agg(F.sort_array(F.collect_list("file")).alias("files"))
     return {tuple(next(csv.reader([row.value]), ())): [unquote(f) for f in row.files] for row in found.orderBy("files").collect()}
 
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from crmlens.plans import conversion
+from crmlens.sources import csv as csv_source
 from crmlens.sources.csv import csv_headers, export_csv, load_raw_csv_tables, read_csv_table
 from crmlens.sources.tables import RAW_SCHEMAS, read_latest, read_table
 
@@ -96,6 +97,16 @@ def test_headers_are_read_by_tasks(spark, tmp_path):
         assert sorted(map(tuple, rows)) == [(1, "SP", 50_000), (2, "RJ", 1)]
 
 
+def test_no_task_reads_a_large_file_whole_for_its_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_source, "SPLIT_BYTES", 100_000)
+    write(tmp_path, "large", "state,customer_id\n" + "SP,1\n" * 200_000)
+    write(tmp_path, "small", "customer_id,state\n2,RJ\n")
+    write(tmp_path, "empty", "")
+    lines = csv_source.first_lines(spark, str(tmp_path))
+    assert lines.rdd.getNumPartitions() >= 11
+    assert sorted(r.value for r in lines.collect()) == ["customer_id,state", "state,customer_id"]
+
+
 def test_exports_are_split_into_files_of_bounded_size(spark, tmp_path):
     """Each file is later read by one task, as fields may hold line breaks."""
     rows = spark.range(0, 600_001, 1, 1).selectExpr("id campaign_id", "if(id % 100000 = 0, 'two\nlines', 'x') campaign_name")
