@@ -8,6 +8,9 @@ after a stream stops to free a static side that had to be persisted.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +23,8 @@ from crmlens.streaming.jobs import release_static as release_static
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+PARTITION_CUSTOMERS = 250_000
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -33,6 +38,24 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
 
 
+@contextmanager
+def partitions_for(customers: DataFrame) -> Iterator[None]:
+    """Streams started within keep their state in a partition for each PARTITION_CUSTOMERS of `customers`.
+
+    A micro-batch opens and saves every partition of the state, however little is in it.
+    So there is one per core at least, but never more than the session's shuffle partitions.
+    A stream keeps the number it first started with.
+    """
+    spark = customers.sparkSession
+    most = spark.conf.get(SHUFFLE_PARTITIONS)
+    wanted = max(spark.sparkContext.defaultParallelism, -(-customers.count() // PARTITION_CUSTOMERS))
+    spark.conf.set(SHUFFLE_PARTITIONS, str(min(int(most), wanted)))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, most)
+
+
 def static_table(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     """`df` written when a stream first starts; every restart reads that same version."""
     return spark.read.parquet(latest_version_or_none(spark, table) or write_table(df, table))
@@ -85,12 +108,14 @@ def start_test_drive_followups(
     use_rocksdb_state(spark)
     c360 = static_master(spark, raw_dir, out_dir, config)
     arrivals = jobs.read_arrivals(spark, source_dir, "raw_transactions", files_per_trigger)
-    return jobs.append_stream(
-        jobs.test_drive_followups_stream(arrivals, c360, config, hot=hot(spark, source_dir, "raw_transactions", out_dir), memory=memory),
-        f"{out_dir}/test_drive_followups",
-        f"{out_dir}/_checkpoints/test_drive_followups",
-        available_now,
-    )
+    frequent = hot(spark, source_dir, "raw_transactions", out_dir)
+    with partitions_for(c360):
+        return jobs.append_stream(
+            jobs.test_drive_followups_stream(arrivals, c360, config, hot=frequent, memory=memory),
+            f"{out_dir}/test_drive_followups",
+            f"{out_dir}/_checkpoints/test_drive_followups",
+            available_now,
+        )
 
 
 def start_shadow_profiles(
@@ -100,12 +125,14 @@ def start_shadow_profiles(
     use_rocksdb_state(spark)
     customers = static_table(spark, read_table(spark, raw_dir, "raw_customers"), f"{out_dir}/raw_customers")
     arrivals = jobs.read_arrivals(spark, source_dir, "raw_interactions", files_per_trigger)
-    return jobs.start_profiles(
-        jobs.shadow_profile_updates(arrivals, customers, hot=hot(spark, source_dir, "raw_interactions", out_dir)),
-        f"{out_dir}/shadow_profile_changes",
-        f"{out_dir}/_checkpoints/shadow_profiles",
-        available_now,
-    )
+    frequent = hot(spark, source_dir, "raw_interactions", out_dir)
+    with partitions_for(customers):
+        return jobs.start_profiles(
+            jobs.shadow_profile_updates(arrivals, customers, hot=frequent),
+            f"{out_dir}/shadow_profile_changes",
+            f"{out_dir}/_checkpoints/shadow_profiles",
+            available_now,
+        )
 
 
 def shadow_profiles_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -131,12 +158,14 @@ def start_profile_merge(
     static_table(spark, customer_360(customers, config), f"{out_dir}/customer_360")
     arrivals = jobs.read_arrivals(spark, source_dir, "raw_interactions", files_per_trigger)
     synced = jobs.read_arrivals(spark, sync_dir or f"{source_dir.rstrip('/').rpartition('/')[0]}/customer_sync", "customer_sync", files_per_trigger)
-    return jobs.start_profiles(
-        jobs.merged_profile_updates(arrivals, synced, customers, config, hot=hot(spark, source_dir, "raw_interactions", out_dir)),
-        f"{out_dir}/merged_profile_changes",
-        f"{out_dir}/_checkpoints/profile_merge",
-        available_now,
-    )
+    frequent = hot(spark, source_dir, "raw_interactions", out_dir)
+    with partitions_for(customers):
+        return jobs.start_profiles(
+            jobs.merged_profile_updates(arrivals, synced, customers, config, hot=frequent),
+            f"{out_dir}/merged_profile_changes",
+            f"{out_dir}/_checkpoints/profile_merge",
+            available_now,
+        )
 
 
 def merged_profiles_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -161,10 +190,12 @@ def start_campaign_response(
     ids = survivors(static_master(spark, raw_dir, out_dir, config))
     campaigns = static_table(spark, read_table(spark, raw_dir, "raw_campaigns"), f"{out_dir}/raw_campaigns")
     arrivals = jobs.read_arrivals(spark, source_dir, "raw_interactions", files_per_trigger)
-    return jobs.start_campaign_response(
-        jobs.campaign_count_updates(arrivals, ids, campaigns, config, hot=hot(spark, source_dir, "raw_interactions", out_dir)),
-        campaigns,
-        f"{out_dir}/campaign_channel_response",
-        f"{out_dir}/_checkpoints/campaign_response",
-        available_now,
-    )
+    frequent = hot(spark, source_dir, "raw_interactions", out_dir)
+    with partitions_for(ids):
+        return jobs.start_campaign_response(
+            jobs.campaign_count_updates(arrivals, ids, campaigns, config, hot=frequent),
+            campaigns,
+            f"{out_dir}/campaign_channel_response",
+            f"{out_dir}/_checkpoints/campaign_response",
+            available_now,
+        )

@@ -42,3 +42,26 @@ def test_a_shadow_turns_official_in_the_batch_that_delivers_its_record(spark, tm
     # The early record of 9 is used at last; 7 was seen earlier than known; its older record and repeated rows change nothing.
     now = profiles_after([(9, day(20)), (7, day(2)), (7, day(5))], [(7, "old@x", "RJ", day(3)), (7, "seven@x", "SP", day(10))])
     assert now == known | {7: ("seven@x", "SP", day(2), False), 8: (None, None, None, True), 9: ("nine@x", "BA", day(20), False)}
+
+
+def test_state_has_no_more_partitions_than_the_customers_need(spark, tmp_path, monkeypatch):
+    raw, source, sync = (f"{tmp_path}/{x}" for x in ("raw", "arrivals", "customer_sync"))
+    customers(spark, raw)
+    spark.createDataFrame([(1, 7, day(5), None, None, None, None, None, day(5))], RAW_SCHEMAS["raw_interactions"]).write.parquet(source)
+    spark.createDataFrame([], RAW_SCHEMAS["customer_sync"]).write.parquet(sync)
+    cores, session = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+
+    def partitions(out):
+        query = runners.start_profile_merge(spark, source, raw, f"{tmp_path}/{out}")
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == most
+        return query.lastProgress["stateOperators"][0]["numShufflePartitions"]
+
+    try:
+        most = str(cores + 2)
+        spark.conf.set("spark.sql.shuffle.partitions", most)
+        assert partitions("few") == cores
+        monkeypatch.setattr(runners, "PARTITION_CUSTOMERS", 1 / 50)
+        assert partitions("many") == cores + 2
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", session)
