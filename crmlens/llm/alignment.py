@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 
 from crmlens.llm.chunks import Numbered, Ragged, chunks, places_of
 from crmlens.llm.hashing import text_slices
-from crmlens.llm.packing import tokenizer_definition
+from crmlens.llm.packing import ranked_encoder, tokenizer_definition
 from crmlens.llm.pieces import SPACE, PieceEncoder, piece_model
 from crmlens.llm.tables import read, written
 
 BLOCK_LINKS = 1 << 20
 BLOCK_DOCUMENTS = 1 << 16
 SLICE_DOCUMENTS = 1 << 13
-SLICE_TEXT = 1 << 20  # bytes
-LEARNT_CHUNKS = 1 << 13  # aligned at once: the tokenizers' results take far more memory than what is kept of them
+SLICE_TEXT = 1 << 19  # bytes
+LEARNT_CHUNKS = 1 << 11  # aligned at once: the tokenizers' results take far more memory than what is kept of them
+STORE_CHARS = 1 << 23  # less than other stores of chunks, as groups and pairs are kept with each
 LARGE_GROUP = 1 << 10  # links of a group whose equal pairs are counted before they are listed
 PLAIN_BYTES = BLOCK_DOCUMENTS // 8
 
@@ -97,11 +98,13 @@ class Aligner:
     def __init__(self, definition: str, model: bytes):
         from tokenizers import Tokenizer
 
-        self.a, self.b = Tokenizer.from_str(definition), PieceEncoder(model)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
+        a, self.b = Tokenizer.from_str(definition), PieceEncoder(model)
+        a.encode_special_tokens = True  # their strings in a text are ordinary text
+        ranked = ranked_encoder(definition) if all(t.special for t in a.get_added_tokens_decoder().values()) else None
+        self.encode_a = (lambda new: list(map(ranked.encode_ordinary, new))) if ranked else lambda new: [e.ids for e in a.encode_batch_fast(new, add_special_tokens=False)]
         pieces = self.b.own.id_to_piece(list(range(self.b.own.vocab_size())))
-        bytes_a = token_bytes(self.a.get_vocab())
-        bytes_a = [bytes_a.get(i, b"") for i in range(self.a.get_vocab_size())]
+        bytes_a = token_bytes(a.get_vocab())
+        bytes_a = [bytes_a.get(i, b"") for i in range(a.get_vocab_size())]
         bytes_b = [bytes([int(p[3:5], 16)]) if self.b.own.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         self.bytes = [np.array([*x, None], object)[:-1] for x in (bytes_a, bytes_b)]
         self.sizes = [np.array(list(map(len, x))) for x in (bytes_a, bytes_b)]
@@ -112,10 +115,10 @@ class Aligner:
         self.clear()
 
     def clear(self) -> None:
-        self.chunks = Numbered()
+        self.chunks = Numbered(STORE_CHARS)
         self.groups: list[str] = []
         self.counts = np.zeros((0, 5), np.int64)
-        self.pairs, self.times = Ragged(np.int64), Ragged(np.int64)
+        self.pairs, self.large, self.more = Ragged(np.int64), Ragged(np.int64), Ragged(np.int64)
 
     def places(self, text: str) -> np.ndarray:
         """The numbers of a text's chunks."""
@@ -129,7 +132,7 @@ class Aligner:
 
     def _align(self, new: list[str]) -> None:
         found = [
-            [e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False)],
+            self.encode_a(new),
             self.b.plain.encode([c.replace(" ", SPACE) for c in new], num_threads=1) if self.by_word else self.b.own.encode([c[1:] for c in new], num_threads=1),
         ]
         counts = np.zeros((len(new), 5), np.int64)
@@ -169,31 +172,33 @@ class Aligner:
         return np.array([all(b"".join(table[np.array(ids, np.int64)].tolist()) == d for table, ids in zip(self.bytes, x, strict=True)) for d, *x in zip(data, *found, strict=True)])
 
     def _add_pairs(self, n: int, ids: list[np.ndarray], group: list[np.ndarray], in_group: list[np.ndarray], owner: np.ndarray, links: np.ndarray) -> None:
-        """Store the linked pairs of n chunks, each as a * (number of b ids) + b; large groups list a pair once with its times."""
+        """Store the linked pairs of n chunks, each as a * (number of b ids) + b; large groups list a pair once, and how many more of it they have apart."""
         width, large = len(self.sizes[1]), links > LARGE_GROUP
         ca, cb = (np.where(large, 0, c) for c in in_group)
         i, j = _pairs_within(ca, cb)
         a, b = (x[~large[g]] for x, g in zip(ids, group, strict=True))
-        pairs, times, owners = [a[i] * width + b[j]], [np.ones(len(i), np.int64)], [np.repeat(owner, ca * cb)]
+        pairs, owners = [a[i] * width + b[j]], [np.repeat(owner, ca * cb)]
+        more, none = [np.zeros(0, np.int64)], np.zeros(0, np.int64)
         for k in np.flatnonzero(large):
             (a, na), (b, nb) = (np.unique(x[slice(*np.searchsorted(g, [k, k + 1]))], return_counts=True) for x, g in zip(ids, group, strict=True))
             pairs.append((a[:, None] * width + b).ravel())
-            times.append((na[:, None] * nb).ravel())
+            more.append((na[:, None] * nb).ravel() - 1)
             owners.append(np.full(len(a) * len(b), owner[k]))
-        order = np.argsort(np.concatenate(owners), kind="stable") if large.any() else slice(None)
-        lengths = np.bincount(np.concatenate(owners), minlength=n)
-        for store, values in ((self.pairs, pairs), (self.times, times)):
-            store.add(np.concatenate(values)[order], lengths)
+        for stores, values, of in (((self.pairs,), (pairs,), owners), ((self.large, self.more), ([none, *pairs[1:]], more), [none, *owners[1:]])):
+            of = np.concatenate(of)
+            order = np.argsort(of, kind="stable") if large.any() else slice(None)
+            for store, lists in zip(stores, values, strict=True):
+                store.add(np.concatenate(lists)[order], np.bincount(of, minlength=n))
 
     def postings(self, block: int, documents: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
         """The posting lists of a block's documents, given as (place, chunks)."""
         owner = np.repeat([place for place, _ in documents], [len(x) for _, x in documents]).astype(np.int64)
         held = np.concatenate([x for _, x in documents])
-        key = self.pairs.gathered(held) << 16 | np.repeat(owner, self.pairs.lengths(held))
-        order = np.argsort(key, kind="stable")
-        key, times = key[order], self.times.gathered(held)[order]
+        key, large = (store.gathered(held) << 16 | np.repeat(owner, store.lengths(held)) for store in (self.pairs, self.large))
+        key.sort()
         first = np.flatnonzero(np.diff(key, prepend=-1))
-        key, times = key[first], np.add.reduceat(times, first)
+        times, key = np.diff(first, append=len(key)), key[first]
+        np.add.at(times, np.searchsorted(key, large), self.more.gathered(held))
         pair, place = key >> 16, key & 0xFFFF
         cuts = np.append(np.flatnonzero(np.diff(pair, prepend=-1)), len(pair))
         digits: list[list[bytes]] = [[] for _ in cuts[1:]]

@@ -29,9 +29,9 @@ def chunks(text: str, space: str) -> list[str]:
 class Numbered(dict):
     """Numbers chunks from 0 in the order they are first asked for; `new` collects those that nothing is known of yet."""
 
-    def __init__(self):
+    def __init__(self, room: int = STORE_CHARS):
         self.new: list[str] = []
-        self.size = 0
+        self.size, self.room = 0, room
 
     def __missing__(self, chunk: str) -> int:
         self[chunk] = number = len(self)
@@ -44,7 +44,7 @@ class Numbered(dict):
 
     @property
     def full(self) -> bool:
-        return self.size > STORE_CHARS
+        return self.size > self.room
 
 
 class Ragged:

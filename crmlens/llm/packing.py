@@ -33,7 +33,7 @@ PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens lon
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _ranked(definition: str):
+def ranked_encoder(definition: str):
     """A faster encoder with the same ids, or None for a tokenizer that isn't plain byte-level BPE in rank order."""
     import tiktoken
 
@@ -65,7 +65,7 @@ class ChunkTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.ranked = _ranked(definition)
+        self.ranked = ranked_encoder(definition)
         self.special = [t["content"] for t in json.loads(definition).get("added_tokens", [])]
         self._clear()
 

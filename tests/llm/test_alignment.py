@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from bisect import bisect
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -92,6 +94,19 @@ def test_few_chunks_are_aligned_at_once():
     assert len(aligner.groups) == len(words) and aligner.counts[places, 4].all()
 
 
+def test_memory_does_not_grow_with_the_number_of_words():
+    """Every word is a new one, so what is known of words has to be dropped on the way."""
+    index, peaks = alignment._indexer(tokenizer_definition(), piece_model()), []
+    for n in (150, 400):
+        texts = [" ".join(f"w{i}x{j}" for j in range(600)) for i in range(n)]
+        rows = pa.record_batch({"id": pa.array(range(n), pa.int64()), "doc_id": pa.array(range(n), pa.int64()), "text": texts})
+        tracemalloc.start()
+        assert sum(b.num_rows - b.column("doc_id").null_count for b in index(iter([rows]))) == n
+        peaks.append(tracemalloc.get_traced_memory()[1] >> 20)
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0], peaks
+
+
 def test_checksums_of_a_folder(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").orderBy("doc_id").collect()
